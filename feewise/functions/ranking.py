@@ -47,10 +47,13 @@ def position_within(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = sizes.withColumn(_OFFSET, F.coalesce(F.sum(_SIZE).over(before), F.lit(0)))
+    right = offsets.select(*[F.col(k).alias(f"__r_{k}") for k in keys], _OFFSET)
+    # NULL-safe keys: a NULL sort key (and so a NULL bucket) is a slice of its own.
+    cond = [sliced[k].eqNullSafe(right[f"__r_{k}"]) for k in keys]
     return (
-        sliced.join(offsets.drop(_SIZE), [*group, _BUCKET], "inner")
+        sliced.join(right, cond, "inner")
         .withColumn(name, (F.col(_OFFSET) + F.col(_ROW)).cast("int"))
-        .drop(_BUCKET, _ROW, _OFFSET)
+        .drop(_BUCKET, _ROW, _OFFSET, *[f"__r_{k}" for k in keys])
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feewise.functions.periods import DateWindow
-from feewise.operators import reports
+from feewise.operators import records, reports
 from feewise.sources.tables import read_table
 
 REPORT_WINDOW = DateWindow(date(2025, 1, 1), date(2025, 12, 31))
@@ -175,3 +175,71 @@ def period_totals_job(
         _t(spark, data_dir, "students"), _t(spark, data_dir, "payments"), window
     )
     return reports.period_totals(_t(spark, data_dir, "tenants"), per_course)
+
+
+# ---------------------------------------------------------------- record views
+
+
+def student_roster_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student with identity, course, fees, sex, mobiles and scheme."""
+    return records.student_roster(_t(spark, data_dir, "students"))
+
+
+def student_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full records of the students named by amendment requests, for the edit form."""
+    keys = records.request_keys(_t(spark, data_dir, "student_requests"), "amend")
+    out = records.student_profiles(_t(spark, data_dir, "students"), keys)
+    return out.select(
+        "tenant", "id", "enroll_no", "name", "course", "total_fees", "fees",
+        "date_of_join_text", "date_of_birth_text",
+    )
+
+
+def fee_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fee statement of every student."""
+    return records.fee_statements(_t(spark, data_dir, "students"))
+
+
+def search_enquiries_job(
+    spark: SparkSession,
+    data_dir: str,
+    course: str | None = "PYTHON",
+    status: str | None = "Pending",
+    window: DateWindow | None = REPORT_WINDOW,
+) -> DataFrame:
+    """Enquiry search by course, status and creation dates, newest first."""
+    out = records.search_enquiries(
+        _t(spark, data_dir, "enquiries"), course, status,
+        window.first if window else None, window.last if window else None,
+    )
+    return out.select(
+        "tenant", "id", "position", "name", "mobile_number1", "course_interested", "status",
+        "created_at",
+    )
+
+
+def open_enquiries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enquiries not yet joined, newest first."""
+    out = records.open_enquiries(_t(spark, data_dir, "enquiries"))
+    return out.select(
+        "tenant", "id", "position", "name", "course_interested", "mobile_number1",
+        "mobile_number2", "status", "created_at",
+    )
+
+
+def payment_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's ledger rows, newest first, numbered."""
+    return records.payment_history(_t(spark, data_dir, "payments"))
+
+
+def enquiry_facets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct interested courses and schemes for the search filters."""
+    return records.enquiry_facets(_t(spark, data_dir, "enquiries"))
+
+
+def payments_in_period_job(
+    spark: SparkSession, data_dir: str, period: str = "week", as_of: datetime = AS_OF
+) -> DataFrame:
+    """Ledger rows inside a named period relative to ``as_of``."""
+    out = records.payments_in_period(_t(spark, data_dir, "payments"), period, as_of)
+    return out.select("tenant", "id", "enroll_no", "fee_amount", "payment_date")
