@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feewise.functions.periods import DateWindow
-from feewise.operators import records, reports
+from feewise.operators import cleaning, ledger, records, reports
+from feewise.plans.publish import publish
 from feewise.sources.tables import read_table
 
 REPORT_WINDOW = DateWindow(date(2025, 1, 1), date(2025, 12, 31))
@@ -243,3 +244,117 @@ def payments_in_period_job(
     """Ledger rows inside a named period relative to ``as_of``."""
     out = records.payments_in_period(_t(spark, data_dir, "payments"), period, as_of)
     return out.select("tenant", "id", "enroll_no", "fee_amount", "payment_date")
+
+
+# ---------------------------------------------------------------- cleaning and screening
+
+
+def clean_admissions_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate and normalise raw admission forms; rejected forms keep their reason."""
+    out = cleaning.clean_admissions(_t(spark, data_dir, "student_requests"))
+    out = publish(spark, out_dir, ("admission_forms", out), lambda d: {
+        "rejected_admission_forms": d.where(F.col("decision") == cleaning.REJECTED)})
+    return out.select(
+        "tenant", "seq", "decision", "reason", "name", "course", "sex", "mobile_number1",
+        "mobile_number2", "fees", "balance_fees",
+    )
+
+
+def clean_enquiries_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate and normalise raw enquiry forms (new and amended)."""
+    out = cleaning.clean_enquiries(_t(spark, data_dir, "enquiry_requests"))
+    out = publish(spark, out_dir, ("enquiry_forms", out), lambda d: {
+        "rejected_enquiry_forms": d.where(F.col("decision") == cleaning.REJECTED)})
+    return out.select(
+        "tenant", "seq", "decision", "reason", "name", "father_name", "mobile_number2",
+        "course_interested", "reason_text", "status",
+    )
+
+
+def screen_signups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check platform sign-ups against taken names and the e-mail and username rules."""
+    out = cleaning.screen_signups(
+        _t(spark, data_dir, "signups"), _t(spark, data_dir, "accounts"), _t(spark, data_dir, "tenants")
+    )
+    return out.select("seq", "username", "taken", "errors", "decision")
+
+
+def screen_payment_requests_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Collapse re-delivered payment requests and quarantine the failing ones."""
+    out = cleaning.screen_payment_requests(
+        _t(spark, data_dir, "payment_requests"), _t(spark, data_dir, "students")
+    )
+    out = publish(spark, out_dir, ("screened_payment_requests", out), lambda d: {
+        "valid_payment_requests": d.where(F.col("status") == "valid").sortWithinPartitions("tenant", "seq"),
+        "quarantined_payment_requests": d.where(F.col("status") != "valid"),
+    })
+    return out.select("tenant", "seq", "amount", "status", "copies")
+
+
+# ---------------------------------------------------------------- ledger changes
+
+
+def post_payments_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Post the payment request log against student balances in arrival order."""
+    students = _t(spark, data_dir, "students")
+    payments = _t(spark, data_dir, "payments")
+    decisions = ledger.payment_decisions(_t(spark, data_dir, "payment_requests"), students)
+    out = publish(spark, out_dir, ("payment_decisions", decisions), lambda d: {
+        "students": ledger.posted_students(students, d),
+        "payments": payments.unionByName(ledger.posted_ledger_rows(payments, d)),
+        "rejected_payment_requests": d.where(F.col("decision") == cleaning.REJECTED),
+    })
+    return out.select(
+        "tenant", "seq", "enroll_no", "amount", "decision", "reason", "paid_after", "balance_after"
+    )
+
+
+def admit_students_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Admit students from admission requests, with opening payments and joined enquiries."""
+    students = _t(spark, data_dir, "students")
+    payments = _t(spark, data_dir, "payments")
+    enquiries = _t(spark, data_dir, "enquiries")
+    requests = _t(spark, data_dir, "student_requests")
+    decisions = ledger.admission_decisions(requests, students)
+
+    def derive(d: DataFrame) -> dict[str, DataFrame]:
+        adm = ledger.admit_students_from(d, students, payments, enquiries)
+        return {
+            "students": adm.students,
+            "payments": payments.unionByName(adm.new_payments),
+            "enquiries": adm.enquiries,
+            "rejected_admissions": adm.rejected,
+        }
+
+    out = publish(spark, out_dir, ("admission_decisions", decisions), derive)
+    return out.select(
+        "tenant", "seq", "decision", "reason",
+        *[F.when(F.col("decision") == cleaning.ACCEPTED, F.col(c)).alias(c)
+          for c in ("total_fees", "net_fees", "balance_fees")],
+    )
+
+
+def amend_students_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply student amendment requests; paid amounts are kept and balances recomputed."""
+    students = _t(spark, data_dir, "students")
+    decisions = ledger.amendment_decisions(_t(spark, data_dir, "student_requests"), students)
+    out = publish(spark, out_dir, ("amendment_decisions", decisions), lambda d: {
+        "students": ledger.amended_students(students, d),
+        "rejected_amendments": d.where(F.col("decision") == cleaning.REJECTED),
+    })
+    return out.select("tenant", "seq", "decision", "reason", "total_fees", "balance_fees")
+
+
+def delete_students_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Remove students named by delete requests together with their ledger rows."""
+    res = ledger.delete_students(
+        _t(spark, data_dir, "student_requests"), _t(spark, data_dir, "students"),
+        _t(spark, data_dir, "payments"),
+    )
+    out = publish(spark, out_dir, ("students", res.students), lambda d: {"payments": res.payments})
+    return out.select("tenant", "id", "enroll_no", "fees", "balance_fees")
+
+
+def ledger_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students whose stored totals disagree with the ledger, and orphan ledger keys."""
+    return ledger.ledger_reconciliation(_t(spark, data_dir, "students"), _t(spark, data_dir, "payments"))
