@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feewise.functions.periods import DateWindow
 from feewise.operators import cleaning, ledger, records, reports
+from feewise.operators import enquiries as enquiry_ops
 from feewise.plans.publish import publish
 from feewise.sources.tables import read_table
 
@@ -358,3 +359,56 @@ def delete_students_job(spark: SparkSession, data_dir: str, out_dir: str | None
 def ledger_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students whose stored totals disagree with the ledger, and orphan ledger keys."""
     return ledger.ledger_reconciliation(_t(spark, data_dir, "students"), _t(spark, data_dir, "payments"))
+
+
+# ---------------------------------------------------------------- enquiry changes
+
+
+def add_enquiries_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean new enquiry forms and append the accepted ones as pending enquiries."""
+    requests = _t(spark, data_dir, "enquiry_requests")
+    enquiries = _t(spark, data_dir, "enquiries")
+    forms = cleaning.clean_enquiries(requests, actions=("add",))
+    out = publish(spark, out_dir, ("enquiry_add_decisions", forms), lambda d: {
+        "enquiries": enquiry_ops.add_enquiries_from(d, enquiries),
+        "rejected_enquiry_additions": d.where(F.col("decision") == cleaning.REJECTED),
+    })
+    return out.select(
+        "tenant", "seq", "decision", "reason", "name", "mobile_number1", "mobile_number2",
+        "course_interested", "scheme", "status",
+    )
+
+
+def amend_enquiries_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply enquiry edits; status and creation time are kept."""
+    res = enquiry_ops.amend_enquiries(_t(spark, data_dir, "enquiry_requests"), _t(spark, data_dir, "enquiries"))
+    out = publish(spark, out_dir, ("enquiry_amend_decisions", res.decisions), lambda d: {
+        "enquiries": res.enquiries, "rejected_enquiry_amendments": res.rejected})
+    return out.select("tenant", "seq", "id", "decision", "reason")
+
+
+def set_enquiry_status_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Enquiries with statuses set by the latest status request per enquiry."""
+    out = enquiry_ops.set_enquiry_status(_t(spark, data_dir, "enquiry_requests"), _t(spark, data_dir, "enquiries"))
+    out = publish(spark, out_dir, ("enquiries", out), lambda d: {})
+    return out.select("tenant", "id", "status", "updated_at")
+
+
+def delete_enquiries_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The enquiries left after the delete requests."""
+    remaining, _ = enquiry_ops.delete_enquiries(
+        _t(spark, data_dir, "enquiry_requests"), _t(spark, data_dir, "enquiries")
+    )
+    out = publish(spark, out_dir, ("enquiries", remaining), lambda d: {})
+    return out.select("tenant", "id", "name", "status")
+
+
+def draft_admissions_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Admission drafts from chosen enquiries."""
+    out = enquiry_ops.draft_admissions(
+        _t(spark, data_dir, "enquiry_requests"), _t(spark, data_dir, "enquiries"), as_of
+    )
+    return out.select(
+        "tenant", "seq", "id", "decision", "reason", "enroll_no", "name", "father_name", "course",
+        "address1", "pincode", "date_of_join", "mobile_number1",
+    )
