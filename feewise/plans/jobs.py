@@ -15,9 +15,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feewise.functions.periods import DateWindow
+from feewise.functions.periods import DateWindow, resolve_period
 from feewise.operators import cleaning, ledger, records, reports
 from feewise.operators import enquiries as enquiry_ops
+from feewise.operators import subscriptions as subs
+from feewise.plans import admin_panel, course_report, dashboard
 from feewise.plans.publish import publish
 from feewise.sources.tables import read_table
 
@@ -412,3 +414,175 @@ def draft_admissions_job(spark: SparkSession, data_dir: str, as_of: datetime = A
         "tenant", "seq", "id", "decision", "reason", "enroll_no", "name", "father_name", "course",
         "address1", "pincode", "date_of_join", "mobile_number1",
     )
+
+
+# ---------------------------------------------------------------- accounts and subscriptions
+
+
+def account_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account settings per registered institute, with defaults where none exist."""
+    return subs.account_profiles(_t(spark, data_dir, "tenants"), _t(spark, data_dir, "settings"))
+
+
+def access_status_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Login decision for every registered institute."""
+    return subs.access_status(_t(spark, data_dir, "tenants"), _t(spark, data_dir, "settings"), as_of)
+
+
+def membership_status_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Subscription class and days remaining per account."""
+    return subs.membership_status(_t(spark, data_dir, "settings"), as_of)
+
+
+def renewal_schedule_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The administrator's renewal list."""
+    return subs.renewal_schedule(_t(spark, data_dir, "tenants"), _t(spark, data_dir, "settings"), as_of)
+
+
+def tenant_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered institutes with plan, status and student and enquiry counts."""
+    return subs.tenant_usage(
+        _t(spark, data_dir, "tenants"), _t(spark, data_dir, "settings"),
+        _t(spark, data_dir, "students"), _t(spark, data_dir, "enquiries"),
+    )
+
+
+def invoice_register_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Printable invoice data."""
+    return subs.invoice_register(_t(spark, data_dir, "invoices"), _t(spark, data_dir, "settings"))
+
+
+def invoice_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's invoices newest first."""
+    return subs.invoice_history(_t(spark, data_dir, "invoices")).select(
+        "tenant", "id", "user", "position", "order_id", "payment_id", "amount", "status",
+        "plan_type", "invoice_number",
+    )
+
+
+def subscription_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful subscription revenue per month and plan type."""
+    return subs.subscription_revenue(_t(spark, data_dir, "invoices"))
+
+
+def open_trials_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Screen sign-ups and open trial institutes for the accepted ones."""
+    accounts = _t(spark, data_dir, "accounts")
+    tenants = _t(spark, data_dir, "tenants")
+    settings = _t(spark, data_dir, "settings")
+    screened = cleaning.screen_signups(_t(spark, data_dir, "signups"), accounts, tenants)
+    decisions = subs.open_trials_from(screened, accounts, tenants, settings).decisions
+
+    def derive(d: DataFrame) -> dict[str, DataFrame]:
+        t = subs.open_trials_from(d, accounts, tenants, settings)
+        return {"tenants": t.tenants, "accounts": t.accounts, "settings": t.settings,
+                "rejected_signups": t.rejected}
+
+    out = publish(spark, out_dir, ("signup_decisions", screened), derive, partition_by=())
+    if out_dir is not None:
+        decisions = subs.open_trials_from(out, accounts, tenants, settings).decisions
+    return decisions.select(
+        "seq", "decision", "errors", "tenant", "membership_plan", "membership_payment", "trial_end"
+    )
+
+
+def apply_renewals_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply confirmed subscription payments to settings and record invoices."""
+    settings = _t(spark, data_dir, "settings")
+    invoices = _t(spark, data_dir, "invoices")
+    decisions = subs.renewal_decisions(_t(spark, data_dir, "account_requests"), settings)
+    out = publish(spark, out_dir, ("renewal_decisions", decisions), lambda d: {
+        "settings": subs.renewed_settings(settings, d),
+        "invoices": invoices.unionByName(subs.renewal_invoices(invoices, d)),
+    })
+    return out.select(
+        "seq", "tenant", "user", "plan_type", "amount", "next_renewal_date", "invoice_number",
+        "settings_matched",
+    )
+
+
+def upsert_settings_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply account settings changes; returns the resulting settings rows."""
+    settings = _t(spark, data_dir, "settings")
+    decisions = subs.settings_decisions(_t(spark, data_dir, "account_requests"))
+    if out_dir is None:
+        out = subs.upserted_settings(settings, decisions)
+    else:
+        d = publish(spark, out_dir, ("settings_change_decisions", decisions), lambda d: {
+            "rejected_settings_changes": d.where(F.col("decision") == cleaning.REJECTED)},
+            partition_by=())
+        out = publish(spark, out_dir, ("settings", subs.upserted_settings(settings, d)), lambda _: {})
+    return out.select(
+        "tenant", "user", "email", "phone", "logo_path", "membership_plan", "membership_payment",
+        "payment_status",
+    )
+
+
+def apply_registry_changes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply administrator registry changes; returns the resulting registry."""
+    tenants = _t(spark, data_dir, "tenants")
+    decisions = subs.registry_decisions(_t(spark, data_dir, "account_requests"), tenants)
+    if out_dir is None:
+        out = subs.registry_after(tenants, decisions)
+    else:
+        d = publish(spark, out_dir, ("registry_decisions", decisions), lambda d: {
+            "rejected_registry_changes": d.where(F.col("decision") == cleaning.REJECTED)},
+            partition_by=())
+        out = publish(spark, out_dir, ("tenants", subs.registry_after(tenants, d)), lambda _: {},
+                      partition_by=())
+    return out.select("tenant", "db_user", "membership_plan", "membership_payment")
+
+
+# ---------------------------------------------------------------- composite reports
+
+
+def analytics_dashboard_job(
+    spark: SparkSession, data_dir: str, window: DateWindow | None = REPORT_WINDOW,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The dashboard figures per registered institute, with its companion table."""
+    d = dashboard.analytics_dashboard(
+        _t(spark, data_dir, "tenants"), _t(spark, data_dir, "students"),
+        _t(spark, data_dir, "payments"), window,
+    )
+    out = publish(spark, out_dir, ("dashboard", d.summary), lambda _: {"dashboard_daily": d.daily})
+    return out.drop("range_label")
+
+
+def course_report_job(
+    spark: SparkSession, data_dir: str, window: DateWindow | None = REPORT_WINDOW,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Per-course billing and shares of the window's intake, with side tables."""
+    rep = course_report.course_report(
+        _t(spark, data_dir, "tenants"), _t(spark, data_dir, "students"),
+        _t(spark, data_dir, "payments"), window,
+    )
+    out = publish(spark, out_dir, ("course_report", rep.courses), lambda _: {
+        "course_report_totals": rep.totals, "course_report_monthly": rep.monthly,
+        "course_report_trend": rep.trend})
+    return out.select("tenant", "course", "total_students", "billed", "revenue_pct")
+
+
+def periodic_report_job(
+    spark: SparkSession, data_dir: str, month: str = "2025-03", out_dir: str | None = None
+) -> DataFrame:
+    """The month report: per-institute totals and leaders of the month's collections."""
+    window = resolve_period("named_month", AS_OF, month=month)
+    rep = course_report.periodic_report(
+        _t(spark, data_dir, "tenants"), _t(spark, data_dir, "students"),
+        _t(spark, data_dir, "payments"), window,
+    )
+    return publish(spark, out_dir, ("periodic_report", rep.totals), lambda _: {
+        "periodic_report_courses": rep.courses, "periodic_report_months": rep.months})
+
+
+def admin_panel_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """The administrator's overview of every registered institute."""
+    out = admin_panel.admin_panel(
+        _t(spark, data_dir, "tenants"), _t(spark, data_dir, "settings"),
+        _t(spark, data_dir, "students"), _t(spark, data_dir, "enquiries"), as_of,
+    )
+    return publish(spark, out_dir, ("admin_panel", out), lambda _: {}, partition_by=())
