@@ -20,8 +20,10 @@ from feewise.operators import cleaning, ledger, records, reports
 from feewise.operators import enquiries as enquiry_ops
 from feewise.operators import subscriptions as subs
 from feewise.plans import admin_panel, course_report, dashboard
-from feewise.plans.publish import publish
-from feewise.sources.tables import read_table
+from feewise.plans.publish import publish, write_table
+from feewise.session import job_folder
+from feewise.sources import exports, request_logs
+from feewise.sources.tables import read_conformed, read_table, registered_only, table_path
 
 REPORT_WINDOW = DateWindow(date(2025, 1, 1), date(2025, 12, 31))
 AS_OF = datetime(2026, 6, 30, 12, 0, 0)
@@ -586,3 +588,65 @@ def admin_panel_job(
         _t(spark, data_dir, "students"), _t(spark, data_dir, "enquiries"), as_of,
     )
     return publish(spark, out_dir, ("admin_panel", out), lambda _: {}, partition_by=())
+
+
+# ---------------------------------------------------------------- sources and sinks
+
+
+def conform_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings snapshot upgraded to the current schema."""
+    s = read_conformed(spark, table_path(data_dir, "settings"), "settings")
+    return s.select("tenant", "id", "user", "email", "payment_status", "next_renewal_date", "max_students")
+
+
+def consolidate_tenant_tables_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Registered institutes' students, conformed, published as one table partitioned by tenant."""
+    students = read_conformed(spark, table_path(data_dir, "students"), "students")
+    out = registered_only(students, _t(spark, data_dir, "tenants"))
+    out = publish(spark, out_dir, ("students", out), lambda _: {})
+    return out.select(
+        "tenant", "id", "enroll_no", "course", "name", "date_of_join", "net_fees", "total_fees",
+        "fees", "balance_fees", "created_at",
+    )
+
+
+def ingest_request_logs_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land every request log (distinct requests, quarantined rows) and report volumes."""
+    logs = request_logs.land_logs(spark, data_dir)
+    if out_dir is not None:
+        for log in logs:
+            parts = ["tenant"] if log.name in ("payment_requests", "student_requests", "enquiry_requests") else []
+            write_table(log.requests.sortWithinPartitions(*parts, "seq"), out_dir, log.name, parts)
+            write_table(log.quarantined, out_dir, f"{log.name}_quarantine")
+    return request_logs.log_volumes(logs)
+
+
+def export_students_job(
+    spark: SparkSession, data_dir: str, course: str | None = "PYTHON", sex: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Export students (optionally by course and sex) as CSV, a folder per institute."""
+    path = out_dir or job_folder(spark, "export_students")
+    return exports.export_students(_t(spark, data_dir, "students"), path, course, sex)
+
+
+def export_enquiries_job(
+    spark: SparkSession, data_dir: str, course: str | None = None,
+    date_from: date | None = date(2025, 1, 1), date_to: date | None = date(2025, 6, 30),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Export enquiries (optionally by course and creation dates) as CSV, a folder per institute."""
+    path = out_dir or job_folder(spark, "export_enquiries")
+    return exports.export_enquiries(_t(spark, data_dir, "enquiries"), path, course, date_from, date_to)
+
+
+def export_course_report_job(
+    spark: SparkSession, data_dir: str, window: DateWindow | None = REPORT_WINDOW,
+    out_dir: str | None = None, replace: bool = False,
+) -> DataFrame:
+    """Write the course report with revenue shares as one CSV file per institute."""
+    path = out_dir or job_folder(spark, "export_course_report")
+    report = reports.revenue_share(_t(spark, data_dir, "students"), window, "revenue_pct").select(
+        "tenant", "course", "total_students", "billed", "revenue_pct"
+    )
+    return exports.export_course_report(report, path, replace)

@@ -38,3 +38,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return jdir.get() if jdir.isDefined() else None
     except Exception:
         return None
+
+
+def job_folder(spark: SparkSession, name: str) -> str:
+    """A fresh output folder for one run of job ``name``, not created yet.
+
+    It lies under the session's checkpoint folder (shared storage on a cluster).
+    Only a local-mode session without one falls back to a new temporary folder.
+    """
+    import tempfile
+    import uuid
+
+    base = checkpoint_dir(spark)
+    if base is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+        base = tempfile.mkdtemp(prefix="feewise-")
+    return f"{base.rstrip('/')}/feewise-{name}-{uuid.uuid4().hex[:12]}"

@@ -116,3 +116,16 @@ def consolidate_tenants(
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty DataFrame with ``schema``."""
     return spark.createDataFrame([], schema)
+
+
+def read_conformed(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a possibly older snapshot of ``table`` and bring it to the declared schema.
+
+    Only the file footers are consulted to see which columns exist; the data is
+    read with the declared types of those columns (no inference), and columns
+    the snapshot lacks get their upgrade defaults rather than NULL.
+    """
+    present = {f.name.lower() for f in spark.read.parquet(path).schema.fields}
+    declared = SCHEMAS[table]
+    subset = T.StructType([f for f in declared.fields if f.name.lower() in present])
+    return conform_schema(spark.read.schema(subset).parquet(path), table)
