@@ -22,6 +22,7 @@ from feewise.operators import subscriptions as subs
 from feewise.plans import admin_panel, course_report, dashboard
 from feewise.plans.publish import publish, write_table
 from feewise.session import job_folder
+from feewise.streaming import payments as stream_payments
 from feewise.sources import exports, request_logs
 from feewise.sources.tables import read_conformed, read_table, registered_only, table_path
 
@@ -650,3 +651,22 @@ def export_course_report_job(
         "tenant", "course", "total_students", "billed", "revenue_pct"
     )
     return exports.export_course_report(report, path, replace)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_payments_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness: str = "1 hour"
+) -> DataFrame:
+    """Post the payment request files as a stream against the students snapshot.
+
+    Runs the decision and ledger queries until every present file is processed
+    and the input is marked complete, then returns the decision table.
+    """
+    base = out_dir or job_folder(spark, "stream_payments")
+    paths = stream_payments.PaymentStreamPaths.under(base, table_path(data_dir, "payment_requests"))
+    out = stream_payments.run_backfill(spark, _t(spark, data_dir, "students"), paths, lateness)
+    return out.select(
+        "tenant", "seq", "enroll_no", "amount", "decision", "reason", "paid_after", "balance_after"
+    )
