@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feewise.functions.periods import DateWindow, resolve_period
-from feewise.operators import cleaning, ledger, records, reports
+from feewise.operators import cleaning, ledger, propensity, records, reports
 from feewise.operators import enquiries as enquiry_ops
 from feewise.operators import subscriptions as subs
 from feewise.plans import admin_panel, course_report, dashboard
@@ -670,3 +670,8 @@ def stream_payments_job(
     return out.select(
         "tenant", "seq", "enroll_no", "amount", "decision", "reason", "paid_after", "balance_after"
     )
+
+
+def enquiry_join_propensity_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Open enquiries scored by their learned chance of joining."""
+    return propensity.enquiry_join_propensity(_t(spark, data_dir, "enquiries"), as_of).scores
