@@ -25,7 +25,6 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
-from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +38,13 @@ from feewise.operators import cleaning
 from feewise.operators.ledger import PAID, student_accounts
 from feewise.sources.schemas import PAYMENT_REQUESTS
 
-DECISION_SCHEMA = (
-    "tenant string, seq long, enroll_no string, amount decimal(10,2), decision string, "
-    "reason string, paid_cents long, total_cents long, known boolean, submitted_at timestamp_ntz"
+# Each request crosses into Python as one JSON text column and each decision comes
+# back as one: the per-group cost of the pandas state API grows with the number of
+# columns, and the JVM packs and unpacks JSON cheaply.
+DECISION_SCHEMA = "tenant string, seq long, decision string"
+DECISION_FIELDS = (
+    "decision string, reason string, paid_cents long, total_cents long, known boolean, "
+    "enroll_no string, amount string, submitted_at string"
 )
 STATE_SCHEMA = "paid long, total long, known boolean, pending string, decided string"
 # Arrival time of the end-of-input marker: later than any real request, within the
@@ -67,13 +70,14 @@ def prepared_requests(requests: DataFrame, students: DataFrame, lateness: str) -
     )
     known = F.coalesce(F.col("known"), F.lit(False))
     reason = cleaning.first_failure(cleaning.payment_request_checks(F.col("amount"), known))
-    return r.select(
-        "tenant", "key", "seq", "enroll_no", "amount", "submitted_at", "event_time",
-        (F.unix_micros("event_time") / 1000).cast("long").alias("event_ms"),
-        _cents(F.col("amount")).alias("amount_cents"),
-        reason.alias("pre_reason"), known.alias("known"),
-        F.col("total_cents"), F.col("paid0_cents"),
-    )
+    packed = F.to_json(F.struct(
+        "seq", (F.unix_micros("event_time") / 1000).cast("long").alias("event_ms"),
+        _cents(F.col("amount")).alias("cents"), reason.alias("pre"), known.alias("known"),
+        F.col("total_cents").alias("total"), F.col("paid0_cents").alias("paid0"), "enroll_no",
+        F.col("amount").cast("string").alias("amount"),
+        F.date_format("submitted_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("submitted_at"),
+    ))
+    return r.select("tenant", "key", "event_time", packed.alias("request"))
 
 
 def _fold_student(key_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -98,47 +102,42 @@ def _fold_student(key_: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     waiting = {p[0] for p in pending}
     if not state.hasTimedOut:
         for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                if pd.isna(r.seq):
-                    continue
-                seq = int(r.seq)
-                if seq in decided or seq in waiting:
+            for text in pdf["request"].tolist():
+                r = json.loads(text)
+                seq = r.get("seq")
+                if seq is None or seq in decided or seq in waiting:
                     continue
                 waiting.add(seq)
-                if paid is None and bool(r.known):
-                    paid, total, known = int(r.paid0_cents), int(r.total_cents), True
-                pending.append([
-                    seq, int(r.event_ms), r.enroll_no, None if pd.isna(r.amount) else str(r.amount),
-                    None if pd.isna(r.amount_cents) else int(r.amount_cents),
-                    None if pd.isna(r.pre_reason) else r.pre_reason,
-                    r.submitted_at.isoformat() if not pd.isna(r.submitted_at) else None,
-                ])
+                if paid is None and r["known"]:
+                    paid, total, known = r["paid0"], r["total"], True
+                pending.append([seq, r["event_ms"], r.get("cents"), r.get("pre"), text])
     pending.sort(key=lambda p: p[0])
     watermark = state.getCurrentWatermarkMs()
-    out = []
+    seqs: list[int] = []
+    results: list[str] = []
     while pending and pending[0][1] <= watermark:
-        seq, _, enroll_no, amount, cents, reason, submitted = pending.pop(0)
+        seq, _, cents, reason, text = pending.pop(0)
         if reason is None and cents > total - paid:
             reason = "exceeds_balance"
         if reason is None:
             paid += cents
         decided.add(seq)
-        out.append((key_[0], seq, enroll_no, amount, reason, paid if known else None,
-                    total if known else None, known, submitted))
+        r = json.loads(text)
+        seqs.append(seq)
+        results.append(json.dumps({
+            "decision": cleaning.ACCEPTED if reason is None else cleaning.REJECTED,
+            "reason": reason, "paid_cents": paid if known else None,
+            "total_cents": total if known else None, "known": known,
+            "enroll_no": r.get("enroll_no"), "amount": r.get("amount"),
+            "submitted_at": r.get("submitted_at"),
+        }))
     if pending:
         state.update((paid, total, known, json.dumps(pending), json.dumps(sorted(decided))))
         state.setTimeoutTimestamp(max(pending[0][1], watermark + 1))
     else:
         state.update((paid, total, known, "[]", json.dumps(sorted(decided))))
-    if out:
-        frame = pd.DataFrame(out, columns=[
-            "tenant", "seq", "enroll_no", "amount", "reason", "paid_cents", "total_cents", "known",
-            "submitted_at"])
-        frame["decision"] = frame["reason"].map(lambda r: cleaning.ACCEPTED if r is None else cleaning.REJECTED)
-        frame["amount"] = frame["amount"].map(lambda a: None if a is None else Decimal(a))
-        frame["submitted_at"] = pd.to_datetime(frame["submitted_at"])
-        yield frame[["tenant", "seq", "enroll_no", "amount", "decision", "reason", "paid_cents",
-                     "total_cents", "known", "submitted_at"]]
+    if seqs:
+        yield pd.DataFrame({"tenant": [key_[0]] * len(seqs), "seq": seqs, "decision": results})
 
 
 def decision_stream(requests: DataFrame, students: DataFrame, lateness: str = "1 hour") -> DataFrame:
@@ -147,12 +146,16 @@ def decision_stream(requests: DataFrame, students: DataFrame, lateness: str = "1
     folded = prepared.groupBy("tenant", "key").applyInPandasWithState(
         _fold_student, DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
-    paid = (F.col("paid_cents") / F.lit(100)).cast(PAID)
-    return folded.select(
-        "tenant", "seq", "enroll_no", "amount", "decision", "reason",
-        F.when(F.col("known"), paid).alias("paid_after"),
-        F.when(F.col("known"), ((F.col("total_cents") - F.col("paid_cents")) / F.lit(100)).cast(PAID)).alias("balance_after"),
-        "submitted_at",
+    d = folded.withColumn("d", F.from_json("decision", DECISION_FIELDS))
+    paid = (F.col("d.paid_cents") / F.lit(100)).cast(PAID)
+    known = F.col("d.known")
+    return d.select(
+        "tenant", "seq", F.col("d.enroll_no").alias("enroll_no"),
+        F.col("d.amount").cast("decimal(10,2)").alias("amount"),
+        F.col("d.decision").alias("decision"), F.col("d.reason").alias("reason"),
+        F.when(known, paid).alias("paid_after"),
+        F.when(known, ((F.col("d.total_cents") - F.col("d.paid_cents")) / F.lit(100)).cast(PAID)).alias("balance_after"),
+        F.to_timestamp_ntz(F.col("d.submitted_at"), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")).alias("submitted_at"),
     )
 
 
