@@ -218,11 +218,12 @@ def clean_enquiries(requests: DataFrame, actions: Sequence[str] = ("add", "amend
     optional fields become 'NONE'; status is 'Pending'.
     """
     r = distinct_requests(requests.where(F.col("action").isin(*actions)))
-    r = r.withColumn("reason", enquiry_form_checks())
+    # The form has its own 'reason' field, so the failing check is named apart first.
     r = r.withColumns({f"{c}_v": e for c, e in cleaned_enquiry_fields().items()})
+    r = r.withColumn("failure", enquiry_form_checks())
     out = r.select(
         "tenant", "seq", "submitted_at", "action", F.col("id").alias("id_text"),
-        decision(F.col("reason")).alias("decision"), "reason",
+        decision(F.col("failure")).alias("decision"), F.col("failure").alias("reason"),
         *[F.col(f"{c}_v").alias(c if c != "reason" else "reason_text") for c in ENQUIRY_FIELDS],
         F.lit("Pending").alias("status"),
     )

@@ -74,3 +74,83 @@ def post_payments(requests: list[dict], students: list[dict]) -> list[tuple]:
         out.append((r["tenant"], r["seq"], r["enroll_no"], a,
                     "accepted" if reason is None else "rejected", reason, paid, bal))
     return out
+
+
+def is_mobile(v: str | None) -> bool:
+    s = strip(v)
+    return s is not None and re.fullmatch(r"[0-9]{10}", s) is not None
+
+
+ENQUIRY_FIELDS = (
+    "name", "father_name", "mobile_number1", "mobile_number2", "employment_status", "address",
+    "pin_code", "sex", "qualification", "reason", "course_interested", "joining_plan",
+    "source_info", "scheme",
+)
+
+
+def clean_enquiries(requests: list[dict]) -> list[tuple]:
+    out = []
+    for r in distinct([r for r in requests if r["action"] in ("add", "amend")]):
+        if not is_mobile(r["mobile_number1"]):
+            reason = "invalid_mobile1"
+        elif not blank(r["mobile_number2"]) and not is_mobile(r["mobile_number2"]):
+            reason = "invalid_mobile2"
+        elif blank(r["name"]):
+            reason = "missing_name"
+        elif blank(r["course_interested"]):
+            reason = "missing_course"
+        else:
+            reason = None
+        c = {}
+        for f in ENQUIRY_FIELDS:
+            v = strip(r[f])
+            if f in ("name", "father_name", "address", "qualification", "course_interested") and v is not None:
+                v = v.upper()
+            if f not in ("name", "mobile_number1", "course_interested") and blank(r[f]):
+                v = "NONE"
+            c[f] = v if reason is None else None
+        out.append((r["tenant"], r["seq"], "accepted" if reason is None else "rejected", reason,
+                    c["name"], c["father_name"], c["mobile_number2"], c["course_interested"],
+                    c["reason"], "Pending" if reason is None else None))
+    return out
+
+
+RESERVED = {"admin", "root", "administrator", "test", "user", "guest", "system", "null", "undefined"}
+
+
+def _email_error(e: str | None) -> str | None:
+    if not e:
+        return "email_required"
+    if not re.fullmatch(r"[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9-.]+", e):
+        return "email_invalid"
+    return None
+
+
+def _username_error(u: str | None) -> str | None:
+    if not u:
+        return "username_required"
+    if len(u) < 4 or len(u) > 20:
+        return "username_length"
+    if not re.match(r"[a-zA-Z]", u):
+        return "username_first_letter"
+    if not re.fullmatch(r"[a-zA-Z0-9_]+", u):
+        return "username_characters"
+    if "__" in u:
+        return "username_underscores"
+    if u.lower() in RESERVED:
+        return "username_reserved"
+    return None
+
+
+def screen_signups(signups: list[dict], accounts: list[dict], tenants: list[dict]) -> list[tuple]:
+    taken = {a["username"].lower() for a in accounts} | {t["db_user"].lower() for t in tenants}
+    out = []
+    for s in sorted(distinct(signups, ("seq",)), key=lambda s: s["seq"]):
+        errors = [e for e in (_email_error(s["email"]), _username_error(s["username"])) if e]
+        name = s["username"].lower() if s["username"] is not None else None
+        is_taken = name is not None and name in taken
+        accepted = not is_taken and not errors
+        if accepted:
+            taken.add(name)
+        out.append((s["seq"], s["username"], is_taken, errors, "accepted" if accepted else "rejected"))
+    return out
