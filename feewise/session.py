@@ -15,6 +15,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Constraint inference over the wide, many-branched projections of the form
+    # cleaning jobs grows combinatorially at planning time; the jobs gain nothing from it.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
