@@ -85,12 +85,22 @@ def ts_literal(value: datetime | date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
 
 
+# The predicates below are plain range comparisons so that, used in ``where``, they
+# reach the Parquet scan as pushed filters. They are NULL for a NULL value; wrap
+# them in :func:`flag` where a definite true/false column is needed.
+
+
+def flag(predicate: Column) -> Column:
+    """``predicate`` with NULL read as false."""
+    return F.coalesce(predicate, F.lit(False))
+
+
 def in_dates(col: Column | str, window: DateWindow | None) -> Column:
-    """Date column inside the inclusive window; NULL dates are outside a bounded window."""
+    """Date column inside the inclusive window (NULL for a NULL date)."""
     c = F.col(col) if isinstance(col, str) else col
     if window is None:
         return F.lit(True)
-    return F.coalesce(c.between(F.lit(window.first), F.lit(window.last)), F.lit(False))
+    return c.between(F.lit(window.first), F.lit(window.last))
 
 
 def in_midnight_bounds(col: Column | str, window: DateWindow | None) -> Column:
@@ -98,9 +108,7 @@ def in_midnight_bounds(col: Column | str, window: DateWindow | None) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     if window is None:
         return F.lit(True)
-    return F.coalesce(
-        c.between(ts_literal(window.first), ts_literal(window.last)), F.lit(False)
-    )
+    return c.between(ts_literal(window.first), ts_literal(window.last))
 
 
 def in_whole_days(col: Column | str, window: DateWindow | None) -> Column:
@@ -109,4 +117,4 @@ def in_whole_days(col: Column | str, window: DateWindow | None) -> Column:
     if window is None:
         return F.lit(True)
     upper = ts_literal(window.last + timedelta(days=1))
-    return F.coalesce((c >= ts_literal(window.first)) & (c < upper), F.lit(False))
+    return (c >= ts_literal(window.first)) & (c < upper)

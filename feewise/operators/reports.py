@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feewise.functions.dates import month_key, month_label
-from feewise.functions.periods import DateWindow, in_dates, in_midnight_bounds
+from feewise.functions.periods import DateWindow, flag, in_dates, in_midnight_bounds
 from feewise.functions.text import course_label, key
 
 SUM = "decimal(20,2)"
@@ -245,7 +245,7 @@ def _per_course(
         "tenant",
         key("enroll_no").alias("key"),
         label.alias("course"),
-        in_dates("date_of_join", window).alias("joined_in_window"),
+        flag(in_dates("date_of_join", window)).alias("joined_in_window"),
     )
     paid = paid_per_student(payments, window)
     contrib = F.col("paid")
@@ -288,10 +288,12 @@ def period_collections(
     return _per_course(students, payments, window, F.upper("course"), cohort_paid_only=False)
 
 
-def _leaders(per_course: DataFrame) -> DataFrame:
-    """Per tenant: label with most collected and label with most students, with values.
+def leader_aggregates() -> list[Column]:
+    """Aggregates over a per-course table picking the two leading labels per group.
 
-    Ties: the other measure descending, then the smallest label (NULL first).
+    ``tc``: the label with most collected (ties: more students, then the smallest
+    label, NULL first); ``ts``: the label with most students (ties: more collected,
+    then the smallest label). Also the sums and the number of courses.
     """
     by_collected = F.struct(
         (-F.col("collected")).alias("a"), (-F.col("total_students")).alias("b"),
@@ -301,13 +303,18 @@ def _leaders(per_course: DataFrame) -> DataFrame:
         (-F.col("total_students")).alias("a"), (-F.col("collected")).alias("b"),
         F.col("course").alias("c"),
     )
-    return per_course.groupBy("tenant").agg(
+    return [
         F.min_by(F.struct("course", "collected"), by_collected).alias("tc"),
         F.min_by(F.struct("course", "total_students"), by_students).alias("ts"),
         F.sum("total_students").alias("sum_students"),
         F.sum("collected").alias("sum_collected"),
         F.count(F.lit(1)).alias("n_courses"),
-    )
+    ]
+
+
+def _leaders(per_course: DataFrame) -> DataFrame:
+    """Per tenant leaders and sums of a per-course table (see :func:`leader_aggregates`)."""
+    return per_course.groupBy("tenant").agg(*leader_aggregates())
 
 
 def _leader_columns() -> list[Column]:
@@ -349,7 +356,7 @@ def learner_activity(
     never positive; dormant = all students - active.
     """
     s = students.select(
-        "tenant", key("enroll_no").alias("key"), in_dates("date_of_join", window).alias("joined")
+        "tenant", key("enroll_no").alias("key"), flag(in_dates("date_of_join", window)).alias("joined")
     )
     payers = paid_per_student(payments, window).select("tenant", "key", F.lit(True).alias("paid"))
     if window is None:
