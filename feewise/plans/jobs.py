@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feewise.functions.periods import DateWindow, resolve_period
-from feewise.operators import cleaning, ledger, propensity, records, reports
+from feewise.operators import cleaning, insights, ledger, propensity, records, reports
 from feewise.operators import enquiries as enquiry_ops
 from feewise.operators import subscriptions as subs
 from feewise.plans import admin_panel, course_report, dashboard
@@ -675,3 +675,27 @@ def stream_payments_job(
 def enquiry_join_propensity_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Open enquiries scored by their learned chance of joining."""
     return propensity.enquiry_join_propensity(_t(spark, data_dir, "enquiries"), as_of).scores
+
+
+# ---------------------------------------------------------------- follow-up reports
+
+
+def enquiry_conversion_job(
+    spark: SparkSession, data_dir: str, window: DateWindow | None = REPORT_WINDOW
+) -> DataFrame:
+    """Enquiries, joins and conversion rate per institute and interested course."""
+    return insights.enquiry_conversion(_t(spark, data_dir, "enquiries"), window)
+
+
+def fee_defaulters_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, quiet_days: int = 30
+) -> DataFrame:
+    """Students who owe fees and have paid nothing recently."""
+    return insights.fee_defaulters(
+        _t(spark, data_dir, "students"), _t(spark, data_dir, "payments"), as_of, quiet_days
+    )
+
+
+def repeat_enquiries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enquiries by people who enquired more than once at the same institute."""
+    return insights.repeat_enquiries(_t(spark, data_dir, "enquiries"))
