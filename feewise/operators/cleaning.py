@@ -121,9 +121,13 @@ def admission_forms(requests: DataFrame) -> DataFrame:
             F.concat(F.lit("BN-"), F.col("enroll_no_v"), F.lit("-"), stamp),
         ).otherwise(F.upper(strip("bill_number"))),
     )
+    # Limits apply to the text the form gave, not to generated numbers.
+    given = {"enroll_no": F.when(~is_blank("enroll_no"), given_enroll),
+             "bill_number": F.when(~is_blank("bill_number"), F.upper(strip("bill_number")))}
     too_long = F.lit(False)
     for c, limit in STUDENT_TEXT_LIMITS.items():
-        too_long = too_long | F.coalesce(F.length(F.col(f"{c}_v")) > limit, F.lit(False))
+        value = given.get(c, F.col(f"{c}_v"))
+        too_long = too_long | F.coalesce(F.length(value) > limit, F.lit(False))
     reason = first_failure([
         (~F.col("_total_ok") | ~F.col("_net_ok"), "invalid_amount"),
         (F.col("net_fees_v") > F.col("total_fees_v"), "net_exceeds_total"),

@@ -154,3 +154,98 @@ def screen_signups(signups: list[dict], accounts: list[dict], tenants: list[dict
             taken.add(name)
         out.append((s["seq"], s["username"], is_taken, errors, "accepted" if accepted else "rejected"))
     return out
+
+
+LIMITS = {
+    "enroll_no": 50, "course": 100, "sex": 10, "name": 100, "father_name": 100,
+    "mobile_number1": 20, "mobile_number2": 20, "address1": 255, "address2": 255,
+    "city": 100, "pincode": 20, "qualification": 100, "scheme": 100, "concession": 100,
+    "bill_number": 50,
+}
+UPPER = ("course", "name", "father_name", "address1", "address2", "city", "pincode",
+         "qualification", "scheme", "concession")
+REQUIRED = ("course", "name")
+
+
+def _money(v: str | None) -> tuple[bool, Decimal | None]:
+    if blank(v):
+        return True, Decimal("0.00")
+    a = amount(v)
+    return a is not None, a
+
+
+def _date_ok(v: str | None) -> bool:
+    import datetime
+
+    if blank(v):
+        return True
+    s = strip(v)
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", s):
+        return False
+    try:
+        datetime.datetime.strptime(s, "%Y-%m-%d")
+        return True
+    except ValueError:
+        return False
+
+
+def clean_admissions(requests: list[dict]) -> list[tuple]:
+    out = []
+    for r in distinct([r for r in requests if r["action"] == "admit"]):
+        t_ok, total = _money(r["total_fees"])
+        n_ok, net = _money(r["net_fees"])
+        text = {}
+        for f in UPPER:
+            v = r[f]
+            text[f] = None if (f not in REQUIRED and blank(v)) else (v.upper() if v is not None else None)
+        text["sex"] = None if blank(r["sex"]) else r["sex"]
+        text["mobile_number1"] = strip(r["mobile_number1"])
+        text["mobile_number2"] = None if blank(r["mobile_number2"]) else strip(r["mobile_number2"])
+        text["enroll_no"] = None if blank(r["enroll_no"]) else strip(r["enroll_no"]).upper()
+        text["bill_number"] = None if blank(r["bill_number"]) else strip(r["bill_number"]).upper()
+        too_long = any(text.get(f) is not None and len(text[f]) > n for f, n in LIMITS.items())
+        if not (t_ok and n_ok):
+            reason = "invalid_amount"
+        elif net > total:
+            reason = "net_exceeds_total"
+        elif not is_mobile(r["mobile_number1"]):
+            reason = "invalid_mobile1"
+        elif not blank(r["mobile_number2"]) and not is_mobile(r["mobile_number2"]):
+            reason = "invalid_mobile2"
+        elif (net < 0 or total < 0 or blank(r["name"]) or blank(r["course"])
+              or not _date_ok(r["date_of_join"]) or not _date_ok(r["date_of_birth"]) or too_long):
+            reason = "invalid_field"
+        else:
+            reason = None
+        ok = reason is None
+        out.append((r["tenant"], r["seq"], "accepted" if ok else "rejected", reason,
+                    text["name"] if ok else None, text["course"] if ok else None,
+                    text["sex"] if ok else None, text["mobile_number1"] if ok else None,
+                    text["mobile_number2"] if ok else None, net if ok else None,
+                    (total - net) if ok else None))
+    return out
+
+
+def admit_students(requests: list[dict], students: list[dict]) -> list[tuple]:
+    held = {(s["tenant"], s["enroll_no"].upper()) for s in students}
+    forms = {(f[0], f[1]): f for f in clean_admissions(requests)}
+    out = []
+    for r in sorted(distinct([r for r in requests if r["action"] == "admit"]), key=lambda r: (r["tenant"], r["seq"])):
+        f = forms[(r["tenant"], r["seq"])]
+        if blank(r["enroll_no"]):
+            number = f"ENR-{r['submitted_at']:%Y%m%d%H%M%S}-{r['seq']}"
+        else:
+            number = strip(r["enroll_no"]).upper()
+        k = (r["tenant"], number)
+        if k in held:
+            reason = "enroll_no_taken"
+        else:
+            reason = f[3]
+        if reason is None:
+            held.add(k)
+        ok = reason is None
+        t_ok, total = _money(r["total_fees"])
+        n_ok, net = _money(r["net_fees"])
+        out.append((r["tenant"], r["seq"], "accepted" if ok else "rejected", reason,
+                    total if ok else None, net if ok else None, (total - net) if ok else None))
+    return out

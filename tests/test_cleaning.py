@@ -82,9 +82,15 @@ def test_clean_admissions_checks_in_order(spark):
         {**base, "seq": 7, "name": "  "},
         {**base, "seq": 8, "net_fees": "", "total_fees": ""},
         {**base, "seq": 8, "net_fees": "", "total_fees": ""},
+        {**base, "seq": 179870646699349600},
+        {**base, "seq": 10, "bill_number": "B" * 51},
     ]), STUDENT_REQUESTS)
     out = {r.seq: r for r in cleaning.clean_admissions(reqs).collect()}
-    assert len(out) == 8
+    assert len(out) == 10
+    # Generated numbers may be longer than a typed one could be.
+    assert out[179870646699349600].decision == "accepted"
+    assert len(out[179870646699349600].bill_number) > 50
+    assert out[10].reason == "invalid_field"
     assert out[1].decision == "accepted" and out[1].reason is None
     assert (out[1].name, out[1].course, out[1].mobile_number1) == ("RAVI", "PYTHON", "9876543210")
     assert (out[1].fees, out[1].balance_fees) == (Decimal("200.00"), Decimal("800.00"))
@@ -106,3 +112,10 @@ def test_blank_enquiry_fields_become_none(spark):
     r = cleaning.clean_enquiries(reqs).first()
     assert (r.name, r.mobile_number2, r.course_interested, r.reason_text, r.status) == (
         "ASHA", "NONE", "TALLY", "NONE", "Pending")
+
+
+def test_clean_admissions_matches_row_by_row_rules(spark, sf001, odd):
+    for data_dir in (sf001, odd):
+        got = sorted(tuple(r) for r in jobs.clean_admissions_job(spark, data_dir).collect())
+        want = sorted(brute.clean_admissions(brute.rows(data_dir, "student_requests")))
+        assert got == want

@@ -80,3 +80,11 @@ def test_post_payments_outputs_keep_the_ledger_invariant(spark, sf001, scratch_d
     assert students.where(F.col("balance_fees") != F.col("total_fees") - F.col("fees")).join(
         gained, [students.tenant == gained.tenant, F.upper(students.enroll_no) == gained.k], "left_semi"
     ).count() == 0
+
+
+def test_admissions_match_serial_claims(spark, sf001, odd):
+    for data_dir in (sf001, odd):
+        got = sorted(tuple(r) for r in jobs.admit_students_job(spark, data_dir).collect())
+        want = sorted(brute.admit_students(brute.rows(data_dir, "student_requests"),
+                                           brute.rows(data_dir, "students")))
+        assert got == want
