@@ -249,3 +249,56 @@ def admit_students(requests: list[dict], students: list[dict]) -> list[tuple]:
         out.append((r["tenant"], r["seq"], "accepted" if ok else "rejected", reason,
                     total if ok else None, net if ok else None, (total - net) if ok else None))
     return out
+
+
+def amend_students(requests: list[dict], students: list[dict]) -> list[tuple]:
+    by_key = {}
+    for s in sorted(students, key=lambda s: s["id"]):
+        by_key.setdefault((s["tenant"], s["enroll_no"].upper()), s)
+    out = []
+    for r in distinct([r for r in requests if r["action"] == "amend"]):
+        k = (r["tenant"], strip(r["enroll_no"]).upper() if r["enroll_no"] is not None else None)
+        s = by_key.get(k)
+        t_ok, total = _money(r["total_fees"])
+        paid = (s["fees"] if s and s["fees"] is not None else Decimal("0"))
+        if s is None:
+            reason = "unknown_student"
+        elif not is_mobile(r["mobile_number1"]):
+            reason = "invalid_mobile1"
+        elif not blank(r["mobile_number2"]) and not is_mobile(r["mobile_number2"]):
+            reason = "invalid_mobile2"
+        elif not t_ok:
+            reason = "invalid_amount"
+        elif total < paid:
+            reason = "total_below_paid"
+        else:
+            reason = None
+        ok = reason is None
+        out.append((r["tenant"], r["seq"], "accepted" if ok else "rejected", reason,
+                    total if t_ok else None, (total - paid) if ok else None))
+    return out
+
+
+SETTABLE = ("email", "phone", "logo_path", "membership_plan", "membership_payment", "payment_status")
+
+
+def upsert_settings(requests: list[dict], settings: list[dict]) -> list[tuple]:
+    rows = {(s["tenant"], s["user"]): {c: s[c] for c in SETTABLE} for s in settings}
+    for r in sorted(distinct([r for r in requests if r["action"] == "settings"], ("seq",)), key=lambda r: r["seq"]):
+        cols = r["set_columns"] or []
+        pay = r["membership_payment"]
+        if "membership_payment" in cols and pay is not None:
+            a = amount(pay)
+            if a is None or a < 0:
+                continue
+        k = (r["tenant"], r["user"])
+        if k not in rows:
+            rows[k] = {"email": None, "phone": None, "logo_path": "image/default_logo.png",
+                       "membership_plan": "Trial", "membership_payment": Decimal("0.00"),
+                       "payment_status": "inactive"}
+        for c in SETTABLE:
+            if c in cols:
+                rows[k][c] = amount(pay) if c == "membership_payment" and pay is not None else (
+                    None if c == "membership_payment" else r[c])
+    return [(t, u, v["email"], v["phone"], v["logo_path"], v["membership_plan"],
+             v["membership_payment"], v["payment_status"]) for (t, u), v in rows.items()]

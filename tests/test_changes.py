@@ -192,3 +192,16 @@ def test_membership_classes_floor_days(spark):
     out = {r.user: (r.status, r.days_remaining) for r in subs.membership_status(df(spark, SETTINGS, rows), AS_OF).collect()}
     assert out == {"u1": ("expired", 0), "u2": ("expiring_soon", 0), "u3": ("expiring_soon", 7),
                    "u4": ("active", 8), "trial": ("trial", -3)}
+
+
+def test_amendments_and_settings_match_row_by_row_rules(spark, sf001, odd):
+    from feewise.plans import jobs
+    from tests import brute
+
+    for data_dir in (sf001, odd):
+        got = sorted((tuple(r) for r in jobs.amend_students_job(spark, data_dir).collect()), key=repr)
+        want = sorted(brute.amend_students(brute.rows(data_dir, "student_requests"), brute.rows(data_dir, "students")), key=repr)
+        assert got == want
+        got = sorted((tuple(r) for r in jobs.upsert_settings_job(spark, data_dir).collect()), key=repr)
+        want = sorted(brute.upsert_settings(brute.rows(data_dir, "account_requests"), brute.rows(data_dir, "settings")), key=repr)
+        assert got == want
