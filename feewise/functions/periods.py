@@ -11,8 +11,9 @@ import calendar
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PERIODS = (
     "week_to_date", "month_to_date", "year_to_date", "all", "custom", "day", "week",
@@ -118,3 +119,23 @@ def in_whole_days(col: Column | str, window: DateWindow | None) -> Column:
         return F.lit(True)
     upper = ts_literal(window.last + timedelta(days=1))
     return (c >= ts_literal(window.first)) & (c < upper)
+
+
+def filter_period(
+    df: DataFrame,
+    column: str,
+    period: str,
+    as_of: datetime,
+    start: date | None = None,
+    end: date | None = None,
+    month: str | None = None,
+) -> DataFrame:
+    """Rows of ``df`` whose ``column`` lies in the named period.
+
+    A date column is compared with the window's dates; a timestamp column with
+    the window's days at midnight, so the last day counts only at 00:00:00.
+    """
+    window = resolve_period(period, as_of, start, end, month)
+    if isinstance(df.schema[column].dataType, T.DateType):
+        return df.where(in_dates(column, window))
+    return df.where(in_midnight_bounds(column, window))

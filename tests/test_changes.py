@@ -205,3 +205,26 @@ def test_amendments_and_settings_match_row_by_row_rules(spark, sf001, odd):
         got = sorted((tuple(r) for r in jobs.upsert_settings_job(spark, data_dir).collect()), key=repr)
         want = sorted(brute.upsert_settings(brute.rows(data_dir, "account_requests"), brute.rows(data_dir, "settings")), key=repr)
         assert got == want
+
+
+def test_dashboard_not_joined_mode_and_empty_institutes(spark):
+    from feewise.functions.periods import DateWindow, filter_period
+    from feewise.plans import dashboard
+
+    tenants = df(spark, TENANTS, [{"id": 1, "tenant": "t", "db_user": "u"}, {"id": 2, "tenant": "empty", "db_user": "e"}])
+    students = df(spark, STUDENTS, [_student(id=1, enroll_no="E1", date_of_join=dt.date(2024, 3, 4))])
+    payments = df(spark, PAYMENTS, [{"tenant": "t", "id": 1, "enroll_no": "e1", "fee_amount": Decimal("5.00"),
+                                     "bill_number": "B", "payment_date": dt.datetime(2024, 3, 31, 0, 0)},
+                                    {"tenant": "t", "id": 2, "enroll_no": "E1", "fee_amount": Decimal("7.00"),
+                                     "bill_number": "B", "payment_date": dt.datetime(2024, 3, 31, 15, 0)}])
+    enquiries = df(spark, ENQUIRIES, [{"tenant": "t", "id": 1, "name": "A", "status": None, "created_at": T0}])
+    march = DateWindow(dt.date(2024, 3, 1), dt.date(2024, 3, 31))
+    d = {r.tenant: r for r in dashboard.analytics_dashboard(tenants, students, payments, march).summary.collect()}
+    assert (d["t"].total_students, d["t"].active_learners, d["t"].top_collected) == (1, 1, Decimal("5.00"))
+    assert (d["empty"].total_students, d["empty"].top_course_by_collected, d["empty"].top_students) == (0, "None", 0)
+    nj = dashboard.analytics_dashboard(tenants, students, payments, march, enquiries, not_joined=True)
+    r = {x.tenant: x for x in nj.summary.collect()}["t"]
+    assert (r.active_learners, r.inactive_learners) == (0, 0)
+    assert nj.open_enquiries.first().status == "Pending"
+    kept = filter_period(payments, "payment_date", "named_month", T0, month="2024-03")
+    assert [p.id for p in kept.collect()] == [1]
