@@ -36,24 +36,34 @@ def position_within(
     when ordering by a timestamp descending with NULLs last). ``order`` must be a
     total order within a group for positions to be unique.
     """
-    keys = [*group, _BUCKET]
+    # Plain, non-NULL slice keys: each key column becomes (value or a filler, is-NULL
+    # flag). Partitioning the numbering window by these same columns lets the join
+    # with the offsets reuse that partitioning, so only the small table moves.
     sliced = df.withColumn(_BUCKET, bucket)
-    in_slice = Window.partitionBy(*keys).orderBy(*order)
+    key_cols: list[str] = []
+    for i, c in enumerate([*group, _BUCKET]):
+        dtype = sliced.schema[c].dataType.simpleString()
+        filler = F.lit(0) if dtype in ("int", "bigint", "smallint", "tinyint") else (
+            F.lit("1970-01-01").cast("date") if dtype == "date" else F.lit(""))
+        sliced = sliced.withColumns({
+            f"__k{i}": F.coalesce(F.col(c), filler.cast(dtype)),
+            f"__n{i}": F.col(c).isNull(),
+        })
+        key_cols += [f"__k{i}", f"__n{i}"]
+    in_slice = Window.partitionBy(*key_cols).orderBy(*order)
     sliced = sliced.withColumn(_ROW, F.row_number().over(in_slice))
-    sizes = sliced.groupBy(*keys).agg(F.count(F.lit(1)).alias(_SIZE))
+    sizes = sliced.groupBy(*key_cols, *group, _BUCKET).agg(F.count(F.lit(1)).alias(_SIZE))
     before = (
         Window.partitionBy(*group)
         .orderBy(bucket_order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = sizes.withColumn(_OFFSET, F.coalesce(F.sum(_SIZE).over(before), F.lit(0)))
-    right = offsets.select(*[F.col(k).alias(f"__r_{k}") for k in keys], _OFFSET)
-    # NULL-safe keys: a NULL sort key (and so a NULL bucket) is a slice of its own.
-    cond = [sliced[k].eqNullSafe(right[f"__r_{k}"]) for k in keys]
+    offsets = offsets.select(*key_cols, _OFFSET)
     return (
-        sliced.join(right, cond, "inner")
+        sliced.join(offsets, key_cols, "inner")
         .withColumn(name, (F.col(_OFFSET) + F.col(_ROW)).cast("int"))
-        .drop(_BUCKET, _ROW, _OFFSET, *[f"__r_{k}" for k in keys])
+        .drop(_BUCKET, _ROW, _OFFSET, *key_cols)
     )
 
 
