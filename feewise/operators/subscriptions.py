@@ -428,11 +428,16 @@ def registry_decisions(requests: DataFrame, tenants: DataFrame) -> DataFrame:
 def registry_after(tenants: DataFrame, decisions: DataFrame) -> DataFrame:
     """The registry after accepted changes: updates by last ``seq``, deletes final, adds appended."""
     acc = decisions.where(F.col("decision") == cleaning.ACCEPTED)
-    upd = acc.where(F.col("action") == "registry_update").groupBy("config_id").agg(
-        F.max_by(F.struct("tenant", "db_user", "membership_plan", "payment", "submitted_at"), "seq").alias("u")
+    is_update = F.col("action") == "registry_update"
+    changes = acc.where(F.col("action") != "registry_add").groupBy("config_id").agg(
+        F.max_by(
+            F.when(is_update, F.struct("tenant", "db_user", "membership_plan", "payment", "submitted_at")),
+            F.when(is_update, F.col("seq")),
+        ).alias("u"),
+        F.max(F.col("action") == "registry_delete").alias("deleted"),
     )
-    gone = acc.where(F.col("action") == "registry_delete").select("config_id").distinct()
-    t = tenants.join(upd, tenants["id"] == upd["config_id"], "left").drop("config_id")
+    t = tenants.join(changes, tenants["id"] == changes["config_id"], "left").drop("config_id")
+    t = t.where(~F.coalesce(F.col("deleted"), F.lit(False)))
     hit = F.col("u").isNotNull()
     t = t.withColumns({
         "tenant": F.when(hit, F.col("u.tenant")).otherwise(F.col("tenant")),
@@ -441,7 +446,6 @@ def registry_after(tenants: DataFrame, decisions: DataFrame) -> DataFrame:
         "membership_payment": F.when(hit, F.col("u.payment")).otherwise(F.col("membership_payment")),
         "updated_at": F.when(hit, F.col("u.submitted_at")).otherwise(F.col("updated_at")),
     }).select(*TENANTS.names)
-    t = t.join(gone, t["id"] == gone["config_id"], "left_anti")
     adds = acc.where(F.col("action") == "registry_add").select(
         "seq", "submitted_at", "tenant", "db_user", F.col("submitted_at").alias("created_at"),
         F.lit(None).cast("timestamp_ntz").alias("updated_at"), "membership_plan",

@@ -58,3 +58,4 @@ def job_folder(spark: SparkSession, name: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
         base = tempfile.mkdtemp(prefix="feewise-")
     return f"{base.rstrip('/')}/feewise-{name}-{uuid.uuid4().hex[:12]}"
+
