@@ -22,11 +22,13 @@ without repeating or losing decisions.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,6 +49,11 @@ DECISION_FIELDS = (
     "enroll_no string, amount string, submitted_at string"
 )
 STATE_SCHEMA = "paid long, total long, known boolean, pending string, decided string"
+# Decision values, as in the batch job; repeated here so that the state function
+# needs nothing from this package on the executors.
+ACCEPTED = cleaning.ACCEPTED
+REJECTED = cleaning.REJECTED
+
 # Arrival time of the end-of-input marker: later than any real request, within the
 # range that pandas timestamps can hold.
 END_OF_INPUT = datetime(2200, 1, 1)
@@ -125,7 +132,7 @@ def _fold_student(key_: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
         r = json.loads(text)
         seqs.append(seq)
         results.append(json.dumps({
-            "decision": cleaning.ACCEPTED if reason is None else cleaning.REJECTED,
+            "decision": ACCEPTED if reason is None else REJECTED,
             "reason": reason, "paid_cents": paid if known else None,
             "total_cents": total if known else None, "known": known,
             "enroll_no": r.get("enroll_no"), "amount": r.get("amount"),
@@ -141,7 +148,12 @@ def _fold_student(key_: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
 
 
 def decision_stream(requests: DataFrame, students: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Streaming decisions with the batch job's columns."""
+    """Streaming decisions with the batch job's columns.
+
+    The state function is shipped to the executors by value, so they need pandas
+    but not this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     prepared = prepared_requests(requests, students, lateness)
     folded = prepared.groupBy("tenant", "key").applyInPandasWithState(
         _fold_student, DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
