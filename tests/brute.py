@@ -302,3 +302,64 @@ def upsert_settings(requests: list[dict], settings: list[dict]) -> list[tuple]:
                     None if c == "membership_payment" else r[c])
     return [(t, u, v["email"], v["phone"], v["logo_path"], v["membership_plan"],
              v["membership_payment"], v["payment_status"]) for (t, u), v in rows.items()]
+
+
+def _enquiry_form(r: dict) -> tuple[str | None, dict]:
+    if not is_mobile(r["mobile_number1"]):
+        reason = "invalid_mobile1"
+    elif not blank(r["mobile_number2"]) and not is_mobile(r["mobile_number2"]):
+        reason = "invalid_mobile2"
+    elif blank(r["name"]):
+        reason = "missing_name"
+    elif blank(r["course_interested"]):
+        reason = "missing_course"
+    else:
+        reason = None
+    c = {}
+    for f in ENQUIRY_FIELDS:
+        v = strip(r[f])
+        if f in ("name", "father_name", "address", "qualification", "course_interested") and v is not None:
+            v = v.upper()
+        if f not in ("name", "mobile_number1", "course_interested") and blank(r[f]):
+            v = "NONE"
+        c[f] = v
+    return reason, c
+
+
+def add_enquiries(requests: list[dict]) -> list[tuple]:
+    out = []
+    for r in distinct([r for r in requests if r["action"] == "add"]):
+        reason, c = _enquiry_form(r)
+        ok = reason is None
+        out.append((r["tenant"], r["seq"], "accepted" if ok else "rejected", reason,
+                    *[(c[f] if ok else None) for f in ("name", "mobile_number1", "mobile_number2",
+                                                      "course_interested", "scheme")],
+                    "Pending" if ok else None))
+    return out
+
+
+def amend_enquiries(requests: list[dict], enquiries: list[dict]) -> list[tuple]:
+    known = {(e["tenant"], e["id"]) for e in enquiries}
+    out = []
+    for r in distinct([r for r in requests if r["action"] == "amend"]):
+        s = strip(r["id"])
+        eid = int(s) if s is not None and re.fullmatch(r"[+-]?[0-9]{1,18}", s) else None
+        if eid is None or (r["tenant"], eid) not in known:
+            reason = "unknown_enquiry"
+        else:
+            reason = _enquiry_form(r)[0]
+        out.append((r["tenant"], r["seq"], eid, "accepted" if reason is None else "rejected", reason))
+    return out
+
+
+def open_trials(signups: list[dict], accounts: list[dict], tenants: list[dict]) -> list[tuple]:
+    import datetime
+
+    by_seq = {s["seq"]: s for s in distinct(signups, ("seq",))}
+    out = []
+    for seq, username, taken, errors, decision in screen_signups(signups, accounts, tenants):
+        ok = decision == "accepted"
+        end = by_seq[seq]["submitted_at"] + datetime.timedelta(days=7)
+        out.append((seq, decision, errors, f"db_{username.lower()}" if ok else None,
+                    "Trial" if ok else None, Decimal("0.00") if ok else None, end if ok else None))
+    return out

@@ -228,3 +228,36 @@ def test_dashboard_not_joined_mode_and_empty_institutes(spark):
     assert nj.open_enquiries.first().status == "Pending"
     kept = filter_period(payments, "payment_date", "named_month", T0, month="2024-03")
     assert [p.id for p in kept.collect()] == [1]
+
+
+def test_enquiry_additions_edits_and_trials_match_row_by_row_rules(spark, sf001, odd):
+    from feewise.plans import jobs
+    from tests import brute
+
+    for data_dir in (sf001, odd):
+        reqs = brute.rows(data_dir, "enquiry_requests")
+        got = sorted((tuple(r) for r in jobs.add_enquiries_job(spark, data_dir).collect()), key=repr)
+        assert got == sorted(brute.add_enquiries(reqs), key=repr)
+        got = sorted((tuple(r) for r in jobs.amend_enquiries_job(spark, data_dir).collect()), key=repr)
+        assert got == sorted(brute.amend_enquiries(reqs, brute.rows(data_dir, "enquiries")), key=repr)
+        got = sorted(((r.seq, r.decision, list(r.errors), r.tenant, r.membership_plan, r.membership_payment,
+                       r.trial_end) for r in jobs.open_trials_job(spark, data_dir).collect()), key=repr)
+        want = sorted(brute.open_trials(brute.rows(data_dir, "signups"), brute.rows(data_dir, "accounts"),
+                                        brute.rows(data_dir, "tenants")), key=repr)
+        assert got == want
+
+
+def test_added_enquiries_and_trials_get_new_ids(spark, sf001, scratch_dir):
+    from feewise.plans import jobs
+
+    jobs.add_enquiries_job(spark, sf001, out_dir=f"{scratch_dir}/enq")
+    before = spark.read.parquet(f"{sf001}/enquiries.parquet")
+    after = spark.read.parquet(f"{scratch_dir}/enq/enquiries")
+    accepted = spark.read.parquet(f"{scratch_dir}/enq/enquiry_add_decisions").where(F.col("decision") == "accepted")
+    assert after.count() == before.count() + accepted.count()
+    assert after.select("tenant", "id").distinct().count() == after.count()
+    jobs.open_trials_job(spark, sf001, out_dir=f"{scratch_dir}/trials")
+    tenants = spark.read.parquet(f"{scratch_dir}/trials/tenants")
+    assert tenants.select("id").distinct().count() == tenants.count()
+    new_settings = spark.read.parquet(f"{scratch_dir}/trials/settings").where(F.col("membership_plan") == "Trial")
+    assert new_settings.where((F.col("payment_status") == "active") & (F.col("max_students") == 100)).count() > 0
