@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feewise.functions.dates import month_key, month_label
-from feewise.functions.periods import DateWindow, flag, in_dates, in_midnight_bounds
+from feewise.functions.periods import DateWindow, flag, in_dates, in_midnight_bounds, in_whole_days
 from feewise.functions.text import course_label, key
 
 SUM = "decimal(20,2)"
@@ -46,10 +46,16 @@ def cohort(students: DataFrame, window: DateWindow | None) -> DataFrame:
     return students.where(in_dates("date_of_join", window))
 
 
-def paid_per_student(payments: DataFrame, window: DateWindow | None) -> DataFrame:
+def paid_in(col: str, window: DateWindow | None, whole_end_day: bool = False) -> Column:
+    """Payment time inside ``window``: up to the last day at 00:00:00 (the reports'
+    rule), or through the whole last day with ``whole_end_day``."""
+    return in_whole_days(col, window) if whole_end_day else in_midnight_bounds(col, window)
+
+
+def paid_per_student(payments: DataFrame, window: DateWindow | None, whole_end_day: bool = False) -> DataFrame:
     """``(tenant, key, paid)``: ledger total per student key for payments in ``window``."""
     return (
-        payments.where(in_midnight_bounds("payment_date", window))
+        payments.where(paid_in("payment_date", window, whole_end_day))
         .groupBy("tenant", key("enroll_no").alias("key"))
         .agg(F.sum("fee_amount").cast(SUM).alias("paid"))
     )
@@ -150,10 +156,12 @@ def report_totals(tenants: DataFrame, students: DataFrame, window: DateWindow |
 # ---------------------------------------------------------------- months
 
 
-def monthly_collections(payments: DataFrame, window: DateWindow | None) -> DataFrame:
+def monthly_collections(
+    payments: DataFrame, window: DateWindow | None, whole_end_day: bool = False
+) -> DataFrame:
     """Amount collected per ``yyyy-MM`` of payment date, every ledger row counted."""
     return (
-        payments.where(in_midnight_bounds("payment_date", window))
+        payments.where(paid_in("payment_date", window, whole_end_day))
         .groupBy("tenant", month_key("payment_date").alias("month"))
         .agg(F.sum("fee_amount").cast(SUM).alias("collected"))
     )
@@ -234,12 +242,15 @@ def _per_course(
     window: DateWindow | None,
     label: Column,
     cohort_paid_only: bool,
+    cohort_only: bool = False,
+    whole_end_day: bool = False,
 ) -> DataFrame:
     """``(tenant, course, total_students, collected)`` over all students of each tenant.
 
     ``total_students`` counts distinct student keys of a label whatever their join
-    date. ``collected`` sums in-window payments of the label's students, only of
-    those joined in the window when ``cohort_paid_only``.
+    date (only those joined in the window with ``cohort_only``). ``collected`` sums
+    in-window payments of the label's students, only of those joined in the window
+    when ``cohort_paid_only``.
     """
     s = students.select(
         "tenant",
@@ -247,7 +258,9 @@ def _per_course(
         label.alias("course"),
         flag(in_dates("date_of_join", window)).alias("joined_in_window"),
     )
-    paid = paid_per_student(payments, window)
+    if cohort_only:
+        s = s.where(F.col("joined_in_window"))
+    paid = paid_per_student(payments, window, whole_end_day)
     contrib = F.col("paid")
     if cohort_paid_only:
         contrib = F.when(F.col("joined_in_window"), F.col("paid"))
@@ -263,14 +276,17 @@ def _per_course(
 
 
 def course_performance(
-    students: DataFrame, payments: DataFrame, window: DateWindow | None
+    students: DataFrame, payments: DataFrame, window: DateWindow | None,
+    cohort_only: bool = False, whole_end_day: bool = False,
 ) -> DataFrame:
     """Per course label: all-time head count, and what the window's intake paid in the window.
 
     ``position`` ranks labels per tenant by collected, then students (both
-    descending), then label.
+    descending), then label. The head count covers all students, as the
+    dashboard has always shown it; ``cohort_only`` counts the window's intake only.
     """
-    perf = _per_course(students, payments, window, course_label("course"), cohort_paid_only=True)
+    perf = _per_course(students, payments, window, course_label("course"), cohort_paid_only=True,
+                       cohort_only=cohort_only, whole_end_day=whole_end_day)
     order = Window.partitionBy("tenant").orderBy(
         F.desc("collected"), F.desc("total_students"), F.asc("course")
     )
@@ -278,14 +294,15 @@ def course_performance(
 
 
 def period_collections(
-    students: DataFrame, payments: DataFrame, window: DateWindow | None
+    students: DataFrame, payments: DataFrame, window: DateWindow | None, whole_end_day: bool = False
 ) -> DataFrame:
     """Per upper-cased course: all-time head count and everything collected in the window.
 
     Courses are not relabelled here: NULL is its own group and so is ''.
     Payments that match no student are ignored.
     """
-    return _per_course(students, payments, window, F.upper("course"), cohort_paid_only=False)
+    return _per_course(students, payments, window, F.upper("course"), cohort_paid_only=False,
+                       whole_end_day=whole_end_day)
 
 
 def leader_aggregates() -> list[Column]:

@@ -161,9 +161,10 @@ def invoice_register(invoices: DataFrame, settings: DataFrame, keys: DataFrame |
     )
 
 
-def invoice_history(invoices: DataFrame) -> DataFrame:
-    """Each account's invoices, newest first, numbered."""
-    return newest_first(invoices, ["tenant", "user"], "created_at", "id")
+def invoice_history(invoices: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Each account's invoices, newest first, numbered; ``keys`` (tenant, user) narrows the accounts."""
+    inv = invoices if keys is None else invoices.join(keys.select("tenant", "user"), ["tenant", "user"], "left_semi")
+    return newest_first(inv, ["tenant", "user"], "created_at", "id")
 
 
 def subscription_revenue(invoices: DataFrame) -> DataFrame:
@@ -306,6 +307,25 @@ def renewal_invoices(invoices: DataFrame, decisions: DataFrame) -> DataFrame:
     return _tenant_ids(rows, invoices).select(*INVOICES.names)
 
 
+@dataclass
+class Renewals:
+    decisions: DataFrame
+    settings: DataFrame
+    invoices: DataFrame
+
+
+def apply_renewals(
+    settings: DataFrame, invoices: DataFrame, confirmed: DataFrame, terms: dict | None = None
+) -> Renewals:
+    """Apply confirmed subscription payments: settings updated, one invoice appended per payment.
+
+    ``terms`` maps 'monthly' and 'yearly' to (plan name, price, days); it defaults to
+    :data:`RENEWAL_TERMS`.
+    """
+    d = renewal_decisions(confirmed, settings, terms)
+    return Renewals(d, renewed_settings(settings, d), invoices.unionByName(renewal_invoices(invoices, d)))
+
+
 @dataclass
 class SettingsChange:
     decisions: DataFrame
@@ -455,3 +475,16 @@ def registry_after(tenants: DataFrame, decisions: DataFrame) -> DataFrame:
     return t.unionByName(added)
 
 
+
+
+@dataclass
+class RegistryChange:
+    decisions: DataFrame
+    tenants: DataFrame
+    rejected: DataFrame
+
+
+def apply_registry_changes(tenants: DataFrame, changes: DataFrame) -> RegistryChange:
+    """Apply administrator add, update and delete requests to the registry."""
+    d = registry_decisions(changes, tenants)
+    return RegistryChange(d, registry_after(tenants, d), d.where(F.col("decision") == cleaning.REJECTED))

@@ -261,3 +261,18 @@ def test_added_enquiries_and_trials_get_new_ids(spark, sf001, scratch_dir):
     assert tenants.select("id").distinct().count() == tenants.count()
     new_settings = spark.read.parquet(f"{scratch_dir}/trials/settings").where(F.col("membership_plan") == "Trial")
     assert new_settings.where((F.col("payment_status") == "active") & (F.col("max_students") == 100)).count() > 0
+
+
+def test_report_options_for_cohort_counts_and_whole_last_days(spark):
+    from feewise.functions.periods import DateWindow
+    from feewise.operators import reports
+
+    students = df(spark, STUDENTS, [_student(id=1, enroll_no="E1", date_of_join=dt.date(2024, 3, 4)),
+                                    _student(id=2, enroll_no="E2", date_of_join=dt.date(2023, 1, 1))])
+    payments = df(spark, PAYMENTS, [{"tenant": "t", "id": 1, "enroll_no": "E1", "fee_amount": Decimal("5.00"),
+                                     "bill_number": "B", "payment_date": dt.datetime(2024, 3, 31, 15, 0)}])
+    march = DateWindow(dt.date(2024, 3, 1), dt.date(2024, 3, 31))
+    plain = reports.course_performance(students, payments, march).first()
+    assert (plain.total_students, plain.collected) == (2, Decimal("0.00"))
+    both = reports.course_performance(students, payments, march, cohort_only=True, whole_end_day=True).first()
+    assert (both.total_students, both.collected) == (1, Decimal("5.00"))
