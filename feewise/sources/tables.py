@@ -50,15 +50,6 @@ def read_table(spark: SparkSession, base: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(base, table))
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read a snapshot whose schema may be older than the declared one.
-
-    The file's own schema is used so that missing columns can be told apart from
-    NULL values; :func:`conform_schema` then brings it to the declared schema.
-    """
-    return spark.read.parquet(path)
-
-
 def conform_schema(df: DataFrame, table: str) -> DataFrame:
     """Bring a snapshot of ``table`` to the declared schema in one projection.
 
@@ -113,11 +104,6 @@ def consolidate_tenants(
     return registered_only(combined, tenants)
 
 
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """An empty DataFrame with ``schema``."""
-    return spark.createDataFrame([], schema)
-
-
 def read_conformed(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a possibly older snapshot of ``table`` and bring it to the declared schema.
 
