@@ -57,10 +57,16 @@ def parse_decimal(col: Column | str, scale: int = 2) -> Column:
 
 
 def parse_money_or_zero(col: Column | str) -> tuple[Column, Column]:
-    """(valid, amount) for a money form field where blank means 0.00."""
+    """(valid, amount) for a money form field where blank means 0.00.
+
+    The amount has the money type ``decimal(10,2)``; a number too large for it is
+    NULL, and callers treat it as not a valid amount.
+    """
     blank = is_blank(col)
     valid = blank | is_number(col)
-    amount = F.when(blank, F.lit(0).cast("decimal(10,2)")).otherwise(parse_decimal(col))
+    amount = F.when(blank, F.lit(0).cast("decimal(10,2)")).otherwise(
+        parse_decimal(col).try_cast("decimal(10,2)")
+    )
     return valid, amount
 
 
