@@ -4,8 +4,9 @@ A plain ``row_number()`` window sorts a whole group inside one task, so one
 institute holding a large share of the rows would be processed by a single task.
 :func:`position_within` numbers rows inside ``(group, bucket)`` slices instead,
 where the bucket is a coarse, order-preserving cut of the leading sort key (such
-as the calendar day of a timestamp), and adds the sizes of the preceding slices,
-taken from a small per-slice count table.
+as the hour of a timestamp), and adds the sizes of the preceding slices, taken
+from a small per-slice count table. Rows sharing one bucket still meet in one
+task, so the bucket should be fine enough that no bucket holds a large share.
 """
 
 from __future__ import annotations
@@ -43,8 +44,14 @@ def position_within(
     key_cols: list[str] = []
     for i, c in enumerate([*group, _BUCKET]):
         dtype = sliced.schema[c].dataType.simpleString()
-        filler = F.lit(0) if dtype in ("int", "bigint", "smallint", "tinyint") else (
-            F.lit("1970-01-01").cast("date") if dtype == "date" else F.lit(""))
+        if dtype in ("int", "bigint", "smallint", "tinyint"):
+            filler = F.lit(0)
+        elif dtype == "date":
+            filler = F.lit("1970-01-01")
+        elif dtype.startswith("timestamp"):
+            filler = F.lit("1970-01-01 00:00:00")
+        else:
+            filler = F.lit("")
         sliced = sliced.withColumns({
             f"__k{i}": F.coalesce(F.col(c), filler.cast(dtype)),
             f"__n{i}": F.col(c).isNull(),
@@ -70,12 +77,15 @@ def position_within(
 def newest_first(
     df: DataFrame, group: Sequence[str], ts: str, tiebreak: str, name: str = "position"
 ) -> DataFrame:
-    """Position by ``ts`` descending (NULL last), ties by ``tiebreak`` descending."""
+    """Position by ``ts`` descending (NULL last), ties by ``tiebreak`` descending.
+
+    Slices are hours of ``ts``, so even a very busy day is numbered by many tasks.
+    """
     return position_within(
         df,
         group,
         [F.col(ts).desc_nulls_last(), F.col(tiebreak).desc_nulls_last()],
-        F.to_date(F.col(ts)),
+        F.date_trunc("hour", F.col(ts)),
         F.col(_BUCKET).desc_nulls_last(),
         name,
     )

@@ -184,12 +184,12 @@ def subscription_revenue(invoices: DataFrame) -> DataFrame:
 
 
 def _global_ids(rows: DataFrame, existing: DataFrame, name: str = "id") -> DataFrame:
-    """Platform-wide ids after the highest existing one, by arrival day then ``seq``."""
+    """Platform-wide ids after the highest existing one, by arrival hour then ``seq``."""
     top = existing.agg(F.max("id").alias("__max_id")).withColumn("__all", F.lit(0))
     ranked = position_within(
         rows.withColumn("__all", F.lit(0)), ["__all"],
-        [F.to_date("submitted_at").asc_nulls_last(), F.col("seq").asc()],
-        F.to_date("submitted_at"), F.col("__bucket").asc_nulls_last(), "__pos",
+        [F.date_trunc("hour", "submitted_at").asc_nulls_last(), F.col("seq").asc()],
+        F.date_trunc("hour", "submitted_at"), F.col("__bucket").asc_nulls_last(), "__pos",
     )
     return ranked.join(top, "__all", "left").withColumn(
         name, (F.coalesce(F.col("__max_id"), F.lit(0)) + F.col("__pos")).cast("long")
