@@ -1,4 +1,8 @@
-"""Admissions, amendments, enquiry changes and account changes on hand-made rows."""
+"""Admissions, amendments, enquiry changes and account changes on hand-made rows.
+
+Names, mobiles, e-mails, usernames and payment ids in the rows built here are
+made up for the tests.
+"""
 
 from __future__ import annotations
 

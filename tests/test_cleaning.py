@@ -1,4 +1,8 @@
-"""Form cleaning and sign-up screening."""
+"""Form cleaning and sign-up screening.
+
+Names, mobiles, e-mails, usernames and payment ids in the rows built here are
+made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Payment posting, admissions, amendments and deletions."""
+"""Payment posting, admissions, amendments and deletions.
+
+Names, mobiles, e-mails, usernames and payment ids in the rows built here are
+made up for the tests.
+"""
 
 from __future__ import annotations
 

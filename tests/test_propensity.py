@@ -1,4 +1,8 @@
-"""The join-propensity model learns a planted signal and is no worse than the base rate."""
+"""The join-propensity model learns a planted signal and is no worse than the base rate.
+
+Names, mobiles, e-mails, usernames and payment ids in the rows built here are
+made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Typed reads, schema upgrades, consolidation and export round trips."""
+"""Typed reads, schema upgrades, consolidation and export round trips.
+
+Names, mobiles, e-mails, usernames and payment ids in the rows built here are
+made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""The payment stream decides exactly as the batch posting, across files and restarts."""
+"""The payment stream decides exactly as the batch posting, across files and restarts.
+
+Names, mobiles, e-mails, usernames and payment ids in the rows built here are
+made up for the tests.
+"""
 
 from __future__ import annotations
 
