@@ -101,11 +101,11 @@ def _fold_student(key_: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     if state.exists:
         paid, total, known, pending_json, decided_json = state.get
         pending = json.loads(pending_json)
-        decided = set(json.loads(decided_json))
+        decided = dict(json.loads(decided_json))
     else:
         paid = total = None
         known = False
-        pending, decided = [], set()
+        pending, decided = [], {}
     waiting = {p[0] for p in pending}
     if not state.hasTimedOut:
         for pdf in batches:
@@ -123,12 +123,12 @@ def _fold_student(key_: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     seqs: list[int] = []
     results: list[str] = []
     while pending and pending[0][1] <= watermark:
-        seq, _, cents, reason, text = pending.pop(0)
+        seq, event_ms, cents, reason, text = pending.pop(0)
         if reason is None and cents > total - paid:
             reason = "exceeds_balance"
         if reason is None:
             paid += cents
-        decided.add(seq)
+        decided[seq] = event_ms
         r = json.loads(text)
         seqs.append(seq)
         results.append(json.dumps({
@@ -138,11 +138,14 @@ def _fold_student(key_: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
             "enroll_no": r.get("enroll_no"), "amount": r.get("amount"),
             "submitted_at": r.get("submitted_at"),
         }))
+    # A copy of a decided request is caught here while its arrival time is not
+    # below the watermark; below it, Spark drops the copy as late, so the entry can go.
+    kept = sorted((s, t) for s, t in decided.items() if t >= watermark)
     if pending:
-        state.update((paid, total, known, json.dumps(pending), json.dumps(sorted(decided))))
+        state.update((paid, total, known, json.dumps(pending), json.dumps(kept)))
         state.setTimeoutTimestamp(max(pending[0][1], watermark + 1))
     else:
-        state.update((paid, total, known, "[]", json.dumps(sorted(decided))))
+        state.update((paid, total, known, "[]", json.dumps(kept)))
     if seqs:
         yield pd.DataFrame({"tenant": [key_[0]] * len(seqs), "seq": seqs, "decision": results})
 
