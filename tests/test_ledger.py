@@ -92,3 +92,27 @@ def test_admissions_match_serial_claims(spark, sf001, odd):
         want = sorted(brute.admit_students(brute.rows(data_dir, "student_requests"),
                                            brute.rows(data_dir, "students")))
         assert got == want
+
+
+def test_admissions_and_deletions_keep_the_ledger_invariant(spark, sf001, scratch_dir):
+    jobs.admit_students_job(spark, sf001, out_dir=f"{scratch_dir}/admit")
+    students = spark.read.parquet(f"{scratch_dir}/admit/students")
+    payments = spark.read.parquet(f"{scratch_dir}/admit/payments")
+    decisions = spark.read.parquet(f"{scratch_dir}/admit/admission_decisions")
+    old = spark.read.parquet(f"{sf001}/students.parquet")
+    accepted = decisions.where(F.col("decision") == "accepted")
+    assert students.count() == old.count() + accepted.count()
+    assert students.select("tenant", "id").distinct().count() == students.count()
+    assert students.select("tenant", F.upper("enroll_no")).distinct().count() == students.count()
+    new = students.join(old.select("tenant", "id"), ["tenant", "id"], "left_anti")
+    paid = payments.groupBy("tenant", F.upper("enroll_no").alias("k")).agg(F.sum("fee_amount").alias("p"))
+    check = new.join(paid, [new.tenant == paid.tenant, F.upper(new.enroll_no) == paid.k], "left").where(
+        F.coalesce(F.col("p"), F.lit(0)) != F.col("fees"))
+    assert check.count() == 0
+    assert new.where(F.col("balance_fees") != F.col("total_fees") - F.col("fees")).count() == 0
+    jobs.delete_students_job(spark, sf001, out_dir=f"{scratch_dir}/delete")
+    left = spark.read.parquet(f"{scratch_dir}/delete/students")
+    ledger_left = spark.read.parquet(f"{scratch_dir}/delete/payments")
+    gone = old.join(left.select("tenant", "id"), ["tenant", "id"], "left_anti")
+    assert ledger_left.join(gone, [ledger_left.tenant == gone.tenant,
+                                   F.upper(ledger_left.enroll_no) == F.upper(gone.enroll_no)], "left_semi").count() == 0
