@@ -280,3 +280,14 @@ def test_report_options_for_cohort_counts_and_whole_last_days(spark):
     assert (plain.total_students, plain.collected) == (2, Decimal("0.00"))
     both = reports.course_performance(students, payments, march, cohort_only=True, whole_end_day=True).first()
     assert (both.total_students, both.collected) == (1, Decimal("5.00"))
+
+
+def test_registry_changes_match_a_serial_pass(spark, sf001, odd):
+    from feewise.plans import jobs
+    from tests import brute
+
+    for data_dir in (sf001, odd):
+        got = sorted((tuple(r) for r in jobs.apply_registry_changes_job(spark, data_dir).collect()), key=repr)
+        want = sorted(brute.apply_registry_changes(brute.rows(data_dir, "account_requests"),
+                                                   brute.rows(data_dir, "tenants")), key=repr)
+        assert got == want
