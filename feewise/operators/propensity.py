@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feewise.functions.periods import ts_literal
+from feewise.functions.ranking import position_within
 from feewise.functions.text import strip
 
 # Statuses of enquiries still being worked on (compared upper-cased and stripped).
@@ -99,10 +100,18 @@ def score(model: PipelineModel, enquiries: DataFrame) -> DataFrame:
 
 
 def enquiry_join_propensity(enquiries: DataFrame, as_of: datetime, settle_days: int = 180) -> Propensity:
-    """Train on past enquiries and score the open ones."""
+    """Train on past enquiries and score the open ones.
+
+    ``position`` orders each institute's open enquiries for follow-up: most likely
+    to join first, ties by id.
+    """
     model = join_model().fit(labelled(enquiries, as_of, settle_days))
     open_ = enquiries.where(status_class() == "open")
     scored = score(model, open_).select(
         "tenant", "id", "course_interested", "status", "created_at", "join_probability"
     )
-    return Propensity(model, scored)
+    ranked = position_within(
+        scored, ["tenant"], [F.col("join_probability").desc(), F.col("id").asc()],
+        F.floor(F.col("join_probability") * F.lit(1000)), F.col("__bucket").desc(),
+    )
+    return Propensity(model, ranked)

@@ -69,3 +69,15 @@ def test_real_tables_score_every_open_enquiry_no_worse_than_base_rate(spark, sf0
     model_loss = sum(loss(r.join_probability, r.label) for r in rows) / len(rows)
     base_loss = sum(loss(base, r.label) for r in rows) / len(rows)
     assert model_loss <= base_loss * 1.02
+
+
+def test_follow_up_positions_run_by_probability(spark, sf001):
+    rows = jobs.enquiry_join_propensity_job(spark, sf001).collect()
+    by_tenant: dict[str, list] = {}
+    for r in rows:
+        by_tenant.setdefault(r.tenant, []).append(r)
+    for group in by_tenant.values():
+        group.sort(key=lambda r: r.position)
+        assert [r.position for r in group] == list(range(1, len(group) + 1))
+        probs = [r.join_probability for r in group]
+        assert probs == sorted(probs, reverse=True)
