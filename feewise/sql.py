@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("feewise.operators", "feewise.plans", "feewise.sources")
+_PACKAGES = ("feewise.operators", "feewise.plans", "feewise.sources", "feewise.streaming")
 
 
 def reference_sql(name: str) -> str:
