@@ -1,0 +1,47 @@
+-- The registry after administrator changes: a name keeps the row that owns it at the
+-- start of the batch, or the row of the first valid request for it; deletes are final.
+WITH r AS (
+    SELECT DISTINCT ON (seq) * FROM account_requests
+    WHERE action IN ('registry_add', 'registry_update', 'registry_delete') AND seq IS NOT NULL ORDER BY seq
+), p AS (
+    SELECT *, regexp_replace(membership_payment, '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS ps FROM r
+), v AS (
+    SELECT p.*,
+           CASE WHEN regexp_full_match(ps, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                THEN TRY_CAST(round(CAST(ps AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) END AS pay,
+           EXISTS (SELECT 1 FROM tenants t WHERE t.id = p.config_id) AS known,
+           (SELECT MIN(d.seq) FROM r d WHERE d.action = 'registry_delete' AND d.config_id = p.config_id) AS deleted_seq,
+           CASE WHEN action = 'registry_add' THEN 'add:' || CAST(seq AS VARCHAR) ELSE CAST(config_id AS VARCHAR) END AS row_key,
+           upper(tenant) AS name
+    FROM p
+), c AS (
+    SELECT *, CASE
+        WHEN action <> 'registry_delete' AND (COALESCE(tenant, '') = '' OR COALESCE(db_user, '') = ''
+                                              OR COALESCE(membership_plan, '') = '') THEN 'missing_field'
+        WHEN action <> 'registry_delete' AND (pay IS NULL OR pay <= 0) THEN 'invalid_payment'
+        WHEN action <> 'registry_add' AND NOT known THEN 'unknown_config'
+        WHEN action = 'registry_update' AND seq > deleted_seq THEN 'deleted'
+    END AS pre
+    FROM v
+), owners AS (
+    SELECT upper(tenant) AS name, MIN(CAST(id AS VARCHAR)) AS start_owner FROM tenants GROUP BY 1
+), claims AS (
+    SELECT name, arg_min(row_key, seq) AS claimer FROM c
+    WHERE pre IS NULL AND action <> 'registry_delete' GROUP BY 1
+), d AS (
+    SELECT c.*, CASE WHEN c.pre IS NULL AND c.action <> 'registry_delete'
+                      AND COALESCE(o.start_owner, cl.claimer) <> c.row_key THEN 'name_taken' ELSE c.pre END AS reason
+    FROM c LEFT JOIN owners o ON o.name = c.name LEFT JOIN claims cl ON cl.name = c.name
+), acc AS (
+    SELECT * FROM d WHERE reason IS NULL
+), upd AS (
+    SELECT config_id, arg_max({'tenant': tenant, 'db_user': db_user, 'plan': membership_plan, 'pay': pay}, seq) AS u
+    FROM acc WHERE action = 'registry_update' GROUP BY 1
+)
+SELECT COALESCE(u.u.tenant, t.tenant) AS tenant, COALESCE(u.u.db_user, t.db_user) AS db_user,
+       CASE WHEN u.u IS NULL THEN t.membership_plan ELSE u.u.plan END AS membership_plan,
+       CASE WHEN u.u IS NULL THEN t.membership_payment ELSE u.u.pay END AS membership_payment
+FROM tenants t LEFT JOIN upd u ON u.config_id = t.id
+WHERE t.id NOT IN (SELECT config_id FROM acc WHERE action = 'registry_delete')
+UNION ALL
+SELECT tenant, db_user, membership_plan, pay FROM acc WHERE action = 'registry_add'
