@@ -83,7 +83,7 @@ def join_model(num_features: int = 1 << 12, reg: float = 0.01) -> Pipeline:
     """Feature hashing of the form fields, then logistic regression."""
     hasher = FeatureHasher(inputCols=list(CATEGORICAL), outputCol="features", numFeatures=num_features,
                            categoricalCols=list(CATEGORICAL))
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=reg)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=reg, tol=1e-4)
     return Pipeline(stages=[hasher, lr])
 
 
