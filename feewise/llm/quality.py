@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feewise.llm.expressions import WORD, let, read_table, unused_name
+from feewise.llm.expressions import WORD, let, read_table
 
 SYMBOL = r"[#*$%&|<>]"
 SHOUT = r"[!?]{2,}"
@@ -117,32 +117,33 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules(), text_col: str =
     words, rejected. Repeated rows and ids are judged row by row; an empty table stays empty.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.split(text, "\n")
 
-    def measures(words: Column) -> Column:
+    def counts(words: Column) -> Column:
         return let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.struct(
-            F.size(words).cast("bigint").alias("words"), F.length(F.array_join(words, "")).cast("bigint").alias("chars"),
-            repeated_words(h).alias("repeated"),
+            F.size(words).cast("bigint").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
+            repeated_words(h).alias("n_repeat_words"),
             F.exists(F.transform(h, lambda x, i: (x == F.get(h, i + 1)) & (x == F.get(h, i + 2)) & (x == F.get(h, i + 3))),
                      lambda same: F.coalesce(same, F.lit(False))).alias("stutters")))
 
-    spare = unused_name(docs, "measures")
-    measured = docs.withColumn(spare, let(words_of(text), measures))
-    lines = F.split(text, "\n")
-    out = measured.withColumns({
-        "clean_text": F.array_join(F.filter(lines, lambda line: line_passes(line, F.col(spare)["stutters"], rules)), "\n"),
-        "word_chars": F.col(spare)["chars"],
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)).cast("bigint"),
-        "n_dup_lines": let(worded, lambda w: F.size(w) - F.size(F.array_distinct(w))).cast("bigint"),
-        "n_repeat_words": F.col(spare)["repeated"],
-        "n_words": F.col(spare)["words"],
-    })
-    out = out.withColumn("lost_share", F.when(
-        (F.col("word_chars") == 0) | (F.length("clean_text") == F.length(text)), F.lit(0.0)).otherwise(
-        1 - word_chars(F.col("clean_text")) / F.col("word_chars"))).drop(spare)
-    out = out.withColumn("base_failed", (F.col("n_words") < rules.min_words)
-                         | (F.col("n_repeat_words") > F.col("n_words") * rules.max_repeat_share))
-    return out.withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= rules.max_lost_share))
+    def judged(c: Column) -> Column:
+        clean = F.array_join(F.filter(lines, lambda line: line_passes(line, c["stutters"], rules)), "\n")
+        duplicates = let(F.filter(lines, lambda line: line.rlike(WORD)), lambda w: F.size(w) - F.size(F.array_distinct(w)))
+        return let(clean, lambda kept_text: F.struct(
+            c["n_words"].alias("n_words"), c["word_chars"].alias("word_chars"),
+            F.regexp_count(text, F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
+            duplicates.cast("bigint").alias("n_dup_lines"), c["n_repeat_words"].alias("n_repeat_words"),
+            kept_text.alias("clean_text"),
+            F.when((c["word_chars"] == 0) | (F.length(kept_text) == F.length(text)), F.lit(0.0)).otherwise(
+                1 - word_chars(kept_text) / c["word_chars"]).alias("lost_share"),
+            ((c["n_words"] < rules.min_words) | (c["n_repeat_words"] > c["n_words"] * rules.max_repeat_share)).alias("base_failed")))
+
+    added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text", "lost_share", "base_failed", "kept")
+    # Rows come out of a generator, so that later filters can't have the rules run again.
+    rows = docs.select(*[c for c in docs.columns if c.lower() not in added],
+                       F.inline(F.array(let(let(words_of(text), counts), judged))))
+    return rows.withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= rules.max_lost_share))
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
