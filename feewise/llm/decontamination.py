@@ -1,6 +1,7 @@
 """Benchmark passages in documents, found by latent semantic retrieval.
 
-Documents are read as overlapping passages. Passages and benchmark items become TF-IDF
+Documents are read as overlapping passages. One that lacks too many of every item's rarer words
+to pass the last check is left out at once. The other passages and the benchmark items become TF-IDF
 vectors over the items' rarest words, and a randomised singular value decomposition,
 computed over all passages on the cluster, gives the latent space in which both are compared
 by cosine. What looks alike is then checked word by word: an item counts as leaked if most of
@@ -28,14 +29,12 @@ WORDS = re.compile(r"[^\W_]+")
 class LeakRules:
     """Limits of the search.
 
-    min_terms: fewest index terms in a passage worth comparing; an item that is there to
-    ``min_share`` brings more. min_cosine: of passage and item in the latent space; a passage that
+    min_cosine: of passage and item in the latent space; a passage that
     holds several items is less like each. min_share: share of an item's words found in
     order. min_answer: the same for its answer. block: items compared in one latent space.
     max_items: most items of a benchmark, whose words every task keeps in memory.
     """
 
-    min_terms: int = 3
     min_cosine: float = 0.25
     min_share: float = 0.8
     min_answer: float = 0.5
@@ -90,23 +89,37 @@ def term_counts(docs: DataFrame, text_col: str, vocabulary: dict[str, int]) -> n
     return out
 
 
-def passages(docs: DataFrame, id_col: str, text_col: str, vocabulary: dict[str, int], index: np.ndarray, half: int, least: int) -> DataFrame:
-    """Passages (id, words) of ``2 * half`` words that hold ``least`` different index terms.
+def passages(docs: DataFrame, id_col: str, text_col: str, vocabulary: dict[str, int], postings: dict[int, np.ndarray],
+             needed: np.ndarray, half: int) -> DataFrame:
+    """Passages (id, words) of ``2 * half`` words that some item could lie in.
 
     They start every ``half`` words, so any stretch of ``half`` words lies in one as a whole.
-    Words are numbers in ``vocabulary``, -1 for all others.
+    ``postings`` lists the items of every index term, and ``needed`` how many different index
+    terms of each item a passage must hold. Words are numbers in ``vocabulary``, -1 for others.
     """
     id_type = dict(docs.dtypes)[id_col]
+    index = np.zeros(len(vocabulary) + 1, bool)
+    index[list(postings)] = True
+    fewest = int(needed.min())
+
+    def possible(terms: list[int]) -> bool:
+        items, counts = np.unique(np.concatenate([postings[t] for t in terms]), return_counts=True)
+        return bool((counts >= needed[items]).any())
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             ids, found = [], []
             for doc, text in zip(rows[id_col], rows[text_col], strict=True):
                 words = np.array([vocabulary.get(w, -1) for w in words_of(text)], np.int32)
-                known = np.flatnonzero((words >= 0) & index[words])
-                for at in np.unique(np.concatenate([known // half, np.maximum(known // half - 1, 0)])) if len(known) >= least else ():
+                known = np.flatnonzero(index[words])
+                if len(known) < fewest:
+                    continue
+                # Index terms in each stretch of half a passage, then in each passage.
+                filled = np.bincount(known // half, minlength=2)
+                for at in np.flatnonzero(filled + np.append(filled[1:], 0) >= fewest):
                     part = words[at * half:(at + 2) * half]
-                    if len(np.unique(part[(part >= 0) & index[part]])) >= least:
+                    terms = set(part[index[part]].tolist())
+                    if len(terms) >= fewest and possible(list(terms)):
                         ids.append(doc)
                         found.append(part)
             yield pd.DataFrame({"id": pd.Series(ids, dtype=rows[id_col].dtype), "words": found})
@@ -202,13 +215,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     counts = term_counts(docs, text_col, vocabulary)
     weights = np.log((1 + counts.max()) / (1 + counts)) + 1
     numbered = [(i, [vocabulary[w] for w in words], [vocabulary[w] for w in answer]) for i, words, answer in items]
-    # The rarer half of an item's different words stands for it.
-    chosen = [sorted(set(words), key=lambda w: (counts[w], w))[:max(rules.min_terms, len(set(words)) // 2)] for _, words, _ in numbered]
-    index = np.zeros(len(vocabulary) + 1, bool)
-    index[[w for terms in chosen for w in terms]] = True
+    # An item is found by its rarer words: those in few documents, and half of its different words at least.
+    rare = max(1, counts.max() // 50)
+    chosen, needed = [], []
+    for _, words, _ in numbered:
+        terms = sorted(set(words), key=lambda w: (counts[w], w))
+        chosen.append([w for i, w in enumerate(terms) if counts[w] <= rare or 2 * i < len(terms)])
+        # Every word that the passage may lack can be one of these, so fewer can't reach the share.
+        needed.append(max(1, len(chosen[-1]) - int((1 - rules.min_share) * len(words) + 1e-9)))
+    postings: dict[int, list[int]] = {}
+    for i, terms in enumerate(chosen):
+        for w in terms:
+            postings.setdefault(w, []).append(i)
     half = max(len(words) for _, words, _ in numbered)
-    least = min(rules.min_terms, *(len(c) for c in chosen))
-    found = settled(passages(docs, id_col, text_col, vocabulary, index, half, least))
+    found = settled(passages(docs, id_col, text_col, vocabulary, {w: np.array(i) for w, i in postings.items()}, np.array(needed), half))
 
     def compared(block: list, space: TermSpace, basis: np.ndarray):
         latent = space.vectors([words for _, words, _ in block]) @ basis

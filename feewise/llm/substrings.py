@@ -6,7 +6,7 @@ positions alone take many times the space of the text. Two ideas of its blockwis
 remain. Equal strings contain the same cover sample; here it is picked by content (the smallest
 hash among the string's short substrings), so it needs no common position. And suffixes are
 compared one bucket at a time, a bucket being the strings around one sample. Neighbouring
-strings mostly share their sample and travel as one stretch, about one for every forty bytes.
+strings mostly share their sample and travel as one stretch, about one for every thirty bytes.
 
 - A sample that occurs once can't lie in a repeated string; most text ends here.
 - Stretches with equal content repeat as a whole, so all but the first go.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from feewise.llm.expressions import read_table, settled
 
-SAMPLE = 24  # bytes of a cover sample
+SAMPLE = 40  # bytes of a cover sample
 BASE = 0x9E3779B97F4A7C15  # any odd number
 LOW = np.uint64(0xFFFFFFFF)
 
@@ -88,38 +88,42 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """Stretches (id, twin, start, n) of strings that start earlier too, for rows (id, twin, body)."""
     id_type = dict(texts.dtypes)["id"]
-    key = f"id {id_type}, twin bigint"
+    key = f"id {id_type}, twin int"
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for doc, twin, body in rows.itertuples(index=False):
-                start, n, sample, content = stretches(body, length)
-                yield pd.DataFrame({"id": doc, "twin": twin, "start": start, "n": n, "sample": sample, "content": content})
+            found = [stretches(body, length) for body in rows["body"]]
+            columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.empty(0, np.int64)] * 4
+            many = [len(f[0]) for f in found]
+            yield pd.DataFrame({"id": np.repeat(rows["id"].to_numpy(), many), "twin": np.repeat(rows["twin"].to_numpy(), many),
+                                **dict(zip(("start", "n", "sample", "content"), columns, strict=True))})
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for doc, twin, body, parts in rows[["id", "twin", "body", "parts"]].itertuples(index=False):
-                at = np.concatenate([np.arange(p["start"], p["start"] + p["n"]) for p in parts])
-                yield pd.DataFrame({"id": doc, "twin": twin, "start": at, "hash": StringHashes(body).of(at, at + length).view(np.int64)})
+            places = [np.concatenate([np.arange(p["start"], p["start"] + p["n"]) for p in parts]) for parts in rows["parts"]]
+            hashes = [StringHashes(body).of(at, at + length).view(np.int64) for body, at in zip(rows["body"], places, strict=True)]
+            many = [len(at) for at in places]
+            yield pd.DataFrame({"id": np.repeat(rows["id"].to_numpy(), many), "twin": np.repeat(rows["twin"].to_numpy(), many),
+                                "start": np.concatenate([*places, []]).astype(np.int64), "hash": np.concatenate([*hashes, np.empty(0, np.int64)])})
 
     long = texts.where(F.octet_length("body") >= length)
     place = F.struct("id", "twin", "start")
     pieces = settled(long.mapInPandas(cut, f"{key}, start int, n int, sample bigint, content bigint"))
-    shared = pieces.groupBy("sample").agg(
-        F.min("content").alias("low"), F.max("content").alias("high"), F.min(place).alias("first"), F.count("*").alias("uses")).where("uses > 1")
-    hits = settled(pieces.join(shared, "sample").select(
-        "id", "twin", "start", "n", "sample", "content", (F.col("low") != F.col("high")).alias("mixed"), (place == F.col("first")).alias("is_first")
-    ).where("mixed or not is_first"))
-    mixed = hits.where("mixed")
-    earliest = mixed.groupBy("sample", "content").agg(F.min(place).alias("first"))
-    judged = settled(mixed.join(earliest, ["sample", "content"]).select("id", "twin", "start", "n", (place == F.col("first")).alias("is_first")))
+    shared = pieces.groupBy("sample").agg(F.count("*").alias("uses")).where("uses > 1").select("sample")
+    hits = settled(pieces.join(shared, "sample"))
+    # The first stretch with each content, and whether its sample has other contents too.
+    contents = settled(hits.groupBy("sample", "content").agg(F.min(place).alias("first")))
+    several = contents.groupBy("sample").agg((F.count("*") > 1).alias("mixed"))
+    earliest = contents.join(several, "sample")
+    judged = settled(hits.join(earliest, ["sample", "content"]).select(
+        "id", "twin", "start", "n", (place == F.col("first")).alias("is_first"), "mixed").where("mixed or not is_first"))
     # One by one: only strings of stretches that are the first with their content.
     parts = judged.where("is_first").groupBy("id", "twin").agg(F.collect_list(F.struct("start", "n")).alias("parts"))
     single = settled(long.join(parts, ["id", "twin"]).mapInPandas(strings, f"{key}, start int, hash bigint"))
     known = single.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("uses")).where("uses > 1")
     again = single.join(known, "hash").where(place != F.col("first")).select("id", "twin", "start", F.lit(1).alias("n"))
     whole = ["id", "twin", "start", "n"]
-    return hits.where("not mixed").select(*whole).union(judged.where("not is_first").select(*whole)).union(again)
+    return judged.where("not is_first").select(*whole).union(again)
 
 
 def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -128,11 +132,11 @@ def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     Texts count as UTF-8. Earlier means a smaller id, or an earlier start in the same document;
     strings are judged on the texts as given. Null texts count as empty and, like texts shorter
     than ``length``, lose nothing but what repeats within other texts. Rows equal in id and text
-    are one document and all get its result; ids shared by different texts are ordered by a hash
-    of the text. Strings are compared by 64-bit hashes. Other columns don't matter.
+    are one document and all get its result; ids shared by different texts are told apart by
+    a 16-bit hash of the text. Strings are compared by 64-bit hashes. Other columns don't matter.
     """
     body = F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8")
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("twin"), body.alias("body"))
+    texts = docs.select(F.col(id_col).alias("id"), F.pmod(F.xxhash64(text_col), F.lit(65536)).cast("int").alias("twin"), body.alias("body"))
     spans = repeated_spans(texts, length).groupBy("id", "twin").agg(
         F.sort_array(F.collect_set(F.struct("start", (F.col("start") + F.col("n") - 1 + length).alias("end")))).alias("spans"))
 
