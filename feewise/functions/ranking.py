@@ -89,3 +89,11 @@ def newest_first(
         F.col(_BUCKET).desc_nulls_last(),
         name,
     )
+
+
+def newest_in_small_groups(
+    df: DataFrame, group: Sequence[str], ts: str, tiebreak: str, name: str = "position"
+) -> DataFrame:
+    """:func:`newest_first` for groups that fit a task, such as one student's payments: one shuffle."""
+    order = Window.partitionBy(*group).orderBy(F.col(ts).desc_nulls_last(), F.col(tiebreak).desc_nulls_last())
+    return df.withColumn(name, F.row_number().over(order))

@@ -111,7 +111,7 @@ def admission_forms(requests: DataFrame) -> DataFrame:
         "_net_ok": net_ok & net.isNotNull() | is_blank("net_fees"),
         "total_fees_v": total, "net_fees_v": net,
         "date_of_join_v": doj, "date_of_birth_v": dob, "_dates_ok": doj_ok & dob_ok,
-        "age_v": parse_int("age").cast("int"),
+        "age_v": parse_int("age").try_cast("int"),
         **{f"{c}_v": e for c, e in cleaned.items()},
     })
     r = r.withColumn(
@@ -174,7 +174,7 @@ def amendment_fields() -> dict[str, Column]:
     out["mobile_number2"] = blank_to_null(strip("mobile_number2"))
     out["date_of_join"] = parse_iso_date("date_of_join")[1]
     out["date_of_birth"] = parse_iso_date("date_of_birth")[1]
-    out["age"] = parse_int("age").cast("int")
+    out["age"] = parse_int("age").try_cast("int")
     return out
 
 
@@ -264,6 +264,7 @@ def screen_signups(signups: DataFrame, accounts: DataFrame, tenants: DataFrame)
     ``db_user`` or the name of an accepted sign-up with a smaller ``seq``. Since the
     rules do not depend on letter case, the first rule-abiding sign-up of each
     lower-cased name claims it; that is one grouped minimum, not a sequential scan.
+    ``errors`` lists the first failing check of each field, and is empty for a taken name.
     """
     s = distinct_requests(signups, ("seq",))
     s = s.withColumns({
@@ -289,8 +290,8 @@ def screen_signups(signups: DataFrame, accounts: DataFrame, tenants: DataFrame)
     return s.select(
         "seq", "submitted_at", "email", "username", "membership_plan",
         taken.alias("taken"),
-        "errors",
-        F.when(taken | (F.size("errors") > 0), F.lit(REJECTED)).otherwise(F.lit(ACCEPTED)).alias("decision"),
+        F.when(taken, F.array().cast("array<string>")).otherwise(F.col("errors")).alias("errors"),
+        F.when(taken | (F.size(F.col("errors")) > 0), F.lit(REJECTED)).otherwise(F.lit(ACCEPTED)).alias("decision"),
     )
 
 

@@ -46,16 +46,21 @@ def fee_defaulters(students: DataFrame, payments: DataFrame, as_of: datetime, qu
     )
 
 
+# Entries in the mobile field that say there is no number.
+PLACEHOLDER_MOBILES = ("", "NONE", "0000000000")
+
+
 def repeat_enquiries(enquiries: DataFrame) -> DataFrame:
     """Enquiries by a person who enquired more than once at the same institute.
 
-    A person is the upper-cased, stripped name with the stripped first mobile. One
+    A person is the upper-cased, stripped name with the stripped first mobile; numbers that
+    stand for none are nobody's. One
     row per enquiry of such a person, with the number of their enquiries and the
     id of their first one; groups are counted, never gathered into lists.
     """
     e = enquiries.withColumns({
         "person_name": F.upper(strip("name")), "person_mobile": strip("mobile_number1"),
-    }).where(F.col("person_name").isNotNull() & F.col("person_mobile").isNotNull())
+    }).where(F.col("person_name").isNotNull() & ~F.upper("person_mobile").isin(*PLACEHOLDER_MOBILES))
     groups = e.groupBy("tenant", "person_name", "person_mobile").agg(
         F.count(F.lit(1)).alias("enquiries"),
         F.min_by("id", F.struct("created_at", "id")).alias("first_id"),

@@ -24,14 +24,14 @@ WITH s AS (
     GROUP BY lname
 ), r AS (
     SELECT t.seq, t.submitted_at, t.username, COALESCE(t.in_tables, false) OR COALESCE(t.seq > c.claim_seq, false) AS taken,
-           list_filter([t.email_error, t.username_error], lambda x: x IS NOT NULL) AS errors
+           list_filter([t.email_error, t.username_error], lambda x: x IS NOT NULL) AS failures
     FROM t LEFT JOIN c ON c.lname = t.lname
 )
-SELECT seq, decision, errors,
+SELECT seq, decision, CASE WHEN taken THEN ['username_taken'] ELSE failures END AS errors,
        CASE WHEN decision = 'accepted' THEN 'db_' || lower(username) END AS tenant,
        CASE WHEN decision = 'accepted' THEN 'Trial' END AS membership_plan,
        CASE WHEN decision = 'accepted' THEN CAST(0 AS DECIMAL(10,2)) END AS membership_payment,
        CASE WHEN decision = 'accepted' THEN submitted_at + INTERVAL 7 DAY END AS trial_end
 FROM (
-    SELECT *, CASE WHEN taken OR len(errors) > 0 THEN 'rejected' ELSE 'accepted' END AS decision FROM r
+    SELECT *, CASE WHEN taken OR len(failures) > 0 THEN 'rejected' ELSE 'accepted' END AS decision FROM r
 )

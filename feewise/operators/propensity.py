@@ -1,20 +1,20 @@
 """Chance that an open enquiry turns into an admission.
 
 Labels come from past enquiries: 'Joined' (any case, surrounding spaces
-ignored) is a positive; a closing status such as 'Not Interested' is a negative,
-and so is an enquiry still open after ``settle_days``. The model is Spark ML's
-logistic regression on hashed form fields (``FeatureHasher`` needs no
-vocabulary on the driver), trained and applied on the executors.
+ignored) is a positive; a closing status such as 'Not Interested' is a negative.
+Open enquiries teach nothing, since they are the ones to score. The model is Spark
+ML's logistic regression on hashed form fields and the words of the free-text reason
+(hashing needs no vocabulary on the driver), trained and applied on the executors.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,29 +62,27 @@ def enquiry_features(enquiries: DataFrame) -> DataFrame:
         "qualification": _norm("qualification"),
         "sex": _norm("sex"),
         "reason_kind": F.when(reason.isin(*FORM_REASONS), reason).otherwise(F.lit("FREE TEXT")),
+        "reason_words": F.split(reason, r"[^\p{L}\p{N}]+"),
         "has_second_mobile": F.when(_norm("mobile_number2").isin("NONE", "NULL", ""), F.lit("no")).otherwise(F.lit("yes")),
         "status_class": status_class(),
     })
 
 
-def labelled(enquiries: DataFrame, as_of: datetime, settle_days: int = 180) -> DataFrame:
-    """Past enquiries with ``label`` 1 (joined) or 0 (closed, or open longer than ``settle_days``)."""
-    f = enquiry_features(enquiries)
-    settled = F.coalesce(F.col("created_at") < ts_literal(as_of - timedelta(days=settle_days)), F.lit(False))
-    label = (
-        F.when(F.col("status_class") == "joined", F.lit(1.0))
-        .when(F.col("status_class") == "closed", F.lit(0.0))
-        .when(settled, F.lit(0.0))
-    )
-    return f.withColumn("label", label).where(F.col("label").isNotNull())
+def labelled(enquiries: DataFrame, as_of: datetime) -> DataFrame:
+    """Enquiries created before ``as_of`` whose outcome is known: ``label`` 1 (joined) or 0 (closed)."""
+    label = F.when(F.col("status_class") == "joined", F.lit(1.0)).when(F.col("status_class") == "closed", F.lit(0.0))
+    return enquiry_features(enquiries.where(F.col("created_at") < ts_literal(as_of))).withColumn("label", label).where(
+        F.col("label").isNotNull())
 
 
-def join_model(num_features: int = 1 << 12, reg: float = 0.01) -> Pipeline:
-    """Feature hashing of the form fields, then logistic regression."""
-    hasher = FeatureHasher(inputCols=list(CATEGORICAL), outputCol="features", numFeatures=num_features,
+def join_model(num_features: int = 1 << 12, reg: float = 0.2) -> Pipeline:
+    """Feature hashing of the form fields and of the reason's words, then logistic regression."""
+    fields = FeatureHasher(inputCols=list(CATEGORICAL), outputCol="field_features", numFeatures=num_features,
                            categoricalCols=list(CATEGORICAL))
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=reg, tol=1e-4)
-    return Pipeline(stages=[hasher, lr])
+    words = HashingTF(inputCol="reason_words", outputCol="word_features", numFeatures=num_features, binary=True)
+    both = VectorAssembler(inputCols=["field_features", "word_features"], outputCol="features")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg)
+    return Pipeline(stages=[fields, words, both, lr])
 
 
 @dataclass
@@ -99,13 +97,13 @@ def score(model: PipelineModel, enquiries: DataFrame) -> DataFrame:
     return out.withColumn("join_probability", vector_to_array("probability")[1])
 
 
-def enquiry_join_propensity(enquiries: DataFrame, as_of: datetime, settle_days: int = 180) -> Propensity:
+def enquiry_join_propensity(enquiries: DataFrame, as_of: datetime) -> Propensity:
     """Train on past enquiries and score the open ones.
 
     ``position`` orders each institute's open enquiries for follow-up: most likely
     to join first, ties by id.
     """
-    model = join_model().fit(labelled(enquiries, as_of, settle_days))
+    model = join_model().fit(labelled(enquiries, as_of))
     open_ = enquiries.where(status_class() == "open")
     scored = score(model, open_).select(
         "tenant", "id", "course_interested", "status", "created_at", "join_probability"

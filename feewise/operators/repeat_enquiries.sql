@@ -7,7 +7,7 @@ WITH e AS (
 ), g AS (
     SELECT tenant, person_name, person_mobile, COUNT(*) AS enquiries,
            arg_min(id, (created_at, id)) AS first_id
-    FROM e WHERE person_name IS NOT NULL AND person_mobile IS NOT NULL
+    FROM e WHERE person_name IS NOT NULL AND upper(person_mobile) NOT IN ('', 'NONE', '0000000000')
     GROUP BY 1, 2, 3 HAVING COUNT(*) > 1
 )
 SELECT e.tenant, e.id, e.person_name, e.person_mobile, e.created_at, g.enquiries, g.first_id,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feewise.functions.dates import plus_days, whole_days_between
 from feewise.functions.periods import ts_literal
-from feewise.functions.ranking import newest_first, position_within
+from feewise.functions.ranking import newest_in_small_groups, position_within
 from feewise.functions.text import is_empty, is_number, parse_decimal
 from feewise.operators import cleaning
 from feewise.operators.ledger import next_ids
@@ -164,7 +164,7 @@ def invoice_register(invoices: DataFrame, settings: DataFrame, keys: DataFrame |
 def invoice_history(invoices: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Each account's invoices, newest first, numbered; ``keys`` (tenant, user) narrows the accounts."""
     inv = invoices if keys is None else invoices.join(keys.select("tenant", "user"), ["tenant", "user"], "left_semi")
-    return newest_first(inv, ["tenant", "user"], "created_at", "id")
+    return newest_in_small_groups(inv, ["tenant", "user"], "created_at", "id")
 
 
 def subscription_revenue(invoices: DataFrame) -> DataFrame:
@@ -220,7 +220,8 @@ def open_trials_from(screened: DataFrame, accounts: DataFrame, tenants: DataFram
     ok = F.col("decision") == cleaning.ACCEPTED
     trial_end = plus_days(F.col("submitted_at"), TRIAL_DAYS)
     decisions = screened.select(
-        "seq", "submitted_at", "username", "email", "decision", "errors", "taken",
+        "seq", "submitted_at", "username", "email", "decision",
+        F.when(F.col("taken"), F.array(F.lit("username_taken"))).otherwise(F.col("errors")).alias("errors"), "taken",
         F.when(ok, F.concat(F.lit("db_"), F.lower("username"))).alias("tenant"),
         F.when(ok, F.lit("Trial")).alias("membership_plan"),
         F.when(ok, F.lit(0).cast("decimal(10,2)")).alias("membership_payment"),
@@ -337,15 +338,16 @@ SETTABLE = ("email", "phone", "logo_path", "membership_plan", "membership_paymen
 
 
 def settings_decisions(requests: DataFrame) -> DataFrame:
-    """Settings changes with 'invalid_payment' for a listed payment that is not a
-    non-negative number (an explicit NULL is valid and clears the value)."""
+    """Settings changes with 'invalid_payment' for a listed payment that is not a non-negative
+    number of the money type (an explicit NULL is valid and clears the value)."""
     r = cleaning.distinct_requests(requests.where(F.col("action") == "settings"), ("seq",))
     lists_payment = F.coalesce(F.array_contains("set_columns", "membership_payment"), F.lit(False))
     pay = F.col("membership_payment")
-    bad = lists_payment & pay.isNotNull() & (~is_number(pay) | (parse_decimal(pay) < 0))
+    value = parse_decimal(pay).try_cast("decimal(10,2)")
+    bad = lists_payment & pay.isNotNull() & (value.isNull() | (value < 0))
     return r.withColumns({
         "reason": F.when(bad, F.lit("invalid_payment")),
-        "payment_value": F.when(pay.isNotNull(), parse_decimal(pay).try_cast("decimal(10,2)")),
+        "payment_value": F.when(pay.isNotNull(), value),
     }).withColumn("decision", cleaning.decision(F.col("reason")))
 
 
@@ -419,7 +421,7 @@ def registry_decisions(requests: DataFrame, tenants: DataFrame) -> DataFrame:
     r = r.join(existing, "config_id", "left").join(deletes, "config_id", "left")
     is_add = F.col("action") == "registry_add"
     is_update = F.col("action") == "registry_update"
-    payment = parse_decimal("membership_payment")
+    payment = parse_decimal("membership_payment").try_cast("decimal(10,2)")
     reason = cleaning.first_failure([
         ((is_add | is_update) & (is_empty("tenant") | is_empty("db_user") | is_empty("membership_plan")),
          "missing_field"),
@@ -431,7 +433,7 @@ def registry_decisions(requests: DataFrame, tenants: DataFrame) -> DataFrame:
         F.col("config_id").cast("string")
     )
     r = r.withColumns({"reason": reason, "row": row, "name": F.upper("tenant"),
-                       "payment": payment.try_cast("decimal(10,2)")})
+                       "payment": payment})
     owners = tenants.select(F.upper("tenant").alias("name"), F.col("id").cast("string").alias("start_owner"))
     owners = owners.groupBy("name").agg(F.min("start_owner").alias("start_owner"))
     claims = (

@@ -291,7 +291,8 @@ def screen_payment_requests_job(spark: SparkSession, data_dir: str, out_dir: str
         _t(spark, data_dir, "payment_requests"), _t(spark, data_dir, "students")
     )
     out = publish(spark, out_dir, ("screened_payment_requests", out), lambda d: {
-        "valid_payment_requests": d.where(F.col("status") == "valid").sortWithinPartitions("tenant", "seq"),
+        "valid_payment_requests": d.where(F.col("status") == "valid").repartitionByRange(
+            "tenant", "seq").sortWithinPartitions("tenant", "seq"),
         "quarantined_payment_requests": d.where(F.col("status") != "valid"),
     })
     return out.select("tenant", "seq", "amount", "status", "copies")
@@ -616,7 +617,7 @@ def ingest_request_logs_job(spark: SparkSession, data_dir: str, out_dir: str | N
     logs = request_logs.land_logs(spark, data_dir)
     if out_dir is not None:
         for log in logs:
-            parts = ["tenant"] if log.name in ("payment_requests", "student_requests", "enquiry_requests") else []
+            parts = ["tenant"] if "tenant" in log.requests.columns else []
             write_table(log.requests.sortWithinPartitions(*parts, "seq"), out_dir, log.name, parts)
             write_table(log.quarantined, out_dir, f"{log.name}_quarantine")
     return request_logs.log_volumes(logs)
@@ -657,16 +658,16 @@ def export_course_report_job(
 
 
 def stream_payments_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness: str = "1 hour"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Post the payment request files as a stream against the students snapshot.
 
-    Runs the decision and ledger queries until every present file is processed
-    and the input is marked complete, then returns the decision table.
+    Runs until every present file is posted and returns the decisions that hold. A later
+    run with the same ``out_dir`` goes on from there.
     """
     base = out_dir or job_folder(spark, "stream_payments")
     paths = stream_payments.PaymentStreamPaths.under(base, table_path(data_dir, "payment_requests"))
-    out = stream_payments.run_backfill(spark, _t(spark, data_dir, "students"), paths, lateness)
+    out = stream_payments.run_backfill(spark, _t(spark, data_dir, "students"), paths)
     return out.select(
         "tenant", "seq", "enroll_no", "amount", "decision", "reason", "paid_after", "balance_after"
     )

@@ -45,19 +45,23 @@ COURSE_REPORT_HEADERS = {
 }
 
 
+# Most files that one institute's export is split into.
+FILES_PER_TENANT = 8
+
+
 def write_csv(df: DataFrame, path: str, headers: dict[str, str], one_file_per_tenant: bool = False,
               replace: bool = False) -> None:
     """Write ``df``'s ``headers`` columns as CSV under ``path``, a folder per tenant.
 
     Without ``replace`` the folder must not exist; with it, Spark replaces the
-    folder's contents, as the caller asked.
+    folder's contents as a whole, institutes that are no longer exported included.
     """
     out = df.select("tenant", *[F.col(c).cast("string").alias(h) for c, h in headers.items()])
-    if one_file_per_tenant:
-        out = out.repartition("tenant")
-    out.write.mode("overwrite" if replace else "errorifexists").options(**CSV_OPTIONS).partitionBy(
-        "tenant"
-    ).csv(path)
+    # A few files per institute however many tasks there are; large institutes are split.
+    split = [] if one_file_per_tenant else [F.pmod(F.xxhash64(*[F.col(f"`{h}`") for h in headers.values()]), F.lit(FILES_PER_TENANT))]
+    out = out.repartition("tenant", *split)
+    out.write.mode("overwrite" if replace else "errorifexists").option(
+        "partitionOverwriteMode", "static").options(**CSV_OPTIONS).partitionBy("tenant").csv(path)
 
 
 def read_export(spark: SparkSession, path: str, headers: dict[str, str]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,11 +108,15 @@ def consolidate_tenants(
 def read_conformed(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a possibly older snapshot of ``table`` and bring it to the declared schema.
 
-    Only the file footers are consulted to see which columns exist; the data is
-    read with the declared types of those columns (no inference), and columns
-    the snapshot lacks get their upgrade defaults rather than NULL.
+    A folder may hold files of different age. Their footers tell which columns each has;
+    files with the same columns are read together with the declared types, and columns
+    they lack get their upgrade defaults rather than NULL.
     """
-    present = {f.name.lower() for f in spark.read.parquet(path).schema.fields}
     declared = SCHEMAS[table]
-    subset = T.StructType([f for f in declared.fields if f.name.lower() in present])
-    return conform_schema(spark.read.schema(subset).parquet(path), table)
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file in spark.read.parquet(path).inputFiles() or [path]:
+        present = {f.name.lower() for f in spark.read.parquet(file).schema.fields}
+        groups.setdefault(tuple(f.name for f in declared.fields if f.name.lower() in present), []).append(file)
+    parts = [conform_schema(spark.read.schema(T.StructType([declared[c] for c in columns])).parquet(*files), table)
+             for columns, files in groups.items()]
+    return reduce(DataFrame.unionByName, parts)

@@ -1,177 +1,40 @@
 """Continuous payment posting with Structured Streaming.
 
-Payment requests arrive as files; students come from a fixed snapshot. The
-balance-free checks and the match to a student run as JVM expressions and a
-stream-static join. The serial balance check runs per student in
-``applyInPandasWithState``, which keeps the student's paid amount (in paise)
-and the requests that may not be decided yet.
-
-Ordering. Requests take effect in ``seq`` order per student, whatever their file
-position. A request waits in state until the event-time watermark (arrival time
-minus ``lateness``) has passed it and every earlier waiting request of the
-student, so a request that arrives late, within ``lateness``, is still placed by
-``seq``. Requests later than that are dropped by the watermark. To decide the
-last requests of a bounded input, :func:`end_of_input` writes a marker whose
-arrival time is far in the future; it moves the watermark past everything.
-
-Decisions go to an exactly-once file sink; a second query appends the accepted
-payments to a ledger table. Both keep checkpoints, so a restarted job resumes
-without repeating or losing decisions.
+Requests take effect in ``seq`` order per student however late they arrive. Every
+micro-batch is added to the table of arrived requests. The students it names are then
+decided anew over all their requests by the batch job's own rules, and the result is
+written as a new revision. A request that turns up days late, after a finished run or
+twice therefore ends in the same books as one posting of everything.
+
+Both tables are written to a folder named after the micro-batch, which a repeated attempt
+replaces; restarts neither lose nor double anything. :func:`current_decisions` reads the
+newest revision of each decision, and the ledger is built from the same view, since a late
+request can turn an earlier acceptance round.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from feewise.functions.text import key
+from feewise.functions.text import key, strip
 from feewise.operators import cleaning
-from feewise.operators.ledger import PAID, student_accounts
-from feewise.sources.schemas import PAYMENT_REQUESTS
-
-# Each request crosses into Python as one JSON text column and each decision comes
-# back as one: the per-group cost of the pandas state API grows with the number of
-# columns, and the JVM packs and unpacks JSON cheaply.
-DECISION_SCHEMA = "tenant string, seq long, decision string"
-DECISION_FIELDS = (
-    "decision string, reason string, paid_cents long, total_cents long, known boolean, "
-    "enroll_no string, amount string, submitted_at string"
-)
-STATE_SCHEMA = "paid long, total long, known boolean, pending string, decided string"
-# Decision values, as in the batch job; repeated here so that the state function
-# needs nothing from this package on the executors.
-ACCEPTED = cleaning.ACCEPTED
-REJECTED = cleaning.REJECTED
-
-# Arrival time of the end-of-input marker: later than any real request, within the
-# range that pandas timestamps can hold.
-END_OF_INPUT = datetime(2200, 1, 1)
-
-
-def _cents(col) -> F.Column:
-    return (col * F.lit(100)).cast("long")
-
-
-def prepared_requests(requests: DataFrame, students: DataFrame, lateness: str) -> DataFrame:
-    """Requests with amount, balance-free verdict and the student's opening account."""
-    accounts = student_accounts(students).select(
-        "tenant", "key", _cents(F.col("total")).alias("total_cents"),
-        _cents(F.col("paid0")).alias("paid0_cents"), F.lit(True).alias("known"),
-    )
-    r = (
-        requests.withColumn("event_time", F.col("submitted_at").cast("timestamp"))
-        .withWatermark("event_time", lateness)
-        .withColumns({"key": key("enroll_no"), "amount": cleaning.payment_amount().try_cast("decimal(10,2)")})
-        .join(accounts, ["tenant", "key"], "left")
-    )
-    known = F.coalesce(F.col("known"), F.lit(False))
-    reason = cleaning.first_failure(cleaning.payment_request_checks(F.col("amount"), known))
-    packed = F.to_json(F.struct(
-        "seq", (F.unix_micros("event_time") / 1000).cast("long").alias("event_ms"),
-        _cents(F.col("amount")).alias("cents"), reason.alias("pre"), known.alias("known"),
-        F.col("total_cents").alias("total"), F.col("paid0_cents").alias("paid0"), "enroll_no",
-        F.col("amount").cast("string").alias("amount"),
-        F.date_format("submitted_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("submitted_at"),
-    ))
-    return r.select("tenant", "key", "event_time", packed.alias("request"))
-
-
-def _fold_student(key_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Decide a student's requests in ``seq`` order once the watermark has passed them.
-
-    End-of-input markers (no tenant, no ``seq``) only move the watermark. They are
-    skipped here rather than filtered earlier, because a filter would be pushed
-    below the watermark operator and hide them from it.
-    """
-    if key_[0] is None:
-        for _ in batches:
-            pass
-        return
-    if state.exists:
-        paid, total, known, pending_json, decided_json = state.get
-        pending = json.loads(pending_json)
-        decided = dict(json.loads(decided_json))
-    else:
-        paid = total = None
-        known = False
-        pending, decided = [], {}
-    waiting = {p[0] for p in pending}
-    if not state.hasTimedOut:
-        for pdf in batches:
-            for text in pdf["request"].tolist():
-                r = json.loads(text)
-                seq = r.get("seq")
-                if seq is None or seq in decided or seq in waiting:
-                    continue
-                waiting.add(seq)
-                if paid is None and r["known"]:
-                    paid, total, known = r["paid0"], r["total"], True
-                pending.append([seq, r["event_ms"], r.get("cents"), r.get("pre"), text])
-    pending.sort(key=lambda p: p[0])
-    watermark = state.getCurrentWatermarkMs()
-    seqs: list[int] = []
-    results: list[str] = []
-    while pending and pending[0][1] <= watermark:
-        seq, event_ms, cents, reason, text = pending.pop(0)
-        if reason is None and cents > total - paid:
-            reason = "exceeds_balance"
-        if reason is None:
-            paid += cents
-        decided[seq] = event_ms
-        r = json.loads(text)
-        seqs.append(seq)
-        results.append(json.dumps({
-            "decision": ACCEPTED if reason is None else REJECTED,
-            "reason": reason, "paid_cents": paid if known else None,
-            "total_cents": total if known else None, "known": known,
-            "enroll_no": r.get("enroll_no"), "amount": r.get("amount"),
-            "submitted_at": r.get("submitted_at"),
-        }))
-    # A copy of a decided request is caught here while its arrival time is not
-    # below the watermark; below it, Spark drops the copy as late, so the entry can go.
-    kept = sorted((s, t) for s, t in decided.items() if t >= watermark)
-    if pending:
-        state.update((paid, total, known, json.dumps(pending), json.dumps(kept)))
-        state.setTimeoutTimestamp(max(pending[0][1], watermark + 1))
-    else:
-        state.update((paid, total, known, "[]", json.dumps(kept)))
-    if seqs:
-        yield pd.DataFrame({"tenant": [key_[0]] * len(seqs), "seq": seqs, "decision": results})
-
-
-def decision_stream(requests: DataFrame, students: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Streaming decisions with the batch job's columns.
+from feewise.operators.ledger import payment_decisions
+from feewise.sources.schemas import PAYMENT_REQUESTS, PAYMENTS
 
-    The state function is shipped to the executors by value, so they need pandas
-    but not this package.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    prepared = prepared_requests(requests, students, lateness)
-    folded = prepared.groupBy("tenant", "key").applyInPandasWithState(
-        _fold_student, DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    d = folded.withColumn("d", F.from_json("decision", DECISION_FIELDS))
-    paid = (F.col("d.paid_cents") / F.lit(100)).cast(PAID)
-    known = F.col("d.known")
-    return d.select(
-        "tenant", "seq", F.col("d.enroll_no").alias("enroll_no"),
-        F.col("d.amount").cast("decimal(10,2)").alias("amount"),
-        F.col("d.decision").alias("decision"), F.col("d.reason").alias("reason"),
-        F.when(known, paid).alias("paid_after"),
-        F.when(known, ((F.col("d.total_cents") - F.col("d.paid_cents")) / F.lit(100)).cast(PAID)).alias("balance_after"),
-        F.to_timestamp_ntz(F.col("d.submitted_at"), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")).alias("submitted_at"),
-    )
+REVISION = T.StructField("revision", T.LongType())
+DECISIONS = T.StructType([
+    T.StructField("tenant", T.StringType()), T.StructField("seq", T.LongType()),
+    T.StructField("submitted_at", T.TimestampNTZType()), T.StructField("enroll_no", T.StringType()),
+    T.StructField("student_enroll_no", T.StringType()), T.StructField("bill_number", T.StringType()),
+    T.StructField("amount", T.DecimalType(10, 2)), T.StructField("decision", T.StringType()),
+    T.StructField("reason", T.StringType()), T.StructField("paid_after", T.DecimalType(20, 2)),
+    T.StructField("balance_after", T.DecimalType(20, 2)),
+])
 
 
 @dataclass
@@ -179,85 +42,60 @@ class PaymentStreamPaths:
     """Folders of one payment stream deployment."""
 
     requests: str
-    control: str
+    arrived: str
     decisions: str
-    ledger: str
     checkpoints: str
 
     @classmethod
     def under(cls, base: str, requests: str) -> PaymentStreamPaths:
-        return cls(requests, f"{base}/control", f"{base}/decisions", f"{base}/ledger", f"{base}/checkpoints")
+        return cls(requests, f"{base}/arrived", f"{base}/decisions", f"{base}/checkpoints")
 
 
-def _request_source(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(PAYMENT_REQUESTS).option("recursiveFileLookup", "true")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(path)
-
+def _revisions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(T.StructType([*schema.fields, REVISION])).parquet(path)
 
-def end_of_input(spark: SparkSession, paths: PaymentStreamPaths) -> None:
-    """Mark the input as complete: a marker row whose arrival time is far in the future."""
-    marker = spark.createDataFrame(
-        [(None, None, END_OF_INPUT, None, None, None)], PAYMENT_REQUESTS
-    ).coalesce(1)
-    marker.write.mode("append").parquet(paths.control)
 
-
-def start_decisions(
-    spark: SparkSession, students: DataFrame, paths: PaymentStreamPaths, lateness: str = "1 hour",
-    available_now: bool = True, max_files: int | None = None,
+def start_posting(
+    spark: SparkSession, students: DataFrame, paths: PaymentStreamPaths, available_now: bool = True, max_files: int | None = None,
 ) -> StreamingQuery:
-    """Start the decision query (requests and control markers in, decisions out)."""
-    # An empty append creates the control folder on any file system, so it can be watched.
-    spark.createDataFrame([], PAYMENT_REQUESTS).write.mode("append").parquet(paths.control)
-    control = spark.readStream.schema(PAYMENT_REQUESTS).option("recursiveFileLookup", "true").parquet(paths.control)
-    requests = _request_source(spark, paths.requests, max_files).unionByName(control)
-    writer = (
-        decision_stream(requests, students, lateness).writeStream.format("parquet")
-        .option("path", paths.decisions)
-        .option("checkpointLocation", f"{paths.checkpoints}/decisions")
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def start_ledger(spark: SparkSession, paths: PaymentStreamPaths, available_now: bool = True) -> StreamingQuery:
-    """Append accepted decisions to the ledger; a posted payment's id is its request ``seq``."""
-    decisions = spark.readStream.schema(decided_schema()).parquet(paths.decisions)
-    rows = decisions.where(F.col("decision") == cleaning.ACCEPTED).select(
-        "tenant", F.col("seq").alias("id"), "enroll_no", F.col("amount").alias("fee_amount"),
-        "seq", F.col("submitted_at").alias("payment_date"),
-    )
-    writer = (
-        rows.writeStream.format("parquet").option("path", paths.ledger)
-        .option("checkpointLocation", f"{paths.checkpoints}/ledger").outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def decided_schema() -> T.StructType:
-    """Schema of the decision table the stream writes."""
-    return T.StructType([
-        T.StructField("tenant", T.StringType()), T.StructField("seq", T.LongType()),
-        T.StructField("enroll_no", T.StringType()), T.StructField("amount", T.DecimalType(10, 2)),
-        T.StructField("decision", T.StringType()), T.StructField("reason", T.StringType()),
-        T.StructField("paid_after", T.DecimalType(20, 2)), T.StructField("balance_after", T.DecimalType(20, 2)),
-        T.StructField("submitted_at", T.TimestampNTZType()),
-    ])
-
+    """Start the stream; with ``available_now`` it ends once every present file is posted."""
+    reader = spark.readStream.schema(PAYMENT_REQUESTS).option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
 
-def run_backfill(
-    spark: SparkSession, students: DataFrame, paths: PaymentStreamPaths, lateness: str = "1 hour",
-    max_files: int | None = None, complete: bool = True,
-) -> DataFrame:
-    """Process every request file present now; with ``complete`` also decide the last waiting ones."""
-    if complete:
-        end_of_input(spark, paths)
-    q = start_decisions(spark, students, paths, lateness, available_now=True, max_files=max_files)
-    q.awaitTermination()
-    q = start_ledger(spark, paths, available_now=True)
-    q.awaitTermination()
-    return spark.read.schema(decided_schema()).parquet(paths.decisions)
+    def post(batch: DataFrame, revision: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{paths.arrived}/revision={revision}")
+        arrived = _revisions(spark, paths.arrived, PAYMENT_REQUESTS).where(F.col("revision") <= revision).withColumn("key", key("enroll_no"))
+        touched = arrived.where(F.col("revision") == revision)
+        # A copy or correction may name another student than before: both are decided anew.
+        touched = touched.select("tenant", "key").union(
+            arrived.join(touched.select("tenant", "seq").distinct(), ["tenant", "seq"], "left_semi").select("tenant", "key")).distinct()
+        requests = arrived.join(touched, ["tenant", "key"], "left_semi").select(*PAYMENT_REQUESTS.names)
+        payment_decisions(requests, students).select(*DECISIONS.names).write.mode("overwrite").parquet(
+            f"{paths.decisions}/revision={revision}")
+
+    writer = reader.parquet(paths.requests).writeStream.option("checkpointLocation", paths.checkpoints).foreachBatch(post)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+
+def current_decisions(spark: SparkSession, paths: PaymentStreamPaths) -> DataFrame:
+    """The newest revision of every decision."""
+    newest = _revisions(spark, paths.decisions, DECISIONS).groupBy("tenant", "seq").agg(
+        F.max_by(F.struct(*[c for c in DECISIONS.names if c not in ("tenant", "seq")], "revision"), "revision").alias("d"))
+    return newest.select("tenant", "seq", "d.*")
+
+
+def ledger_rows(decisions: DataFrame) -> DataFrame:
+    """Ledger rows of accepted decisions; a posted payment's id is its request's ``seq``."""
+    return decisions.where(F.col("decision") == cleaning.ACCEPTED).select(
+        "tenant", F.col("seq").alias("id"), F.col("student_enroll_no").alias("enroll_no"), F.col("amount").alias("fee_amount"),
+        strip("bill_number").alias("bill_number"), F.col("submitted_at").alias("payment_date"),
+    ).select(*PAYMENTS.names)
+
+
+def run_backfill(spark: SparkSession, students: DataFrame, paths: PaymentStreamPaths, max_files: int | None = None) -> DataFrame:
+    """Post every request file present now and return the decisions that hold."""
+    # An empty revision lets a stream without requests be read too.
+    spark.createDataFrame([], DECISIONS).write.mode("overwrite").parquet(f"{paths.decisions}/revision=-1")
+    start_posting(spark, students, paths, max_files=max_files).awaitTermination()
+    return current_decisions(spark, paths)

@@ -152,7 +152,7 @@ def screen_signups(signups: list[dict], accounts: list[dict], tenants: list[dict
         accepted = not is_taken and not errors
         if accepted:
             taken.add(name)
-        out.append((s["seq"], s["username"], is_taken, errors, "accepted" if accepted else "rejected"))
+        out.append((s["seq"], s["username"], is_taken, [] if is_taken else errors, "accepted" if accepted else "rejected"))
     return out
 
 
@@ -360,7 +360,7 @@ def open_trials(signups: list[dict], accounts: list[dict], tenants: list[dict])
     for seq, username, taken, errors, decision in screen_signups(signups, accounts, tenants):
         ok = decision == "accepted"
         end = by_seq[seq]["submitted_at"] + datetime.timedelta(days=7)
-        out.append((seq, decision, errors, f"db_{username.lower()}" if ok else None,
+        out.append((seq, decision, ["username_taken"] if taken else errors, f"db_{username.lower()}" if ok else None,
                     "Trial" if ok else None, Decimal("0.00") if ok else None, end if ok else None))
     return out
 

@@ -11,8 +11,6 @@ import os
 import time
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from feewise.operators import ledger
 from feewise.sources.schemas import PAYMENT_REQUESTS, STUDENTS
 from feewise.streaming import payments as sp
@@ -34,19 +32,19 @@ def _write(spark, path, rows):
     time.sleep(1.2)
 
 
-def test_stream_places_late_rows_by_seq_and_survives_restart(spark, scratch_dir):
+def test_late_repeated_and_later_requests_end_in_the_books_of_one_posting(spark, scratch_dir):
     t0 = dt.datetime(2025, 3, 1, 9, 0)
     m = dt.timedelta(minutes=1)
     first = [
         ("t1", 1, t0, "E1", "B1", "60"),
-        ("t1", 3, t0 + 3 * m, "E1", "B3", "40"),
+        ("t1", 3, t0 + 3 * m, "E1", "B3", "50"),
         ("t1", 4, t0 + 4 * m, "e2", "B4", "400"),
         ("t1", 5, t0 + 5 * m, "E9", "B5", "10"),
     ]
-    # seq 2 arrives in a later file than seq 3 (a late row), and seq 3 arrives twice.
+    # Days late, seq 2 uses up what seq 3 was granted; seq 4 comes again.
     second = [
-        ("t1", 2, t0 + 2 * m, "E1", "B2", "50"),
-        ("t1", 3, t0 + 3 * m, "E1", "B3", "40"),
+        ("t1", 2, t0 - 5000 * m, "E1", " B2 ", "40"),
+        ("t1", 4, t0 + 4 * m, "e2", "B4", "400"),
         ("t1", 6, t0 + 6 * m, "E1", "", "1"),
         ("t1", 7, t0 + 7 * m, "E2", "B7", "0.5"),
     ]
@@ -54,20 +52,32 @@ def test_stream_places_late_rows_by_seq_and_survives_restart(spark, scratch_dir)
     paths = sp.PaymentStreamPaths.under(os.path.join(scratch_dir, "stream"), requests)
     students = _students(spark)
     _write(spark, os.path.join(requests, "f1"), first)
-    sp.run_backfill(spark, students, paths, lateness="1 hour", complete=False)
+    before = {r.seq: r.decision for r in sp.run_backfill(spark, students, paths).collect()}
+    assert before == {1: "accepted", 3: "rejected", 4: "accepted", 5: "rejected"}
     _write(spark, os.path.join(requests, "f2"), second)
-    out = sp.run_backfill(spark, students, paths, lateness="1 hour", complete=True)
+    out = sp.run_backfill(spark, students, paths)
 
-    batch = ledger.payment_decisions(spark.createDataFrame(first + second, PAYMENT_REQUESTS), students)
     cols = ["tenant", "seq", "enroll_no", "amount", "decision", "reason", "paid_after", "balance_after"]
+    batch = ledger.payment_decisions(spark.createDataFrame(first + second, PAYMENT_REQUESTS), students)
     got = sorted(tuple(r) for r in out.select(*cols).collect())
-    want = sorted(tuple(r) for r in batch.select(*cols).collect())
-    assert got == want
-    by_seq = {r.seq: r for r in out.collect()}
-    assert [by_seq[s].decision for s in (1, 2, 3)] == ["accepted", "rejected", "accepted"]
-    assert by_seq[5].reason == "unknown_student" and by_seq[5].paid_after is None
-    assert by_seq[6].reason == "missing_bill_number"
-    ledger_rows = spark.read.parquet(paths.ledger)
-    assert sorted(r.seq for r in ledger_rows.collect()) == [1, 3, 4]
-    assert by_seq[7].reason == "exceeds_balance"
-    assert ledger_rows.where(F.col("enroll_no") == "E1").agg(F.sum("fee_amount")).first()[0] == Decimal("100.00")
+    assert got == sorted(tuple(r) for r in batch.select(*cols).collect())
+    assert {r[1]: (r[4], r[5]) for r in got} == {
+        1: ("accepted", None), 2: ("accepted", None), 3: ("rejected", "exceeds_balance"), 4: ("accepted", None),
+        5: ("rejected", "unknown_student"), 6: ("rejected", "missing_bill_number"), 7: ("rejected", "exceeds_balance"),
+    }
+    rows = {r.id: (r.enroll_no, r.fee_amount, r.bill_number) for r in sp.ledger_rows(out).collect()}
+    assert rows == {1: ("E1", Decimal("60.00"), "B1"), 2: ("E1", Decimal("40.00"), "B2"), 4: ("E2", Decimal("400.00"), "B4")}
+    # Nothing new: nothing changes.
+    assert sorted(tuple(r) for r in sp.run_backfill(spark, students, paths).select(*cols).collect()) == got
+
+
+def test_a_late_request_can_turn_an_acceptance_round(spark, scratch_dir):
+    t0 = dt.datetime(2025, 3, 1, 9, 0)
+    requests = os.path.join(scratch_dir, "requests")
+    paths = sp.PaymentStreamPaths.under(os.path.join(scratch_dir, "stream"), requests)
+    _write(spark, os.path.join(requests, "f1"), [("t1", 2, t0, "E1", "B2", "80")])
+    assert [r.decision for r in sp.run_backfill(spark, _students(spark), paths).collect()] == ["accepted"]
+    _write(spark, os.path.join(requests, "f2"), [("t1", 1, t0, "E1", "B1", "30")])
+    out = sp.run_backfill(spark, _students(spark), paths)
+    assert {r.seq: r.decision for r in out.collect()} == {1: "accepted", 2: "rejected"}
+    assert [r.bill_number for r in sp.ledger_rows(out).collect()] == ["B1"]
