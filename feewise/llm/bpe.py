@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from itertools import islice
 from struct import pack
@@ -27,6 +28,7 @@ from feewise.llm.expressions import read_table
 REMEMBERED = 800_000
 # Python splits texts at these control characters too; tokenizers don't.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
+PIECE = re.compile(rf"(?:\S|[{NOT_SPACE}])+")
 
 
 class FragmentEncoder:
@@ -89,7 +91,7 @@ class FragmentEncoder:
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian unsigned 32-bit integers."""
-        pieces = text.split(" ") if any(c in text for c in NOT_SPACE) else text.split()
+        pieces = PIECE.findall(text) if any(c in text for c in NOT_SPACE) else text.split()
         if len(self.pieces) >= REMEMBERED:
             self.pieces.clear()
             self.words.clear()

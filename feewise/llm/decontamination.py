@@ -122,7 +122,7 @@ def passages(docs: DataFrame, id_col: str, text_col: str, vocabulary: dict[str,
                     if len(terms) >= fewest and possible(list(terms)):
                         ids.append(doc)
                         found.append(part)
-            yield pd.DataFrame({"id": pd.Series(ids, dtype=rows[id_col].dtype), "words": found})
+            yield pd.DataFrame({"id": pd.Series(ids, dtype=rows[id_col].dtype), "words": pd.Series(found, dtype=object)})
 
     return docs.select(id_col, text_col).mapInPandas(cut, f"id {id_type}, words array<int>")
 
