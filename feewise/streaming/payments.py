@@ -65,7 +65,7 @@ def start_posting(
 
     def post(batch: DataFrame, revision: int) -> None:
         batch.write.mode("overwrite").parquet(f"{paths.arrived}/revision={revision}")
-        arrived = _revisions(spark, paths.arrived, PAYMENT_REQUESTS).where(F.col("revision") <= revision).withColumn("key", key("enroll_no"))
+        arrived = _revisions(spark, paths.arrived, PAYMENT_REQUESTS).where(F.col("revision") <= revision).withColumn("key", F.coalesce(key("enroll_no"), F.lit("")))
         touched = arrived.where(F.col("revision") == revision)
         # A copy or correction may name another student than before: both are decided anew.
         touched = touched.select("tenant", "key").union(
