@@ -24,15 +24,15 @@ from tokenizers import Tokenizer, models
 
 from feewise.llm.expressions import read_table
 
-# About as many pieces of text as a task remembers; beyond that it forgets all and starts anew.
-REMEMBERED = 800_000
+# About as many pieces of text as a task remembers (some 50 MB); beyond that it forgets all and starts anew.
+REMEMBERED = 200_000
 # Python splits texts at these control characters too; tokenizers don't.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
 PIECE = re.compile(rf"(?:\S|[{NOT_SPACE}])+")
 
 
 class FragmentEncoder:
-    """Encodes and decodes with a word-level BPE tokenizer whose words end in a suffix."""
+    """Encodes with a word-level BPE tokenizer whose words end in a suffix."""
 
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
@@ -50,7 +50,6 @@ class FragmentEncoder:
         for entry in model["vocab"]:
             entry = entry.removesuffix(self.suffix)
             self.inside.update(zip(entry, islice(entry, 1, None), strict=False))
-        self.entries = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
@@ -92,7 +91,7 @@ class FragmentEncoder:
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian unsigned 32-bit integers."""
         pieces = PIECE.findall(text) if any(c in text for c in NOT_SPACE) else text.split()
-        if len(self.pieces) >= REMEMBERED:
+        if len(self.pieces) + len(self.words) >= REMEMBERED:
             self.pieces.clear()
             self.words.clear()
         new = [p for p in set(pieces) if p not in self.pieces]
@@ -100,10 +99,6 @@ class FragmentEncoder:
             self.learn(new)
         return b"".join(map(self.pieces.__getitem__, pieces))
 
-    def decode(self, ids: bytes) -> str:
-        """The tokens as the tokenizer's own decoder shows them: in a row, with a space between."""
-        return " ".join(map(self.entries.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
     """``docs`` with ``token_ids``: each whole text's ids, packed as little-endian 32-bit integers.
@@ -126,15 +121,17 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -
 
 
 def decode_texts(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``tokens`` with ``decoded``, the text that the packed ``token_ids`` stand for."""
-    with open(tokenizer_file, encoding="utf-8") as f:
-        definition = f.read()
+    """``tokens`` with ``decoded``, the text that the packed ``token_ids`` stand for.
+
+    As in the tokenizer's own decoder, tokens stand in a row with a space between.
+    """
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    entries = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = FragmentEncoder(definition)
-        for ids in batches:
-            yield ids.map(encoder.decode)
+        for packed in batches:
+            yield packed.map(lambda ids: " ".join(map(entries.__getitem__, np.frombuffer(ids, "<u4").tolist())))
 
     return tokens.withColumn("decoded", decode("token_ids"))
 
