@@ -12,9 +12,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
-from itertools import islice
-from struct import pack
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pandas as pd
@@ -29,6 +28,23 @@ REMEMBERED = 200_000
 # Python splits texts at these control characters too; tokenizers don't.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
 PIECE = re.compile(rf"(?:\S|[{NOT_SPACE}])+")
+# Rows that a task hands back at once, so that results of a large batch don't pile up.
+ROWS_BACK = 500
+
+
+def in_parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The same rows in batches of at most :data:`ROWS_BACK`."""
+    for rows in batches:
+        for at in range(0, len(rows), ROWS_BACK):
+            yield rows.iloc[at:at + ROWS_BACK]
+
+
+def encode_each(tokenizer: Tokenizer, fragments: list[str]) -> list[bytes]:
+    """Packed ids of every fragment, each encoded on its own."""
+    found = tokenizer.encode(fragments, is_pretokenized=True, add_special_tokens=False)
+    ids = np.array(found.ids, "<u4").tobytes()
+    ends = (4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(fragments) + 1))).tolist()
+    return [ids[a:b] for a, b in zip(ends, ends[1:], strict=False)]
 
 
 class FragmentEncoder:
@@ -42,9 +58,12 @@ class FragmentEncoder:
         self.tokenizer.no_padding()
         self.suffix = model["end_of_word_suffix"] or ""
         merges = [tuple(m) for m in model["merges"]]
-        self.last = self.tokenizer.model
+        self.last = Tokenizer(self.tokenizer.model)
         # Fragments inside a word don't carry the suffix.
-        self.inner = models.BPE(vocab=model["vocab"], merges=merges)
+        self.inner = Tokenizer(models.BPE(vocab=model["vocab"], merges=merges))
+        # How the tokenizer splits texts into words, for texts in printable ASCII.
+        split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.ascii_word = re.compile(split.replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9"))
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.inside = set()
         for entry in model["vocab"]:
@@ -55,38 +74,52 @@ class FragmentEncoder:
 
     def cut(self, word: str) -> list[str]:
         """``word`` (one character for each byte) cut wherever no token can span."""
-        cuts = [0, *(k for k, pair in enumerate(zip(word, islice(word, 1, None), strict=False), 1) if pair not in self.inside), len(word)]
+        pairs = list(zip(word, islice(word, 1, None), strict=False))
+        if self.inside.issuperset(pairs):
+            return [word]
+        cuts = [0, *(k for k, pair in enumerate(pairs, 1) if pair not in self.inside), len(word)]
         return [word[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
-    def encode_word(self, word: str) -> bytes:
-        """Ids of one word, fragment by fragment."""
-        ids = self.words.get(word)
-        if ids is None:
-            *inner, last = self.cut(word)
-            tokens = [t.id for f in inner for t in self.inner.tokenize(f)] + [t.id for t in self.last.tokenize(last)]
-            ids = self.words[word] = pack(f"<{len(tokens)}I", *tokens)
-        return ids
+    def learn_words(self, words: Iterable[str]) -> None:
+        """Encode words fragment by fragment, the fragments of all new words together."""
+        new = [w for w in set(words) if w not in self.words]
+        if new:
+            cut = [self.cut(w) for w in new]
+            last = encode_each(self.last, [fragments[-1] for fragments in cut])
+            inner = iter(encode_each(self.inner, [f for fragments in cut for f in fragments[:-1]]))
+            for word, fragments, end in zip(new, cut, last, strict=True):
+                self.words[word] = b"".join([*islice(inner, len(fragments) - 1), end]) if len(fragments) > 1 else end
+
+    def words_of(self, pieces: list[str]) -> list[list[str]]:
+        """The words that the tokenizer's own steps make of each piece."""
+        normal, split = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        text = normal(" ".join(pieces))
+        ends = list(accumulate(len(p) + 1 for p in text.split(" ")))
+        if len(ends) != len(pieces):
+            # A piece that normalises to more or fewer words goes alone.
+            return [[w for w, _ in split(normal(p))] for p in pieces]
+        found: list[list[str]] = [[] for _ in pieces]
+        at = 0
+        for word, (start, _) in split(text):
+            while start >= ends[at]:
+                at += 1
+            found[at].append(word)
+        return found
 
     def learn(self, pieces: list[str]) -> None:
         """Encode pieces of text that hold no white space and remember the result."""
-        plain = [p for p in pieces if not any(s in p for s in self.special)]
+        together = " ".join(pieces)
+        special = [s for s in self.special if s in together]
+        plain = [p for p in pieces if not any(s in p for s in special)] if special else pieces
         for piece in set(pieces) - set(plain):
             self.pieces[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        text = self.tokenizer.normalizer.normalize_str(" ".join(plain))
-        ends = np.cumsum([len(p) + 1 for p in text.split(" ")])
-        if len(ends) != len(plain):
-            # A piece that normalises to more or fewer words goes alone.
-            for piece in plain:
-                words = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(piece))
-                self.pieces[piece] = b"".join(self.encode_word(w) for w, _ in words)
-            return
-        found: list[list[bytes]] = [[] for _ in plain]
-        at = 0
-        for word, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
-            while start >= ends[at]:
-                at += 1
-            found[at].append(self.encode_word(word))
-        self.pieces.update(zip(plain, map(b"".join, found), strict=True))
+        # Printable ASCII stays as it is but for its case; other pieces go through the tokenizer's own steps.
+        words = {p: self.ascii_word.findall(p.lower()) for p in plain if p.isascii() and p.isprintable()}
+        rest = [p for p in plain if p not in words]
+        words.update(zip(rest, self.words_of(rest), strict=True))
+        self.learn_words(chain.from_iterable(words.values()))
+        known = self.words.__getitem__
+        self.pieces.update((piece, b"".join(map(known, parts))) for piece, parts in words.items())
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian unsigned 32-bit integers."""
@@ -114,7 +147,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = FragmentEncoder(definition)
-        for texts in batches:
+        for texts in in_parts(batches):
             yield texts.map(encoder.encode)
 
     return docs.withColumn("token_ids", encode(F.coalesce(F.col(text_col), F.lit(""))))
@@ -130,7 +163,7 @@ def decode_texts(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for packed in batches:
+        for packed in in_parts(batches):
             yield packed.map(lambda ids: " ".join(map(entries.__getitem__, np.frombuffer(ids, "<u4").tolist())))
 
     return tokens.withColumn("decoded", decode("token_ids"))
