@@ -542,14 +542,22 @@ def apply_registry_changes_job(spark: SparkSession, data_dir: str, out_dir: str
 
 def analytics_dashboard_job(
     spark: SparkSession, data_dir: str, window: DateWindow | None = REPORT_WINDOW,
-    out_dir: str | None = None,
+    out_dir: str | None = None, period: str | None = None, as_of: datetime = AS_OF, not_joined: bool = False,
 ) -> DataFrame:
-    """The dashboard figures per registered institute, with its companion table."""
+    """The dashboard figures per registered institute, with its companion table.
+
+    A named ``period`` relative to ``as_of`` (see :func:`resolve_period`) replaces
+    ``window``. With ``not_joined`` the figures cover all students and the companion
+    table lists the enquiries that have not joined.
+    """
+    if period is not None:
+        window = resolve_period(period, as_of)
     d = dashboard.analytics_dashboard(
         _t(spark, data_dir, "tenants"), _t(spark, data_dir, "students"),
-        _t(spark, data_dir, "payments"), window,
+        _t(spark, data_dir, "payments"), window, _t(spark, data_dir, "enquiries") if not_joined else None, not_joined,
     )
-    out = publish(spark, out_dir, ("dashboard", d.summary), lambda _: {"dashboard_daily": d.daily})
+    companion = {"dashboard_open_enquiries": d.open_enquiries} if not_joined else {"dashboard_daily": d.daily}
+    out = publish(spark, out_dir, ("dashboard", d.summary), lambda _: companion)
     return out.drop("range_label")
 
 
@@ -569,10 +577,17 @@ def course_report_job(
 
 
 def periodic_report_job(
-    spark: SparkSession, data_dir: str, month: str = "2025-03", out_dir: str | None = None
+    spark: SparkSession, data_dir: str, month: str = "2025-03", out_dir: str | None = None,
+    period: str = "named_month", as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """The month report: per-institute totals and leaders of the month's collections."""
-    window = resolve_period("named_month", AS_OF, month=month)
+    """The periodic report: per-institute totals and leaders of the period's collections.
+
+    ``period`` is ``named_month`` for ``month``, or the ``day``, ``week`` or ``month`` that
+    ``as_of`` lies in.
+    """
+    if period not in ("day", "week", "month", "named_month"):
+        raise ValueError(f"the periodic report covers a day, week or month, not {period!r}")
+    window = resolve_period(period, as_of, month=month)
     rep = course_report.periodic_report(
         _t(spark, data_dir, "tenants"), _t(spark, data_dir, "students"),
         _t(spark, data_dir, "payments"), window,

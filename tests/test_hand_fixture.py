@@ -12,7 +12,8 @@ import pytest
 
 from feewise.functions.periods import DateWindow
 from feewise.operators import reports
-from feewise.sources.schemas import PAYMENTS, STUDENTS, TENANTS
+from feewise.plans import jobs
+from feewise.sources.schemas import ENQUIRIES, PAYMENTS, STUDENTS, TENANTS
 
 MARCH = DateWindow(dt.date(2024, 3, 1), dt.date(2024, 3, 31))
 D = Decimal
@@ -85,3 +86,37 @@ def test_monthly_overview_and_shares(tables):
                       "2024-04": (D("700.00"), 0)}
     shares = {r.course: r.share_pct for r in _t1(reports.revenue_share(students, None))}
     assert shares == {"JAVA": D("56.2"), "PYTHON": D("37.5"), "TALLY": D("6.2")}
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tables, tmp_path_factory):
+    path = tmp_path_factory.mktemp("platform")
+    enquiries = [{**dict.fromkeys(ENQUIRIES.names), "tenant": "t1", "id": i, "name": "N", "status": status}
+                 for i, status in enumerate(("Joined", "Pending", None), 1)]
+    named = dict(zip(("tenants", "students", "payments"), tables, strict=True), enquiries=spark.createDataFrame(enquiries, ENQUIRIES))
+    for name, table in named.items():
+        table.write.parquet(str(path / f"{name}.parquet"))
+    return str(path)
+
+
+@pytest.mark.parametrize("period, as_of, collected", [
+    ("day", dt.datetime(2024, 3, 31, 18), "200"),
+    ("day", dt.datetime(2024, 3, 20, 18), "0"),
+    ("week", dt.datetime(2024, 3, 6, 18), "700"),
+    ("month", dt.datetime(2024, 3, 6, 18), "1500"),
+])
+def test_periodic_report_covers_the_current_period(spark, folder, period, as_of, collected):
+    report = jobs.periodic_report_job(spark, folder, period=period, as_of=as_of)
+    assert _t1(report)[0].total_collected == D(collected)
+
+
+def test_dashboard_takes_a_named_period(spark, folder):
+    board = _t1(jobs.analytics_dashboard_job(spark, folder, period="month_to_date", as_of=dt.datetime(2024, 3, 31, 18)))[0]
+    assert (board.total_students, board.active_learners, board.total_revenue) == (2, 4, D("2500.00"))
+
+
+def test_dashboard_of_enquiries_not_joined(spark, folder, tmp_path):
+    out = str(tmp_path / "out")
+    board = _t1(jobs.analytics_dashboard_job(spark, folder, out_dir=out, not_joined=True))[0]
+    assert (board.total_students, board.active_learners, board.inactive_learners) == (5, 0, 0)
+    assert sorted(r.id for r in spark.read.parquet(f"{out}/dashboard_open_enquiries").collect()) == [2, 3]
