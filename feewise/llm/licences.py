@@ -1,17 +1,19 @@
-"""Licence notices in documents, found paragraph by paragraph.
+"""Licence notices in documents, found in runs of neighbouring lines.
 
-A logistic regression on words and word pairs names the licence family of a paragraph or
-calls it unknown. It is trained on notices of each family, shortened and altered at random,
-against ordinary paragraphs of the corpus. How sure it must be is set on held-out ordinary
-paragraphs. A prediction only counts if the paragraph also holds most of a known notice.
+A notice may stand on one line or be wrapped over several, so every run of lines that holds
+most of a known notice is looked at. A logistic regression on words and word pairs names the
+run's licence family or calls it unknown. It is trained on notices of each family, shortened
+and altered at random, against ordinary lines of the corpus. How sure it must be is set on
+held-out ordinary lines.
 """
 
 from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -83,9 +85,9 @@ class LicenceRules:
     """Limits of the scan.
 
     variants: altered copies of each notice to train on. background: documents whose
-    paragraphs stand for ordinary text. min_notice: share of a notice's words and word pairs
-    that a paragraph must hold. min_probability: least confidence, raised when held-out
-    ordinary paragraphs reach it.
+    lines stand for ordinary text. min_notice: share of a notice's words and word pairs
+    that a run of lines must hold. min_probability: least confidence, raised when held-out
+    ordinary lines reach it.
     """
 
     variants: int = 40
@@ -94,12 +96,93 @@ class LicenceRules:
     min_probability: float = 0.5
 
 
-def terms_of(text: str) -> list[str]:
-    """Lower-case words of a paragraph, then its pairs of neighbouring words."""
-    words = WORD.findall(text.lower())
+def with_pairs(words: list[str]) -> list[str]:
+    """The words, then their pairs of neighbours."""
     return words + [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
 
 
+def terms_of(text: str) -> list[str]:
+    """Lower-case words of a text, then its pairs of neighbouring words."""
+    return with_pairs(WORD.findall(text.lower()))
+
+
+# Terms of every notice, and the most words that one has.
+NOTICE_TERMS = {f: [frozenset(terms_of(n)) for n in notices] for f, notices in NOTICES.items()}
+LONGEST = max(len(WORD.findall(n)) for notices in NOTICES.values() for n in notices)
+# Every notice holds word pairs; a paragraph without any of them has no notice.
+TELLING = frozenset(t for notices in NOTICE_TERMS.values() for n in notices for t in n if " " in t)
+
+
+def paragraphs_of(text: str) -> Iterator[tuple[int, list[list[str]]]]:
+    """Neighbouring lines with words: the first one's number from 0, and the lower-case words of each."""
+    first, lines = 0, []
+    for number, line in enumerate(text.lower().split("\n")):
+        words = WORD.findall(line)
+        if words:
+            lines.append(words)
+            continue
+        if lines:
+            yield first, lines
+        first, lines = number + 1, []
+    if lines:
+        yield first, lines
+
+
+@dataclass(frozen=True, order=True)
+class Run:
+    """Lines ``first`` to ``last`` of a paragraph; the least one lacks least of a notice, in the fewest words."""
+
+    lacking: float
+    words: int
+    first: int
+    last: int
+    family: str = UNKNOWN
+    probability: float = 0.0
+
+
+def notice_runs(lines: list[list[str]], least: float) -> Iterator[Run]:
+    """Runs of a paragraph's lines that hold the share ``least`` of some notice's terms.
+
+    Words between a run's first and last line are at most twice those of the longest notice.
+    """
+    whole = set(with_pairs(list(chain.from_iterable(lines))))
+    if TELLING.isdisjoint(whole):
+        return
+    likely = [n for notices in NOTICE_TERMS.values() for n in notices if len(n & whole) >= least * len(n)]
+    if not likely:
+        return
+    wanted = frozenset().union(*likely)
+    own = [wanted.intersection(with_pairs(words)) for words in lines]
+    # A line after another also closes the pair that the line break parts.
+    joined = [own[0], *(o | wanted.intersection([f"{a[-1]} {b[0]}"]) for o, a, b in zip(own[1:], lines, lines[1:], strict=False))]
+    for first, held in enumerate(own):
+        if not held:
+            continue
+        size = 0
+        for last in range(first, len(lines)):
+            more = held if last == first else joined[last] - held
+            size += len(lines[last])
+            if more:
+                held = held | more
+                share = max(len(n & held) / len(n) for n in likely)
+                if share >= least:
+                    yield Run(1 - share, size, first, last)
+            if size - len(lines[first]) > 2 * LONGEST:
+                break
+
+
+def apart(runs: Iterable[Run]) -> list[Run]:
+    """The best runs that have no line in common."""
+    taken: set[int] = set()
+    best = []
+    for run in sorted(runs):
+        lines = range(run.first, run.last + 1)
+        if taken.isdisjoint(lines):
+            taken.update(lines)
+            best.append(run)
+    return best
+
+
 def altered(notice: str, rng: random.Random) -> str:
     """A notice with a few words lost and perhaps others around it."""
     words = [w for w in notice.split() if rng.random() > 0.08]
@@ -127,16 +210,37 @@ class LicenceModel:
 
 def notice_share(terms: set[str], family: str) -> float:
     """Largest share of one of the family's notices that the terms hold."""
-    return max(len(n & terms) / len(n) for n in (set(terms_of(t)) for t in NOTICES[family]))
+    return max(len(n & terms) / len(n) for n in NOTICE_TERMS[family])
+
+
+def ordinary_lines(text: str, least: float) -> Iterator[str]:
+    """Lines with words that are no part of a notice."""
+    lines = text.split("\n")
+    for start, paragraph in paragraphs_of(text):
+        notices = {k for run in apart(notice_runs(paragraph, least)) for k in range(run.first, run.last + 1)}
+        yield from (lines[start + k] for k in range(len(paragraph)) if k not in notices)
+
+
+def notices_in(text: str, model: LicenceModel, rules: LicenceRules) -> Iterator[tuple[int, str, float, float]]:
+    """Every notice of a text: number of its first line, family, probability and share of the notice."""
+    for start, lines in paragraphs_of(text):
+        found = []
+        for run in notice_runs(lines, rules.min_notice):
+            terms = set(with_pairs(list(chain.from_iterable(lines[run.first:run.last + 1]))))
+            family, probability = model.predict(sorted(terms))
+            share = notice_share(terms, family)
+            if probability >= model.least and share >= rules.min_notice:
+                found.append(Run(1 - share, run.words, run.first, run.last, family, probability))
+        for run in sorted(apart(found), key=lambda r: r.first):
+            yield start + run.first, run.family, run.probability, 1 - run.lacking
 
 
 def train(docs: DataFrame, rules: LicenceRules = LicenceRules(), id_col: str = "doc_id", text_col: str = "text", seed: int = 5) -> LicenceModel:
-    """Fit the classifier on altered notices and on paragraphs of ``rules.background`` documents."""
+    """Fit the classifier on altered notices and on lines of ``rules.background`` documents."""
     spark, rng = docs.sparkSession, random.Random(seed)
     chosen = [r[0] for r in docs.select(id_col).distinct().orderBy(F.xxhash64(id_col)).limit(rules.background).collect() if r[0] is not None]
     sample = docs.where(F.col(id_col).isin(chosen)).select(text_col).limit(rules.background).collect()
-    ordinary = sorted({p for r in sample for p in (r[0] or "").split("\n") if WORD.search(p)})
-    ordinary = [p for p in ordinary if max(notice_share(set(terms_of(p)), f) for f in NOTICES) < rules.min_notice]
+    ordinary = sorted({p for r in sample for p in ordinary_lines(r[0] or "", rules.min_notice)})
     rng.shuffle(ordinary)
     ordinary = ordinary[:10 * rules.background]
     held, ordinary = ordinary[::4], [p for i, p in enumerate(ordinary) if i % 4]
@@ -153,28 +257,17 @@ def train(docs: DataFrame, rules: LicenceRules = LicenceRules(), id_col: str = "
 
 def find_licences(docs: DataFrame, model: LicenceModel, rules: LicenceRules = LicenceRules(), id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """Licence notices: document id, ``paragraph`` (line number from 0), ``family``, ``probability``
-    and ``notice_share``.
+    """Licence notices: document id, ``paragraph`` (number of the notice's first line from 0),
+    ``family``, ``probability`` and ``notice_share``.
 
     Null and empty texts have none, repeated rows are reported each, extra columns don't matter.
     """
     id_type = dict(docs.dtypes)[id_col]
-    # Words that every notice of some family shares at least one of; other paragraphs can't be confirmed.
-    telling = {w for notices in NOTICES.values() for n in notices for w in terms_of(n) if " " in w}
-    notices = {f: [set(terms_of(t)) for t in ts] for f, ts in NOTICES.items()}
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = []
-            for doc, text in zip(rows[id_col], rows[text_col], strict=True):
-                for number, paragraph in enumerate((text or "").split("\n")):
-                    terms = terms_of(paragraph)
-                    if telling.isdisjoint(terms):
-                        continue
-                    family, probability = model.predict(sorted(set(terms)))
-                    share = max(len(n.intersection(terms)) / len(n) for n in notices[family])
-                    if probability >= model.least and share >= rules.min_notice:
-                        found.append((doc, number, family, probability, share))
+            found = [(doc, *notice) for doc, text in zip(rows[id_col], rows[text_col], strict=True)
+                     for notice in notices_in(text or "", model, rules)]
             yield pd.DataFrame(found, columns=[id_col, "paragraph", "family", "probability", "notice_share"])
 
     return docs.select(id_col, text_col).mapInPandas(
