@@ -19,11 +19,16 @@ SHOUT = r"[!?]{2,}"
 SEPARATOR = r"[|»›•·]"
 # The same word four times in a row.
 STUTTER = r"(?:^|[ \t])([^ \t]++)(?:[ \t]++\1){3}(?![^ \t])"
-# Phrases that mark page furniture; a short line holding one is boilerplate.
+# Phrases that mark page furniture; a short line made up mostly of them is boilerplate. Longer
+# forms of a phrase come first.
 BOILERPLATE = (
-    "cookie", "javascript", "all rights reserved", "terms of use", "terms of service", "privacy policy",
-    "log in", "sign in", "sign up", "subscribe to", "skip to content", "click here", "read more", "share this",
+    "(?:we use|this (?:web)?site uses) cookies(?: to (?:improve|enhance) your (?:browsing )?experience)?",
+    "accept (?:all )?cookies", "cookie (?:policy|settings|preferences|notice)", "cookies?",
+    "(?:please )?enable javascript", "javascript is (?:disabled|required)", "javascript",
+    "all rights reserved", "terms of use", "terms of service", "privacy policy", "log in", "sign in", "sign up",
+    "subscribe to(?: our)? newsletter", "subscribe to", "skip to content", "click here", "read more", "share this",
 )
+FURNITURE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"
 
 
 @dataclass(frozen=True)
@@ -33,7 +38,8 @@ class LineRules:
     max_symbol_share: symbols per word in a line. max_shout_share: doubled exclamation or
     question marks per word. min_separators: bars, bullets or arrows that make a line a
     menu, when there is one to every four words at least. boilerplate_chars:
-    longest line that a boilerplate phrase condemns. max_lost_share: share of a document's word
+    longest line that boilerplate phrases condemn. max_boilerplate_share: share of such a line's
+    letters and digits that they may make up. max_lost_share: share of a document's word
     characters that may go with failed lines. min_words: fewest words of a document.
     max_repeat_share: share of words in repeated eight-word windows.
     """
@@ -42,6 +48,7 @@ class LineRules:
     max_shout_share: float = 0.3
     min_separators: int = 2
     boilerplate_chars: int = 80
+    max_boilerplate_share: float = 0.5
     max_lost_share: float = 0.5
     min_words: int = 20
     max_repeat_share: float = 0.3
@@ -80,6 +87,11 @@ def repeated_words(hashes: Column) -> Column:
         let(windows, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), zero).otherwise(covered(h))))
 
 
+def letters(text: Column) -> Column:
+    """Number of letters and digits of a text."""
+    return F.length(F.regexp_replace(text, r"[^\p{L}\p{N}]+", ""))
+
+
 def line_passes(line: Column, stutters: Column, rules: LineRules) -> Column:
     """Whether one line passes the punctuation, navigation and boilerplate rules.
 
@@ -96,7 +108,9 @@ def line_passes(line: Column, stutters: Column, rules: LineRules) -> Column:
 
     # Most lines hold none of these marks, so one look spares them the counting.
     marked = line.rlike(f"{SYMBOL}|{SHOUT}|{SEPARATOR}")
-    furniture = (F.length(line) <= rules.boilerplate_chars) & F.lower(line).rlike("|".join(BOILERPLATE))
+    low = F.lower(line)
+    furniture = (F.length(line) <= rules.boilerplate_chars) & low.rlike(FURNITURE) & (
+        letters(F.regexp_replace(low, FURNITURE, "")) < letters(low) * (1 - rules.max_boilerplate_share))
     # A chance run of one word is no fault; runs all over the line are.
     stuttered = stutters & line.rlike(STUTTER) & (F.regexp_count(line, F.lit(STUTTER)) * 16 >= F.regexp_count(line, F.lit(WORD)))
     return ~((marked & let(F.regexp_count(line, F.lit(WORD)), punctuated)) | furniture | stuttered)
