@@ -35,7 +35,7 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "local_phone": r"(?<![0-9+().\x20-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
+    "local_phone": r"(?<![0-9+().-])(?<![0-9)]\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
     "national_id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "bank_account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "person": r"(?<!\p{L})(?:Mr|Mrs|Ms|Dr|Prof)\.?\x20\p{Lu}\p{Ll}+(?:\x20\p{Lu}\p{Ll}+)?",
@@ -56,6 +56,9 @@ GIVEN_NAMES = (
 )
 DOMAIN_ENDS = ("com", "org", "net", "edu", "gov", "info", "io", "co", "de", "fr", "es", "uk", "in", "eu")
 LABELERS = ("form", "listed", "context")
+# Right votes that each labeler is credited with before any are seen, for one wrong vote. Telling
+# words in front are rare but seldom mislead.
+TRUST = (9, 9, 99)
 
 
 def _digits(value: Column) -> Column:
@@ -128,8 +131,10 @@ def reliabilities(patterns: list[tuple[tuple[int, ...], float]], rounds: int = 5
 
     Returns each pattern's probability of being personal data, and for every labeler the log
     odds that each of its votes adds. It starts from the sum of the votes, which also
-    settles which of the two classes is which. Counts get one made-up vote of each kind, so
-    that no estimate becomes certain.
+    settles which of the two classes is which. A labeler that doesn't vote says nothing, since
+    most kinds have no word list and many spans no telling words in front. Every
+    labeler starts with the votes of :data:`TRUST`, so that no estimate becomes certain and a
+    few votes can't turn its meaning round.
     """
     belief = [0.5 + 0.4 * max(-1, min(1, sum(votes))) for votes, _ in patterns]
     odds: list[dict[int, float]] = []
@@ -138,9 +143,10 @@ def reliabilities(patterns: list[tuple[tuple[int, ...], float]], rounds: int = 5
         no = sum(n for _, n in patterns) - yes
         odds = []
         for k in range(len(LABELERS)):
-            of = {v: (1 + sum(n * p for (x, n), p in zip(patterns, belief, strict=True) if x[k] == v),
-                      1 + sum(n * (1 - p) for (x, n), p in zip(patterns, belief, strict=True) if x[k] == v)) for v in (-1, 0, 1)}
-            odds.append({v: log(a / (yes + 3)) - log(b / (no + 3)) for v, (a, b) in of.items()})
+            of = {v: ((TRUST[k] if v > 0 else 1) + sum(n * p for (x, n), p in zip(patterns, belief, strict=True) if x[k] == v),
+                      (TRUST[k] if v < 0 else 1) + sum(n * (1 - p) for (x, n), p in zip(patterns, belief, strict=True) if x[k] == v)) for v in (-1, 1)}
+            all_yes, all_no = (sum(column) for column in zip(*of.values(), strict=True))
+            odds.append({0: 0.0, **{v: log(a / all_yes) - log(b / all_no) for v, (a, b) in of.items()}})
         prior = log((yes + 1) / (no + 1))
         belief = [1 / (1 + 2.718281828459045 ** -max(-30, min(30, prior + sum(odds[k][v] for k, v in enumerate(x)))))
                   for x, _ in patterns]
@@ -179,7 +185,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = settled(docs.select(F.col(id_col), proposals(F.coalesce(F.col(text_col), F.lit(""))).alias(spare)))
     classifier = train(found.select(F.col(spare).alias("proposals")))
     base = F.filter(spare, lambda s: s["base"])
-    more = F.filter(spare, lambda s: ~s["base"] & (s["context"] > 0) & classifier.accepts(s) & ~F.exists(
+    more = F.filter(spare, lambda s: ~s["base"] & classifier.accepts(s) & ~F.exists(
         F.filter(spare, lambda b: b["base"]), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     return found.select(F.col(id_col), F.transform(F.concat(base, more), lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["base"].alias("base"))).alias("spans"))
