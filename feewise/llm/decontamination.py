@@ -31,13 +31,16 @@ class LeakRules:
 
     min_cosine: of passage and item in the latent space; a passage that
     holds several items is less like each. min_share: share of an item's words found in
-    order. min_answer: the same for its answer. block: items compared in one latent space.
+    order. min_answer: the same for its answer. max_ratio: of the longest to the shortest item
+    that are looked for in passages of one length; in longer passages a short item would be
+    lost among other words. block: items compared in one latent space.
     max_items: most items of a benchmark, whose words every task keeps in memory.
     """
 
     min_cosine: float = 0.25
     min_share: float = 0.8
     min_answer: float = 0.5
+    max_ratio: float = 4.0
     block: int = 256
     max_items: int = 200_000
 
@@ -89,42 +92,73 @@ def term_counts(docs: DataFrame, text_col: str, vocabulary: dict[str, int]) -> n
     return out
 
 
-def passages(docs: DataFrame, id_col: str, text_col: str, vocabulary: dict[str, int], postings: dict[int, np.ndarray],
-             needed: np.ndarray, half: int) -> DataFrame:
-    """Passages (id, words) of ``2 * half`` words that some item could lie in.
+def length_groups(lengths: list[int], max_ratio: float) -> list[list[int]]:
+    """Places of ``lengths`` in groups whose longest is at most ``max_ratio`` times the shortest."""
+    groups: list[list[int]] = []
+    for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
+        if not groups or lengths[groups[-1][0]] > max_ratio * lengths[i]:
+            groups.append([])
+        groups[-1].append(i)
+    return [sorted(g) for g in groups]
+
+
+class ItemGroup:
+    """Items of similar length, and what a passage must hold for one of them to lie in it.
+
+    ``half`` is the longest item's length. ``postings`` lists the items of every index term, and
+    ``needed`` how many different index terms of each item a passage must hold.
+    """
+
+    def __init__(self, half: int, chosen: list[list[int]], needed: list[int], words: int) -> None:
+        places: dict[int, list[int]] = {}
+        for i, terms in enumerate(chosen):
+            for w in terms:
+                places.setdefault(w, []).append(i)
+        self.half, self.needed, self.fewest = half, np.array(needed), min(needed)
+        self.postings = {w: np.array(i) for w, i in places.items()}
+        self.index = np.zeros(words + 1, bool)
+        self.index[list(places)] = True
+
+    def possible(self, terms: list[int]) -> bool:
+        """Whether a passage with these index terms could hold an item."""
+        items, counts = np.unique(np.concatenate([self.postings[t] for t in terms]), return_counts=True)
+        return bool((counts >= self.needed[items]).any())
+
+    def passages(self, words: np.ndarray) -> Iterator[np.ndarray]:
+        """Passages of ``2 * half`` words that some item could lie in."""
+        known = np.flatnonzero(self.index[words])
+        if len(known) < self.fewest:
+            return
+        # Index terms in each stretch of half a passage, then in each passage.
+        filled = np.bincount(known // self.half, minlength=2)
+        for at in np.flatnonzero(filled + np.append(filled[1:], 0) >= self.fewest):
+            part = words[at * self.half:(at + 2) * self.half]
+            terms = set(part[self.index[part]].tolist())
+            if len(terms) >= self.fewest and self.possible(list(terms)):
+                yield part
+
+
+def passages(docs: DataFrame, id_col: str, text_col: str, vocabulary: dict[str, int], groups: list[ItemGroup]) -> DataFrame:
+    """Passages (group, id, words) that some item of a group could lie in.
 
     They start every ``half`` words, so any stretch of ``half`` words lies in one as a whole.
-    ``postings`` lists the items of every index term, and ``needed`` how many different index
-    terms of each item a passage must hold. Words are numbers in ``vocabulary``, -1 for others.
+    Words are numbers in ``vocabulary``, -1 for others.
     """
     id_type = dict(docs.dtypes)[id_col]
-    index = np.zeros(len(vocabulary) + 1, bool)
-    index[list(postings)] = True
-    fewest = int(needed.min())
-
-    def possible(terms: list[int]) -> bool:
-        items, counts = np.unique(np.concatenate([postings[t] for t in terms]), return_counts=True)
-        return bool((counts >= needed[items]).any())
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            ids, found = [], []
+            numbers, ids, found = [], [], []
             for doc, text in zip(rows[id_col], rows[text_col], strict=True):
                 words = np.array([vocabulary.get(w, -1) for w in words_of(text)], np.int32)
-                known = np.flatnonzero(index[words])
-                if len(known) < fewest:
-                    continue
-                # Index terms in each stretch of half a passage, then in each passage.
-                filled = np.bincount(known // half, minlength=2)
-                for at in np.flatnonzero(filled + np.append(filled[1:], 0) >= fewest):
-                    part = words[at * half:(at + 2) * half]
-                    terms = set(part[index[part]].tolist())
-                    if len(terms) >= fewest and possible(list(terms)):
+                for number, group in enumerate(groups):
+                    for part in group.passages(words):
+                        numbers.append(number)
                         ids.append(doc)
                         found.append(part)
-            yield pd.DataFrame({"id": pd.Series(ids, dtype=rows[id_col].dtype), "words": pd.Series(found, dtype=object)})
+            yield pd.DataFrame({"group": pd.Series(numbers, dtype="int32"), "id": pd.Series(ids, dtype=rows[id_col].dtype), "words": pd.Series(found, dtype=object)})
 
-    return docs.select(id_col, text_col).mapInPandas(cut, f"id {id_type}, words array<int>")
+    return docs.select(id_col, text_col).mapInPandas(cut, f"group int, id {id_type}, words array<int>")
 
 
 class TermSpace:
@@ -223,12 +257,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         chosen.append([w for i, w in enumerate(terms) if counts[w] <= rare or 2 * i < len(terms)])
         # Every word that the passage may lack can be one of these, so fewer can't reach the share.
         needed.append(max(1, len(chosen[-1]) - int((1 - rules.min_share) * len(words) + 1e-9)))
-    postings: dict[int, list[int]] = {}
-    for i, terms in enumerate(chosen):
-        for w in terms:
-            postings.setdefault(w, []).append(i)
-    half = max(len(words) for _, words, _ in numbered)
-    found = settled(passages(docs, id_col, text_col, vocabulary, {w: np.array(i) for w, i in postings.items()}, np.array(needed), half))
+    members = length_groups([len(words) for _, words, _ in numbered], rules.max_ratio)
+    groups = [ItemGroup(max(len(numbered[i][1]) for i in g), [chosen[i] for i in g], [needed[i] for i in g], len(vocabulary)) for g in members]
+    found = settled(passages(docs, id_col, text_col, vocabulary, groups))
 
     def compared(block: list, space: TermSpace, basis: np.ndarray):
         latent = space.vectors([words for _, words, _ in block]) @ basis
@@ -252,11 +283,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         return search
 
     leaks = None
-    for at in range(0, len(numbered), rules.block):
-        block = numbered[at:at + rules.block]
-        space = TermSpace(np.array(sorted({w for c in chosen[at:at + rules.block] for w in c})), weights)
-        basis = latent_basis(found, space, space.vectors([words for _, words, _ in block]))
-        some = found.mapInPandas(compared(block, space, basis), schema)
+    for number, at in [(k, at) for k, g in enumerate(members) for at in range(0, len(g), rules.block)]:
+        places = members[number][at:at + rules.block]
+        block = [numbered[i] for i in places]
+        own = found.where(F.col("group") == number).select("id", "words")
+        space = TermSpace(np.array(sorted({w for i in places for w in chosen[i]})), weights)
+        basis = latent_basis(own, space, space.vectors([words for _, words, _ in block]))
+        some = own.mapInPandas(compared(block, space, basis), schema)
         leaks = some if leaks is None else leaks.union(some)
     return leaks.groupBy(id_col, "item_id").agg(F.max("share").alias("share"), F.max("cosine").alias("cosine"))
 
