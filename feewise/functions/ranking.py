@@ -2,11 +2,10 @@
 
 A plain ``row_number()`` window sorts a whole group inside one task, so one
 institute holding a large share of the rows would be processed by a single task.
-:func:`position_within` numbers rows inside ``(group, bucket)`` slices instead,
-where the bucket is a coarse, order-preserving cut of the leading sort key (such
-as the hour of a timestamp), and adds the sizes of the preceding slices, taken
-from a small per-slice count table. Rows sharing one bucket still meet in one
-task, so the bucket should be fine enough that no bucket holds a large share.
+:func:`position_within` sorts all rows by group and order across range partitions
+instead. A row's position is then its place in its partition plus the group's rows
+in earlier partitions, whose numbers come from a count table with a few rows for each
+partition and group.
 """
 
 from __future__ import annotations
@@ -16,79 +15,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "__bucket"
-_ROW = "__row_in_bucket"
-_SIZE = "__bucket_rows"
-_OFFSET = "__bucket_offset"
+from feewise.plans.publish import settled
 
+_ROW = "__row"
+_PART = "__part"
+_SHIFT = "__shift"
+# monotonically_increasing_id() counts rows in its lower 33 bits and partitions above them.
+_PART_BITS = 33
 
-def position_within(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column],
-    bucket: Column,
-    bucket_order: Column,
-    name: str = "position",
-) -> DataFrame:
+
+def sorted_runs(df: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``df`` sorted over range partitions, with each row's number and that of its partition."""
+    placed = df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    rows = settled(placed.withColumn(_ROW, F.monotonically_increasing_id()), "positions")
+    return rows.withColumn(_PART, F.shiftright(_ROW, _PART_BITS))
+
+
+def position_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add ``name``: the 1-based rank of each row in ``group`` by ``order``.
 
-    ``bucket`` must be monotone in ``order``'s leading key, and ``bucket_order``
-    must sort buckets the same way (for example ``F.col("__bucket").desc_nulls_last()``
-    when ordering by a timestamp descending with NULLs last). ``order`` must be a
-    total order within a group for positions to be unique.
+    However many rows of a group share their leading sort value, they spread over many
+    tasks as long as ``order`` tells them apart. The sorted rows are written under the session's
+    checkpoint folder first, so that a row keeps its place when a task runs again.
     """
-    # Plain, non-NULL slice keys: each key column becomes (value or a filler, is-NULL
-    # flag). Partitioning the numbering window by these same columns lets the join
-    # with the offsets reuse that partitioning, so only the small table moves.
-    sliced = df.withColumn(_BUCKET, bucket)
-    key_cols: list[str] = []
-    for i, c in enumerate([*group, _BUCKET]):
-        dtype = sliced.schema[c].dataType.simpleString()
-        if dtype in ("int", "bigint", "smallint", "tinyint"):
-            filler = F.lit(0)
-        elif dtype == "date":
-            filler = F.lit("1970-01-01")
-        elif dtype.startswith("timestamp"):
-            filler = F.lit("1970-01-01 00:00:00")
-        else:
-            filler = F.lit("")
-        sliced = sliced.withColumns({
-            f"__k{i}": F.coalesce(F.col(c), filler.cast(dtype)),
-            f"__n{i}": F.col(c).isNull(),
-        })
-        key_cols += [f"__k{i}", f"__n{i}"]
-    in_slice = Window.partitionBy(*key_cols).orderBy(*order)
-    sliced = sliced.withColumn(_ROW, F.row_number().over(in_slice))
-    sizes = sliced.groupBy(*key_cols, *group, _BUCKET).agg(F.count(F.lit(1)).alias(_SIZE))
-    before = (
-        Window.partitionBy(*group)
-        .orderBy(bucket_order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = sizes.withColumn(_OFFSET, F.coalesce(F.sum(_SIZE).over(before), F.lit(0)))
-    offsets = offsets.select(*key_cols, _OFFSET)
-    return (
-        sliced.join(offsets, key_cols, "inner")
-        .withColumn(name, (F.col(_OFFSET) + F.col(_ROW)).cast("int"))
-        .drop(_BUCKET, _ROW, _OFFSET, *key_cols)
-    )
+    rows = sorted_runs(df, group, order)
+    runs = rows.groupBy(*group, _PART).agg(F.min(_ROW).alias("first"), F.count(F.lit(1)).alias("size"))
+    before = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("size").over(before), F.lit(0)) - F.col("first") + 1
+    runs = runs.select(*[F.col(c).alias(f"__{c}") for c in group], F.col(_PART).alias("__run"), shift.alias(_SHIFT))
+    same = F.col(_PART) == F.col("__run")
+    for c in group:
+        same = same & F.col(c).eqNullSafe(F.col(f"__{c}"))
+    return rows.join(runs, same).withColumn(name, F.col(_ROW) + F.col(_SHIFT)).select(*df.columns, name)
 
 
 def newest_first(
     df: DataFrame, group: Sequence[str], ts: str, tiebreak: str, name: str = "position"
 ) -> DataFrame:
-    """Position by ``ts`` descending (NULL last), ties by ``tiebreak`` descending.
-
-    Slices are hours of ``ts``, so even a very busy day is numbered by many tasks.
-    """
-    return position_within(
-        df,
-        group,
-        [F.col(ts).desc_nulls_last(), F.col(tiebreak).desc_nulls_last()],
-        F.date_trunc("hour", F.col(ts)),
-        F.col(_BUCKET).desc_nulls_last(),
-        name,
-    )
+    """Position by ``ts`` descending (NULL last), ties by ``tiebreak`` descending."""
+    ranked = position_within(df, group, [F.col(ts).desc_nulls_last(), F.col(tiebreak).desc_nulls_last()], name)
+    return ranked.withColumn(name, F.col(name).cast("int"))
 
 
 def newest_in_small_groups(

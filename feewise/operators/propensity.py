@@ -108,8 +108,6 @@ def enquiry_join_propensity(enquiries: DataFrame, as_of: datetime) -> Propensity
     scored = score(model, open_).select(
         "tenant", "id", "course_interested", "status", "created_at", "join_probability"
     )
-    ranked = position_within(
-        scored, ["tenant"], [F.col("join_probability").desc(), F.col("id").asc()],
-        F.floor(F.col("join_probability") * F.lit(1000)), F.col("__bucket").desc(),
-    )
+    ranked = position_within(scored, ["tenant"], [F.col("join_probability").desc(), F.col("id").asc()])
+    ranked = ranked.withColumn("position", F.col("position").cast("int"))
     return Propensity(model, ranked)

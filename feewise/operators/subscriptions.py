@@ -8,13 +8,16 @@ hour overdue is -1 day.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feewise.functions.components import component_of
 from feewise.functions.dates import plus_days, whole_days_between
+from feewise.functions.folding import fold_in_order
 from feewise.functions.periods import ts_literal
 from feewise.functions.ranking import newest_in_small_groups, position_within
 from feewise.functions.text import is_empty, is_number, parse_decimal
@@ -184,13 +187,10 @@ def subscription_revenue(invoices: DataFrame) -> DataFrame:
 
 
 def _global_ids(rows: DataFrame, existing: DataFrame, name: str = "id") -> DataFrame:
-    """Platform-wide ids after the highest existing one, by arrival hour then ``seq``."""
+    """Platform-wide ids after the highest existing one, by arrival time, then ``seq``."""
     top = existing.agg(F.max("id").alias("__max_id")).withColumn("__all", F.lit(0))
     ranked = position_within(
-        rows.withColumn("__all", F.lit(0)), ["__all"],
-        [F.date_trunc("hour", "submitted_at").asc_nulls_last(), F.col("seq").asc()],
-        F.date_trunc("hour", "submitted_at"), F.col("__bucket").asc_nulls_last(), "__pos",
-    )
+        rows.withColumn("__all", F.lit(0)), ["__all"], [F.col("submitted_at").asc_nulls_last(), F.col("seq")], "__pos")
     return ranked.join(top, "__all", "left").withColumn(
         name, (F.coalesce(F.col("__max_id"), F.lit(0)) + F.col("__pos")).cast("long")
     ).drop("__max_id", "__pos", "__all")
@@ -401,50 +401,71 @@ def upsert_settings(settings: DataFrame, requests: DataFrame) -> SettingsChange:
 # ---------------------------------------------------------------- registry
 
 
+@dataclass
+class Registry:
+    """What a group of related registry rows and requests has come to: names in use and the rows that use them."""
+
+    names: Counter
+    rows: dict[int, str]
+    deleted: set[int]
+
+
+def judge_registry_request(
+    state: Registry | None, action: str | None, config_id: int | None, name: str | None, failure: str | None,
+) -> tuple[Registry, tuple[str | None]]:
+    """Reason to reject one request, or None, and the registry after it. Stored rows come first, without an action."""
+    state = state or Registry(Counter(), {}, set())
+    if action is None:
+        state.names[name] += 1
+        state.rows[config_id] = name
+        return state, (None,)
+    if failure is None and action != "registry_add" and config_id not in state.rows:
+        failure = "deleted" if config_id in state.deleted else "unknown_config"
+    own = state.rows.get(config_id) if action == "registry_update" else None
+    if failure is None and action != "registry_delete" and state.names[name] > (own == name):
+        failure = "name_taken"
+    if failure is None:
+        if action == "registry_delete":
+            state.names[state.rows.pop(config_id)] -= 1
+            state.deleted.add(config_id)
+        else:
+            state.names[name] += 1
+        if action == "registry_update":
+            state.names[own] -= 1
+            state.rows[config_id] = name
+    return state, (failure,)
+
+
 def registry_decisions(requests: DataFrame, tenants: DataFrame) -> DataFrame:
     """Administrator add, update and delete requests, judged in ``seq`` order.
 
-    Add and update need tenant, db_user and plan and a positive payment; update
-    needs an existing ``config_id`` not deleted earlier in the batch. A name
-    (compared upper-cased) belongs to its registered row at the start of the batch,
-    else to the row of the first valid request that asks for it; a request for a
-    name owned by another row is rejected ('name_taken'). Names never change owner
-    inside a batch, even when freed by a delete, so ownership is one grouped
-    minimum per name instead of a sequential pass.
+    Add and update need tenant, db_user and plan ('missing_field'), a positive payment
+    ('invalid_payment') and a name (compared upper-cased) that no other row holds at that moment
+    ('name_taken'). Update and delete need a row that exists ('unknown_config', 'deleted'). A name given
+    up by a delete or a rename is free at once.
+
+    Requests that can touch the same rows or names, also by way of others, form a group. Groups
+    don't affect each other, so each is replayed by itself.
     """
     actions = ("registry_add", "registry_update", "registry_delete")
     r = cleaning.distinct_requests(requests.where(F.col("action").isin(*actions)), ("seq",))
-    existing = tenants.select(F.col("id").alias("config_id"), F.lit(True).alias("exists"))
-    deletes = r.where(F.col("action") == "registry_delete").groupBy("config_id").agg(
-        F.min("seq").alias("deleted_seq")
-    )
-    r = r.join(existing, "config_id", "left").join(deletes, "config_id", "left")
-    is_add = F.col("action") == "registry_add"
-    is_update = F.col("action") == "registry_update"
+    gives_form = F.col("action") != "registry_delete"
     payment = parse_decimal("membership_payment").try_cast("decimal(10,2)")
-    reason = cleaning.first_failure([
-        ((is_add | is_update) & (is_empty("tenant") | is_empty("db_user") | is_empty("membership_plan")),
-         "missing_field"),
-        ((is_add | is_update) & (payment.isNull() | (payment <= 0)), "invalid_payment"),
-        ((is_update | (F.col("action") == "registry_delete")) & F.col("exists").isNull(), "unknown_config"),
-        (is_update & F.coalesce(F.col("seq") > F.col("deleted_seq"), F.lit(False)), "deleted"),
-    ])
-    row = F.when(is_add, F.concat(F.lit("add:"), F.col("seq").cast("string"))).otherwise(
-        F.col("config_id").cast("string")
-    )
-    r = r.withColumns({"reason": reason, "row": row, "name": F.upper("tenant"),
-                       "payment": payment})
-    owners = tenants.select(F.upper("tenant").alias("name"), F.col("id").cast("string").alias("start_owner"))
-    owners = owners.groupBy("name").agg(F.min("start_owner").alias("start_owner"))
-    claims = (
-        r.where(F.col("reason").isNull() & ~(F.col("action") == "registry_delete"))
-        .groupBy("name").agg(F.min_by("row", "seq").alias("claimer"))
-    )
-    r = r.join(owners, "name", "left").join(claims, "name", "left")
-    owner = F.coalesce(F.col("start_owner"), F.col("claimer"))
-    taken = (F.col("action") != "registry_delete") & F.coalesce(owner != F.col("row"), F.lit(False))
-    r = r.withColumn("reason", F.when(F.col("reason").isNull() & taken, F.lit("name_taken")).otherwise(F.col("reason")))
-    return r.withColumn("decision", cleaning.decision(F.col("reason")))
+    r = r.withColumns({"name": F.upper("tenant"), "payment": payment, "failure": cleaning.first_failure([
+        (gives_form & (is_empty("tenant") | is_empty("db_user") | is_empty("membership_plan")), "missing_field"),
+        (gives_form & (payment.isNull() | (payment <= 0)), "invalid_payment"),
+    ])})
+    stored = tenants.select(F.col("id").alias("config_id"), F.upper("tenant").alias("name"))
+    row, name = F.concat(F.lit("row:"), F.col("config_id")), F.concat(F.lit("name:"), F.col("name"))
+    renames = r.where(F.col("failure").isNull() & (F.col("action") == "registry_update")).select("config_id", "name")
+    groups = component_of(stored.union(renames).where(row.isNotNull() & name.isNotNull()).select(row.alias("a"), name.alias("b")))
+    node = F.when(F.col("action") == "registry_add", name).otherwise(F.coalesce(row, name))
+    events = r.unionByName(stored, allowMissingColumns=True).withColumn("node", F.coalesce(node, F.lit("")))
+    events = events.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    judged = fold_in_order(
+        events, ["group"], ["seq"], ["action", "config_id", "name", "failure"], "reason string", judge_registry_request)
+    return judged.where(F.col("action").isNotNull()).drop("node", "component", "group", "failure").withColumn(
+        "decision", cleaning.decision(F.col("reason")))
 
 
 def registry_after(tenants: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -477,8 +498,6 @@ def registry_after(tenants: DataFrame, decisions: DataFrame) -> DataFrame:
     return t.unionByName(added)
 
 
-
-
 @dataclass
 class RegistryChange:
     decisions: DataFrame

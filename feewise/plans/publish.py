@@ -14,6 +14,8 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feewise.session import job_folder
+
 
 def write_table(df: DataFrame, out_dir: str, name: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as Parquet to ``out_dir/name`` (which must not exist) and return the path."""
@@ -32,6 +34,14 @@ def materialize(spark: SparkSession, df: DataFrame, out_dir: str, name: str,
     return spark.read.schema(df.schema).parquet(path)
 
 
+def settled(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the session's checkpoint folder and read back.
+
+    Later steps then see the same rows whenever they run, also after executors are lost.
+    """
+    return materialize(df.sparkSession, df, job_folder(df.sparkSession, name), "rows")
+
+
 def publish(
     spark: SparkSession,
     out_dir: str | None,

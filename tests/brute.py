@@ -366,38 +366,21 @@ def open_trials(signups: list[dict], accounts: list[dict], tenants: list[dict])
 
 
 def apply_registry_changes(requests: list[dict], tenants: list[dict]) -> list[tuple]:
-    """Registry changes in seq order; a name keeps the owner it has at the start of
-    the batch, or gets the first valid request's row, for the whole batch."""
+    """Registry changes one after the other; a name is taken while another row holds it."""
     rows = {t["id"]: dict(t) for t in tenants}
-    owner = {}
-    for t in tenants:
-        owner.setdefault(t["tenant"].upper(), t["id"])
-    deleted: set[int] = set()
-    next_id = max(rows) + 1 if rows else 1
-    reqs = sorted(distinct([r for r in requests if (r["action"] or "").startswith("registry_")], ("seq",)),
-                  key=lambda r: r["seq"])
-    for r in reqs:
+    reqs = distinct([r for r in requests if (r["action"] or "").startswith("registry_")], ("seq",))
+    for r in sorted(reqs, key=lambda r: r["seq"]):
         act, cid = r["action"], r["config_id"]
         if act == "registry_delete":
-            if cid in rows and cid not in deleted:
-                deleted.add(cid)
-            continue
-        if any(not r[f] for f in ("tenant", "db_user", "membership_plan")):
+            rows.pop(cid, None)
             continue
         pay = amount(r["membership_payment"])
-        if pay is None or pay <= 0:
+        if any(not r[f] for f in ("tenant", "db_user", "membership_plan")) or pay is None or pay <= 0:
             continue
-        if act == "registry_update" and (cid not in rows or cid in deleted):
+        if act == "registry_update" and cid not in rows:
             continue
         me = ("add", r["seq"]) if act == "registry_add" else cid
-        name = r["tenant"].upper()
-        if owner.setdefault(name, me) != me:
+        if any(k != me and v["tenant"].upper() == r["tenant"].upper() for k, v in rows.items()):
             continue
-        if act == "registry_add":
-            rows[("add", r["seq"])] = {"tenant": r["tenant"], "db_user": r["db_user"],
-                                       "membership_plan": r["membership_plan"], "membership_payment": pay}
-        else:
-            rows[cid].update(tenant=r["tenant"], db_user=r["db_user"], membership_plan=r["membership_plan"],
-                             membership_payment=pay)
-    return [(v["tenant"], v["db_user"], v["membership_plan"], v["membership_payment"])
-            for k, v in rows.items() if k not in deleted]
+        rows[me] = {"tenant": r["tenant"], "db_user": r["db_user"], "membership_plan": r["membership_plan"], "membership_payment": pay}
+    return [(v["tenant"], v["db_user"], v["membership_plan"], v["membership_payment"]) for v in rows.values()]

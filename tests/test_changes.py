@@ -7,6 +7,7 @@ made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from feewise.sources.schemas import (
     ACCOUNT_REQUESTS, ENQUIRIES, ENQUIRY_REQUESTS, INVOICES, PAYMENTS, SETTINGS, STUDENT_REQUESTS,
     STUDENTS, TENANTS,
 )
+from tests import brute
 
 T0 = dt.datetime(2025, 5, 1, 10, 0, 0)
 AS_OF = dt.datetime(2026, 6, 30, 12, 0, 0)
@@ -164,7 +166,7 @@ def test_settings_changes_set_only_listed_columns(spark):
         "v@x.y", "Trial", "inactive", 2)
 
 
-def test_registry_changes_keep_names_and_deletes_final(spark):
+def test_registry_names_are_free_once_given_up_and_deletes_final(spark):
     tenants = df(spark, TENANTS, [
         {"id": 1, "tenant": "db_a", "db_user": "a", "membership_plan": "Trial"},
         {"id": 2, "tenant": "db_b", "db_user": "b", "membership_plan": "Trial"},
@@ -182,9 +184,23 @@ def test_registry_changes_keep_names_and_deletes_final(spark):
     ])
     d = {r.seq: r for r in subs.registry_decisions(reqs, tenants).collect()}
     assert [d[i].reason for i in range(1, 9)] == [
-        "name_taken", None, "name_taken", None, "deleted", "name_taken", "invalid_payment", None]
+        "name_taken", None, "name_taken", None, "deleted", None, "invalid_payment", None]
     after = sorted((r.id, r.tenant) for r in subs.registry_after(tenants, subs.registry_decisions(reqs, tenants)).collect())
-    assert after == [(1, "db_a1"), (3, "db_c")]
+    assert after == [(1, "db_a1"), (3, "db_c"), (4, "db_b")]
+
+
+def test_registry_changes_match_a_serial_pass_on_random_batches(spark):
+    rng = random.Random(5)
+    stored = [{"id": i, "tenant": f"db_{i}", "db_user": "u", "membership_plan": "Trial", "membership_payment": None} for i in range(12)]
+    for _ in range(3):
+        reqs = [{f: None for f in ACCOUNT_REQUESTS.names} | {
+            "seq": seq, "submitted_at": T0, "db_user": "x", "membership_plan": "Yearly", "config_id": rng.randrange(14),
+            "membership_payment": rng.choice(["5", "5", "5", "0"]), "tenant": rng.choice(["db_", "DB_"]) + str(rng.randrange(18)),
+            "action": rng.choice(["registry_add", "registry_update", "registry_update", "registry_delete"])} for seq in range(60)]
+        tenants = df(spark, TENANTS, stored)
+        after = subs.registry_after(tenants, subs.registry_decisions(df(spark, ACCOUNT_REQUESTS, reqs), tenants))
+        got = [(r.tenant, r.db_user, r.membership_plan, r.membership_payment) for r in after.collect()]
+        assert sorted(got, key=repr) == sorted(brute.apply_registry_changes(reqs, stored), key=repr)
 
 
 def test_membership_classes_floor_days(spark):
@@ -200,7 +216,6 @@ def test_membership_classes_floor_days(spark):
 
 def test_amendments_and_settings_match_row_by_row_rules(spark, sf001, odd):
     from feewise.plans import jobs
-    from tests import brute
 
     for data_dir in (sf001, odd):
         got = sorted((tuple(r) for r in jobs.amend_students_job(spark, data_dir).collect()), key=repr)
@@ -236,7 +251,6 @@ def test_dashboard_not_joined_mode_and_empty_institutes(spark):
 
 def test_enquiry_additions_edits_and_trials_match_row_by_row_rules(spark, sf001, odd):
     from feewise.plans import jobs
-    from tests import brute
 
     for data_dir in (sf001, odd):
         reqs = brute.rows(data_dir, "enquiry_requests")
@@ -284,7 +298,6 @@ def test_report_options_for_cohort_counts_and_whole_last_days(spark):
 
 def test_registry_changes_match_a_serial_pass(spark, sf001, odd):
     from feewise.plans import jobs
-    from tests import brute
 
     for data_dir in (sf001, odd):
         got = sorted((tuple(r) for r in jobs.apply_registry_changes_job(spark, data_dir).collect()), key=repr)

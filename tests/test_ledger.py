@@ -7,6 +7,7 @@ made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -116,3 +117,22 @@ def test_admissions_and_deletions_keep_the_ledger_invariant(spark, sf001, scratc
     gone = old.join(left.select("tenant", "id"), ["tenant", "id"], "left_anti")
     assert ledger_left.join(gone, [ledger_left.tenant == gone.tenant,
                                    F.upper(ledger_left.enroll_no) == F.upper(gone.enroll_no)], "left_semi").count() == 0
+
+
+def test_one_student_with_very_many_requests_takes_time_in_step(spark):
+    students = _students(spark, [
+        {"tenant": "t", "id": 1, "enroll_no": "E", "course": "C", "name": "N", "total_fees": Decimal("90000.00"), "fees": Decimal("0.00")},
+    ])
+
+    def seconds(n):
+        requests = spark.range(1, n + 1).select(
+            F.lit("t").alias("tenant"), F.col("id").alias("seq"), F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz").alias("submitted_at"),
+            F.lit("E").alias("enroll_no"), F.lit("B").alias("bill_number"), F.lit("1").alias("fee_amount"))
+        start = time.perf_counter()
+        top = ledger.payment_decisions(requests, students).where("decision = 'accepted'").agg(F.count("*"), F.max("paid_after")).first()
+        assert tuple(top) == (min(n, 90000), Decimal(min(n, 90000)))
+        return time.perf_counter() - start
+
+    seconds(1000)
+    # A quadratic fold would take a hundred times as long.
+    assert seconds(100_000) < 20 * max(seconds(10_000), 0.2)
