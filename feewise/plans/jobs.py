@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feewise.functions.periods import DateWindow, resolve_period
-from feewise.operators import cleaning, insights, ledger, propensity, records, reports
+from feewise.operators import cleaning, insights, ledger, propensity, records, replay, reports
 from feewise.operators import enquiries as enquiry_ops
 from feewise.operators import subscriptions as subs
 from feewise.plans import admin_panel, course_report, dashboard
-from feewise.plans.publish import publish, write_table
+from feewise.plans.publish import publish, settled, write_table
 from feewise.session import job_folder
 from feewise.streaming import payments as stream_payments
 from feewise.sources import exports, request_logs
+from feewise.sources.schemas import SCHEMAS
 from feewise.sources.tables import read_conformed, read_table, registered_only, table_path
 
 REPORT_WINDOW = DateWindow(date(2025, 1, 1), date(2025, 12, 31))
@@ -362,6 +363,24 @@ def delete_students_job(spark: SparkSession, data_dir: str, out_dir: str | None
     return out.select("tenant", "id", "enroll_no", "fees", "balance_fees")
 
 
+def replay_requests_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all student and payment requests in arrival order; returns the students left and their balances."""
+    students, payments = _t(spark, data_dir, "students"), _t(spark, data_dir, "payments")
+    decisions = replay.replay_decisions(
+        _t(spark, data_dir, "student_requests"), _t(spark, data_dir, "payment_requests"), students)
+
+    def derive(d: DataFrame) -> dict[str, DataFrame]:
+        books = replay.books_after(d, students, payments, _t(spark, data_dir, "enquiries"))
+        return {"students": books.students, "payments": books.payments, "enquiries": books.enquiries}
+
+    if out_dir is None:
+        books = derive(settled(decisions, "replay"))
+    else:
+        publish(spark, out_dir, ("request_decisions", decisions), derive)
+        books = {t: spark.read.schema(SCHEMAS[t]).parquet(f"{out_dir}/{t}") for t in ("students", "payments")}
+    return replay.student_balances(books["students"], books["payments"])
+
+
 def ledger_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students whose stored totals disagree with the ledger, and orphan ledger keys."""
     return ledger.ledger_reconciliation(_t(spark, data_dir, "students"), _t(spark, data_dir, "payments"))

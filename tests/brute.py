@@ -384,3 +384,54 @@ def apply_registry_changes(requests: list[dict], tenants: list[dict]) -> list[tu
             continue
         rows[me] = {"tenant": r["tenant"], "db_user": r["db_user"], "membership_plan": r["membership_plan"], "membership_payment": pay}
     return [(v["tenant"], v["db_user"], v["membership_plan"], v["membership_payment"]) for v in rows.values()]
+
+
+def replay_requests(student_requests: list[dict], payment_requests: list[dict], students: list[dict], payments: list[dict]) -> tuple[list, dict]:
+    """All requests one after the other: the students left with their ledger totals, and every reason."""
+    held = {(s["tenant"], s["enroll_no"].upper()): dict(s) for s in students}
+    ledger: dict[tuple, Decimal] = {}
+    for p in payments:
+        k = (p["tenant"], p["enroll_no"].upper())
+        ledger[k] = ledger.get(k, Decimal(0)) + p["fee_amount"]
+    forms = {r[:2]: r[3] for r in clean_admissions(student_requests)}
+    events = [(r["submitted_at"], 0, r["seq"], r) for r in distinct(student_requests)]
+    events += [(r["submitted_at"], 1, r["seq"], r) for r in distinct(payment_requests)]
+    reasons = {}
+    for at, log, seq, r in sorted(events, key=lambda e: e[:3]):
+        t, no = r["tenant"], r["enroll_no"]
+        if log:
+            k = (t, no.upper() if no is not None else None)
+            s, a = held.get(k), amount(r["fee_amount"])
+            why = ("invalid_amount" if a is None else "non_positive_amount" if a <= 0 else "missing_bill_number" if blank(r["bill_number"])
+                   else "unknown_student" if s is None else None)
+            if why is None and a > (s["total_fees"] or 0) - (s["fees"] or 0):
+                why = "exceeds_balance"
+            if why is None:
+                s["fees"] = (s["fees"] or 0) + a
+                s["balance_fees"] = (s["total_fees"] or 0) - s["fees"]
+                ledger[k] = ledger.get(k, Decimal(0)) + a
+        elif r["action"] == "admit":
+            name = f"ENR-{at:%Y%m%d%H%M%S}-{seq}" if blank(no) else strip(no).upper()
+            k = (t, name)
+            why = "enroll_no_taken" if k in held else forms[t, seq]
+            if why is None:
+                total, net = _money(r["total_fees"])[1], _money(r["net_fees"])[1]
+                held[k] = {"tenant": t, "enroll_no": name, "total_fees": total, "fees": net, "balance_fees": total - net}
+                ledger[k] = ledger.get(k, Decimal(0)) + net
+        else:
+            k = (t, strip(no).upper() if no is not None else None)
+            s = held.get(k)
+            why = "unknown_student" if s is None else None
+            if why is None and r["action"] == "delete":
+                del held[k]
+                ledger.pop(k, None)
+            elif why is None:
+                ok, total = _money(r["total_fees"])
+                why = ("invalid_mobile1" if not is_mobile(r["mobile_number1"])
+                       else "invalid_mobile2" if not blank(r["mobile_number2"]) and not is_mobile(r["mobile_number2"])
+                       else "invalid_amount" if not ok else "total_below_paid" if total < (s["fees"] or 0) else None)
+                if why is None:
+                    s["total_fees"], s["balance_fees"] = total, total - (s["fees"] or 0)
+        reasons[log, t, seq] = why
+    return [(t, s["enroll_no"], s["total_fees"], s["fees"], s["balance_fees"], ledger.get((t, k), Decimal(0)))
+            for (t, k), s in held.items()], reasons
