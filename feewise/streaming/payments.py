@@ -1,31 +1,35 @@
 """Continuous payment posting with Structured Streaming.
 
-Requests take effect in ``seq`` order per student however late they arrive. Every
-micro-batch is added to the table of arrived requests. The students it names are then
-decided anew over all their requests by the batch job's own rules, and the result is
-written as a new revision. A request that turns up days late, after a finished run or
-twice therefore ends in the same books as one posting of everything.
-
-Both tables are written to a folder named after the micro-batch, which a repeated attempt
-replaces; restarts neither lose nor double anything. :func:`current_decisions` reads the
-newest revision of each decision, and the ledger is built from the same view, since a late
-request can turn an earlier acceptance round.
+Requests take effect in ``seq`` order per student however late they arrive. The stream keeps each
+student's requests and paid amount as keyed state, so a micro-batch reads its own rows, the state of
+the students they name and the fixed students snapshot, but no earlier requests of others. A request
+that comes after younger ones is put in its place, and the younger ones are decided anew. A
+request that turns up days late, after a finished run or twice therefore ends in the same books as
+one posting of everything.
+
+Decisions and ledger rows are appended to tables with a folder for each micro-batch, which a
+repeated attempt replaces; restarts neither lose nor double anything. Since a late request can
+turn an earlier acceptance round, :func:`current_decisions` and :func:`current_ledger` read the newest
+revision of each row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from feewise.functions.text import key, strip
+from feewise.functions.text import strip
 from feewise.operators import cleaning
-from feewise.operators.ledger import payment_decisions
+from feewise.operators.ledger import judged_payments, payment_candidates, post_amount
 from feewise.sources.schemas import PAYMENT_REQUESTS, PAYMENTS
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 REVISION = T.StructField("revision", T.LongType())
 DECISIONS = T.StructType([
     T.StructField("tenant", T.StringType()), T.StructField("seq", T.LongType()),
@@ -42,13 +46,55 @@ class PaymentStreamPaths:
     """Folders of one payment stream deployment."""
 
     requests: str
-    arrived: str
     decisions: str
+    ledger: str
     checkpoints: str
 
     @classmethod
     def under(cls, base: str, requests: str) -> PaymentStreamPaths:
-        return cls(requests, f"{base}/arrived", f"{base}/decisions", f"{base}/checkpoints")
+        return cls(requests, f"{base}/decisions", f"{base}/ledger", f"{base}/checkpoints")
+
+
+class StudentPostings(StatefulProcessor):
+    """Posts one student's requests; keeps them all, with the last ``seq`` and the amount paid by then.
+
+    Amounts are in cents. Requests that name no student need no state.
+    """
+
+    def __init__(self, fields: T.StructType) -> None:
+        self.fields = fields
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.account = handle.getValueState("account", "last_seq bigint, paid bigint")
+        self.requests = handle.getListState("requests", self.fields)
+
+    def close(self) -> None:
+        pass
+
+    def posted(self, requests: list[Row], paid: int | None) -> Iterator[tuple[Row, bool, int | None]]:
+        """Every request with whether it is accepted and what is paid after it."""
+        for r in sorted(requests, key=lambda r: r.seq):
+            paid, (accepted, after) = post_amount(paid, r.paid0_cents, r.total_cents, r.amount_cents, r.ok0)
+            yield r, accepted, after
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        new = {r.seq: r for r in rows}
+        old: dict[int, tuple] = {}
+        known = next(iter(new.values())).total_cents is not None
+        last_seq, paid = (self.account.get() if known else None) or (None, None)
+        before: list[Row] = []
+        if last_seq is not None and min(new) <= last_seq:
+            # A late request or a copy: start over from the first request.
+            before, paid = [Row(*self.fields.names)(*r) for r in self.requests.get()], None
+            old = {r.seq: (accepted, after) for r, accepted, after in self.posted(before, None)}
+            new = {seq: r for seq, r in new.items() if seq not in old}
+        results = list(self.posted([*before, *new.values()], paid)) if new else []
+        if known and new:
+            self.requests.appendList([tuple(r[c] for c in self.fields.names) for r in new.values()])
+            self.account.update((results[-1][0].seq, results[-1][2]))
+        for r, accepted, after in results:
+            if old.get(r.seq) != (accepted, after):
+                yield Row(**{c: r[c] for c in self.fields.names}, accepted=accepted, paid_cents=after)
 
 
 def _revisions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -62,20 +108,24 @@ def start_posting(
     reader = spark.readStream.schema(PAYMENT_REQUESTS).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-
-    def post(batch: DataFrame, revision: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{paths.arrived}/revision={revision}")
-        arrived = _revisions(spark, paths.arrived, PAYMENT_REQUESTS).where(F.col("revision") <= revision).withColumn("key", F.coalesce(key("enroll_no"), F.lit("")))
-        touched = arrived.where(F.col("revision") == revision)
-        # A copy or correction may name another student than before: both are decided anew.
-        touched = touched.select("tenant", "key").union(
-            arrived.join(touched.select("tenant", "seq").distinct(), ["tenant", "seq"], "left_semi").select("tenant", "key")).distinct()
-        requests = arrived.join(touched, ["tenant", "key"], "left_semi").select(*PAYMENT_REQUESTS.names)
-        payment_decisions(requests, students).select(*DECISIONS.names).write.mode("overwrite").parquet(
-            f"{paths.decisions}/revision={revision}")
-
-    writer = reader.parquet(paths.requests).writeStream.option("checkpointLocation", paths.checkpoints).foreachBatch(post)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+    requests = payment_candidates(reader.parquet(paths.requests), students)
+    posted = T.StructType([*requests.schema.fields, T.StructField("accepted", T.BooleanType()), T.StructField("paid_cents", T.LongType())])
+    decided = requests.groupBy("tenant", "key", "salt").transformWithState(StudentPostings(requests.schema), posted, "Update", "None")
+
+    def write(batch: DataFrame, revision: int) -> None:
+        path = f"{paths.decisions}/revision={revision}"
+        judged_payments(batch).select(*DECISIONS.names).write.mode("overwrite").parquet(path)
+        ledger_rows(spark.read.schema(DECISIONS).parquet(path)).write.mode("overwrite").parquet(f"{paths.ledger}/revision={revision}")
+
+    writer = decided.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoints).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    # The query takes over the session's settings when it starts.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def current_decisions(spark: SparkSession, paths: PaymentStreamPaths) -> DataFrame:
@@ -86,16 +136,30 @@ def current_decisions(spark: SparkSession, paths: PaymentStreamPaths) -> DataFra
 
 
 def ledger_rows(decisions: DataFrame) -> DataFrame:
-    """Ledger rows of accepted decisions; a posted payment's id is its request's ``seq``."""
-    return decisions.where(F.col("decision") == cleaning.ACCEPTED).select(
+    """Ledger rows of decisions; a posted payment's id is its request's ``seq``.
+
+    ``standing`` is false for a request that is rejected, which takes back a row that an
+    earlier revision may hold.
+    """
+    return decisions.where(F.col("student_enroll_no").isNotNull()).select(
         "tenant", F.col("seq").alias("id"), F.col("student_enroll_no").alias("enroll_no"), F.col("amount").alias("fee_amount"),
         strip("bill_number").alias("bill_number"), F.col("submitted_at").alias("payment_date"),
-    ).select(*PAYMENTS.names)
+        (F.col("decision") == cleaning.ACCEPTED).alias("standing"))
+
+
+def current_ledger(spark: SparkSession, paths: PaymentStreamPaths) -> DataFrame:
+    """The ledger rows that hold."""
+    schema = T.StructType([*PAYMENTS.fields, T.StructField("standing", T.BooleanType())])
+    newest = _revisions(spark, paths.ledger, schema).groupBy("tenant", "id").agg(
+        F.max_by(F.struct(*[c for c in schema.names if c not in ("tenant", "id")]), "revision").alias("p"))
+    return newest.where("p.standing").select("tenant", "id", "p.*").select(*PAYMENTS.names)
 
 
 def run_backfill(spark: SparkSession, students: DataFrame, paths: PaymentStreamPaths, max_files: int | None = None) -> DataFrame:
     """Post every request file present now and return the decisions that hold."""
     # An empty revision lets a stream without requests be read too.
-    spark.createDataFrame([], DECISIONS).write.mode("overwrite").parquet(f"{paths.decisions}/revision=-1")
+    none = spark.createDataFrame([], DECISIONS)
+    none.write.mode("overwrite").parquet(f"{paths.decisions}/revision=-1")
+    ledger_rows(none).write.mode("overwrite").parquet(f"{paths.ledger}/revision=-1")
     start_posting(spark, students, paths, max_files=max_files).awaitTermination()
     return current_decisions(spark, paths)

@@ -65,7 +65,7 @@ def test_late_repeated_and_later_requests_end_in_the_books_of_one_posting(spark,
         1: ("accepted", None), 2: ("accepted", None), 3: ("rejected", "exceeds_balance"), 4: ("accepted", None),
         5: ("rejected", "unknown_student"), 6: ("rejected", "missing_bill_number"), 7: ("rejected", "exceeds_balance"),
     }
-    rows = {r.id: (r.enroll_no, r.fee_amount, r.bill_number) for r in sp.ledger_rows(out).collect()}
+    rows = {r.id: (r.enroll_no, r.fee_amount, r.bill_number) for r in sp.current_ledger(spark, paths).collect()}
     assert rows == {1: ("E1", Decimal("60.00"), "B1"), 2: ("E1", Decimal("40.00"), "B2"), 4: ("E2", Decimal("400.00"), "B4")}
     # Nothing new: nothing changes.
     assert sorted(tuple(r) for r in sp.run_backfill(spark, students, paths).select(*cols).collect()) == got
@@ -80,4 +80,4 @@ def test_a_late_request_can_turn_an_acceptance_round(spark, scratch_dir):
     _write(spark, os.path.join(requests, "f2"), [("t1", 1, t0, "E1", "B1", "30")])
     out = sp.run_backfill(spark, _students(spark), paths)
     assert {r.seq: r.decision for r in out.collect()} == {1: "accepted", 2: "rejected"}
-    assert [r.bill_number for r in sp.ledger_rows(out).collect()] == ["B1"]
+    assert [r.bill_number for r in sp.current_ledger(spark, paths).collect()] == ["B1"]
