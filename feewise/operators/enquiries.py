@@ -63,16 +63,18 @@ def _with_enquiry(requests: DataFrame, enquiries: DataFrame, cols: list[str]) ->
     )
 
 
-def amend_enquiries(requests: DataFrame, enquiries: DataFrame) -> EnquiryChange:
-    """Overwrite the 14 form fields and ``updated_at`` from the last accepted edit per enquiry.
+def amendment_decisions(requests: DataFrame, enquiries: DataFrame) -> DataFrame:
+    """Enquiry edits with their cleaned fields; first failure wins: 'unknown_enquiry', then the form checks."""
+    forms = _with_enquiry(cleaning.clean_enquiries(requests, actions=("amend",)), enquiries, [])
+    reason = F.when(~F.col("known"), F.lit("unknown_enquiry")).otherwise(F.col("reason"))
+    return forms.withColumn("reason", reason).withColumn("decision", cleaning.decision(F.col("reason")))
+
+
+def amended_enquiries(enquiries: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Enquiries with the 14 form fields and ``updated_at`` of their last accepted edit.
 
-    First failure wins: 'unknown_enquiry', then the new-enquiry form checks.
     Status and creation time never change.
     """
-    forms = cleaning.clean_enquiries(requests, actions=("amend",))
-    forms = _with_enquiry(forms, enquiries, [])
-    reason = F.when(~F.col("known"), F.lit("unknown_enquiry")).otherwise(F.col("reason"))
-    decisions = forms.withColumn("reason", reason).withColumn("decision", cleaning.decision(F.col("reason")))
     fields = [c if c != "reason" else "reason_text" for c in cleaning.ENQUIRY_FIELDS]
     last = decisions.where(F.col("decision") == cleaning.ACCEPTED).groupBy("tenant", "id").agg(
         F.max_by(F.struct(*fields, "submitted_at"), "seq").alias("e")
@@ -84,8 +86,13 @@ def amend_enquiries(requests: DataFrame, enquiries: DataFrame) -> EnquiryChange:
         for c in cleaning.ENQUIRY_FIELDS
     }
     updates["updated_at"] = F.when(hit, F.col("e.submitted_at")).otherwise(F.col("updated_at"))
-    updated = e.withColumns(updates).select(*ENQUIRIES.names)
-    return EnquiryChange(decisions, updated, _rejected(decisions))
+    return e.withColumns(updates).select(*ENQUIRIES.names)
+
+
+def amend_enquiries(requests: DataFrame, enquiries: DataFrame) -> EnquiryChange:
+    """Apply enquiry edits; see :func:`amendment_decisions` and :func:`amended_enquiries`."""
+    decisions = amendment_decisions(requests, enquiries)
+    return EnquiryChange(decisions, amended_enquiries(enquiries, decisions), _rejected(decisions))
 
 
 def set_enquiry_status(requests: DataFrame, enquiries: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ sees at most one ledger row per student.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +63,17 @@ def paid_per_student(payments: DataFrame, window: DateWindow | None, whole_end_d
     )
 
 
+def paid_in_periods(payments: DataFrame, windows: Sequence[DateWindow | None]) -> DataFrame:
+    """``(tenant, key, paid)``: per student key, an array with the ledger total of each window (NULL without payments)."""
+    hits = [flag(paid_in("payment_date", w)) for w in windows]
+    if None not in windows:
+        span = DateWindow(min(w.first for w in windows), max(w.last for w in windows))
+        payments = payments.where(paid_in("payment_date", span))
+    sums = [F.sum(F.when(hit, F.col("fee_amount"))).cast(SUM).alias(f"paid{i}") for i, hit in enumerate(hits)]
+    return payments.groupBy("tenant", key("enroll_no").alias("key")).agg(*sums).select(
+        "tenant", "key", F.array(*[f"paid{i}" for i in range(len(windows))]).alias("paid"))
+
+
 def per_registered_tenant(tenants: DataFrame, per_tenant: DataFrame, zeros: dict) -> DataFrame:
     """One row per registry row with the per-tenant figures, zero-filled."""
     out = tenants.select("tenant").join(per_tenant, "tenant", "left")
@@ -363,6 +376,33 @@ def period_totals(tenants: DataFrame, per_course: DataFrame) -> DataFrame:
     )
 
 
+def current_reports(
+    tenants: DataFrame, students: DataFrame, payments: DataFrame, windows: Mapping[str, DateWindow],
+) -> tuple[DataFrame, DataFrame]:
+    """The periodic report for several periods at once: totals per institute, and students and collections per course.
+
+    Both tables have a ``period`` column. Students and payments are read once for all periods. The label of a
+    period of one day names that day once.
+    """
+    names = {n: w.label() if w.first < w.last else f"{w.first:%d %b %Y}" for n, w in windows.items()}
+    paid = paid_in_periods(payments, list(windows.values()))
+    s = students.select("tenant", key("enroll_no").alias("key"), F.upper("course").alias("course"))
+    per_student = s.join(paid, ["tenant", "key"], "left").groupBy("tenant", "course", "key").agg(
+        *[F.sum(F.get("paid", F.lit(i))).alias(f"paid{i}") for i in range(len(windows))])
+    sums = per_student.groupBy("tenant", "course").agg(
+        F.count(F.lit(1)).alias("total_students"), *[_money_sum(f"paid{i}").alias(f"paid{i}") for i in range(len(windows))])
+    by_period = F.array(*[F.struct(F.lit(name).alias("period"), F.col(f"paid{i}").alias("collected")) for i, name in enumerate(windows)])
+    courses = sums.select("tenant", "course", "total_students", F.explode(by_period).alias("p")).select(
+        "tenant", "p.period", "course", "total_students", "p.collected")
+    labels = F.array(*[F.struct(F.lit(n).alias("period"), F.lit(label).alias("date_range")) for n, label in names.items()])
+    axis = tenants.select("tenant").distinct().select("tenant", F.explode(labels).alias("p")).select("tenant", "p.*")
+    leaders = courses.groupBy("tenant", "period").agg(*leader_aggregates())
+    totals = axis.join(leaders, ["tenant", "period"], "left").select(
+        "tenant", "period", "date_range", F.coalesce("sum_students", F.lit(0)).cast("long").alias("total_students"),
+        F.coalesce("sum_collected", zero()).cast(SUM).alias("total_collected"), *_leader_columns())
+    return totals, courses
+
+
 def learner_activity(
     tenants: DataFrame, students: DataFrame, payments: DataFrame, window: DateWindow | None
 ) -> DataFrame:

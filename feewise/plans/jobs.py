@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feewise.functions.periods import DateWindow, resolve_period
-from feewise.operators import cleaning, insights, ledger, propensity, records, replay, reports
+from feewise.operators import cleaning, insights, ledger, propensity, records, replay, reports, trends
 from feewise.operators import enquiries as enquiry_ops
 from feewise.operators import subscriptions as subs
 from feewise.plans import admin_panel, course_report, dashboard
@@ -406,9 +406,11 @@ def add_enquiries_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def amend_enquiries_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply enquiry edits; status and creation time are kept."""
-    res = enquiry_ops.amend_enquiries(_t(spark, data_dir, "enquiry_requests"), _t(spark, data_dir, "enquiries"))
-    out = publish(spark, out_dir, ("enquiry_amend_decisions", res.decisions), lambda d: {
-        "enquiries": res.enquiries, "rejected_enquiry_amendments": res.rejected})
+    enquiries = _t(spark, data_dir, "enquiries")
+    decisions = enquiry_ops.amendment_decisions(_t(spark, data_dir, "enquiry_requests"), enquiries)
+    out = publish(spark, out_dir, ("enquiry_amend_decisions", decisions), lambda d: {
+        "enquiries": enquiry_ops.amended_enquiries(enquiries, d),
+        "rejected_enquiry_amendments": d.where(F.col("decision") == cleaning.REJECTED)})
     return out.select("tenant", "seq", "id", "decision", "reason")
 
 
@@ -580,6 +582,27 @@ def analytics_dashboard_job(
     return out.drop("range_label")
 
 
+def dashboard_by_period_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None,
+) -> DataFrame:
+    """The dashboard figures for every period that users can pick, with their companion tables."""
+    tenants, students, enquiries = (_t(spark, data_dir, t) for t in ("tenants", "students", "enquiries"))
+    out = dashboard.dashboard_by_period(tenants, students, _t(spark, data_dir, "payments"), enquiries, as_of)
+    return publish(spark, out_dir, ("dashboard_by_period", out), lambda _: {
+        "dashboard_open_enquiries": records.open_enquiries(enquiries),
+        "dashboard_daily": dashboard.daily_by_period(students, as_of)})
+
+
+def current_reports_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None,
+) -> DataFrame:
+    """The periodic report for the day, week and month that ``as_of`` lies in."""
+    totals, courses = reports.current_reports(
+        _t(spark, data_dir, "tenants"), _t(spark, data_dir, "students"), _t(spark, data_dir, "payments"),
+        {p: resolve_period(p, as_of) for p in ("day", "week", "month")})
+    return publish(spark, out_dir, ("current_reports", totals), lambda _: {"current_report_courses": courses})
+
+
 def course_report_job(
     spark: SparkSession, data_dir: str, window: DateWindow | None = REPORT_WINDOW,
     out_dir: str | None = None,
@@ -734,3 +757,28 @@ def fee_defaulters_job(
 def repeat_enquiries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enquiries by people who enquired more than once at the same institute."""
     return insights.repeat_enquiries(_t(spark, data_dir, "enquiries"))
+
+
+# ---------------------------------------------------------------- development over months
+
+
+def subscription_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribing accounts kept, gained, won back and lost per month."""
+    return trends.subscription_retention(_t(spark, data_dir, "invoices"))
+
+
+def intake_collections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each month's intake pays its fees."""
+    return trends.intake_collections(_t(spark, data_dir, "students"), _t(spark, data_dir, "payments"))
+
+
+def course_capacity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrolments per course and month against the institutes' student limits."""
+    return trends.course_capacity(
+        _t(spark, data_dir, "tenants"), _t(spark, data_dir, "settings"), _t(spark, data_dir, "students"))
+
+
+def collection_forecast_job(spark: SparkSession, data_dir: str, start: date = date(2026, 7, 1)) -> DataFrame:
+    """Balances due per month, and what past collection rates say will be collected."""
+    return trends.collection_forecast(
+        _t(spark, data_dir, "tenants"), _t(spark, data_dir, "students"), _t(spark, data_dir, "payments"), start)

@@ -9,7 +9,10 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-from feewise.operators import cleaning, insights, propensity, subscriptions
+from pyspark.sql import functions as F
+
+from feewise.operators import cleaning, insights, propensity, reports, subscriptions
+from feewise.plans import dashboard
 from feewise.sources import exports
 from feewise.sources.schemas import ACCOUNTS, ENQUIRIES, SETTINGS, STUDENTS, TENANTS
 from feewise.sources.tables import read_conformed
@@ -70,3 +73,12 @@ def test_only_known_outcomes_before_the_reference_time_are_learned(spark):
     enquiries = _rows(spark, ENQUIRIES, *[
         {"tenant": "t", "id": i, "name": "N", "status": s, "created_at": T0 + dt.timedelta(days=d)} for i, (s, d) in enumerate(rows)])
     assert {r.id: r.label for r in propensity.labelled(enquiries, T0).collect()} == {0: 1.0, 1: 0.0}
+
+
+def test_dashboard_without_window_agrees_with_learner_activity(spark, odd):
+    tables = [spark.read.parquet(f"{odd}/{t}.parquet") for t in ("tenants", "students", "payments")]
+    # One more course for every student: still the same learners.
+    tables[1] = tables[1].unionByName(tables[1].withColumns({"course": F.lit("SECOND"), "id": F.col("id") + 10 ** 6}))
+    columns = ["tenant", "active_learners", "total_students"]
+    whole = dashboard.dashboard_summary(*tables, None).select(*columns)
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, reports.learner_activity(*tables, None).select(*columns).collect()))
