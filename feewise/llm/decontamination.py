@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feewise.llm.expressions import read_table, settled
+from feewise.llm.expressions import read_table, settled, unused_name, with_row_keys
 
 WORDS = re.compile(r"[^\W_]+")
 
@@ -144,21 +144,21 @@ def passages(docs: DataFrame, id_col: str, text_col: str, vocabulary: dict[str,
     They start every ``half`` words, so any stretch of ``half`` words lies in one as a whole.
     Words are numbers in ``vocabulary``, -1 for others.
     """
-    id_type = dict(docs.dtypes)[id_col]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             numbers, ids, found = [], [], []
-            for doc, text in zip(rows[id_col], rows[text_col], strict=True):
+            for doc, text in zip(rows["id"], rows["text"], strict=True):
                 words = np.array([vocabulary.get(w, -1) for w in words_of(text)], np.int32)
                 for number, group in enumerate(groups):
                     for part in group.passages(words):
                         numbers.append(number)
                         ids.append(doc)
                         found.append(part)
-            yield pd.DataFrame({"group": pd.Series(numbers, dtype="int32"), "id": pd.Series(ids, dtype=rows[id_col].dtype), "words": pd.Series(found, dtype=object)})
+            yield pd.DataFrame({"group": pd.Series(numbers, dtype="int32"), "id": pd.Series(ids, dtype=object), "words": pd.Series(found, dtype=object)})
 
-    return docs.select(id_col, text_col).mapInPandas(cut, f"group int, id {id_type}, words array<int>")
+    # As text, ids keep all their digits beside null ones.
+    return docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).mapInPandas(cut, "group int, id string, words array<int>")
 
 
 class TermSpace:
@@ -232,7 +232,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
                text_col: str = "text") -> DataFrame:
     """Benchmark items in documents: id, ``item_id``, ``share`` of the item found and ``cosine``.
 
-    One row for each document id and item. Items without words and null or empty texts match
+    One row for each document id and item; documents without an id count as one. Items without words and null or empty texts match
     nothing; equal items are all reported, repeated documents once. Extra columns don't
     matter. Item words count over all documents when terms are weighted.
     """
@@ -242,9 +242,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         raise ValueError(f"the benchmark has more than {rules.max_items} items; search it in parts")
     items = [(r["item_id"], words_of(r["text"]), words_of(answer_of(r["text"] or ""))) for r in rows]
     items = [i for i in items if i[1]]
-    schema = f"{id_col} {dict(docs.dtypes)[id_col]}, item_id {dict(benchmark.dtypes)['item_id']}, share double, cosine double"
+    id_type, numbers = dict(docs.dtypes)[id_col], dict(benchmark.dtypes)["item_id"]
     if not items:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], f"{id_col} {id_type}, item_id {numbers}, share double, cosine double")
+    schema = f"{id_col} string, item_id string, share double, cosine double"
     vocabulary = {w: i for i, w in enumerate(sorted({w for _, words, _ in items for w in words}))}
     counts = term_counts(docs, text_col, vocabulary)
     weights = np.log((1 + counts.max()) / (1 + counts)) + 1
@@ -277,7 +278,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
                         text = part["words"].iloc[p].tolist()
                         share = common_length(words, text) / len(words)
                         if share >= rules.min_share and common_length(answer, text) >= rules.min_answer * len(answer):
-                            hits.append((part["id"].iloc[p], item, share, float(cosines[p, i])))
+                            hits.append((part["id"].iloc[p], None if item is None else str(item), share, float(cosines[p, i])))
                 yield pd.DataFrame(hits, columns=[id_col, "item_id", "share", "cosine"])
 
         return search
@@ -291,12 +292,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         basis = latent_basis(own, space, space.vectors([words for _, words, _ in block]))
         some = own.mapInPandas(compared(block, space, basis), schema)
         leaks = some if leaks is None else leaks.union(some)
-    return leaks.groupBy(id_col, "item_id").agg(F.max("share").alias("share"), F.max("cosine").alias("cosine"))
+    return leaks.groupBy(F.col(id_col).cast(id_type).alias(id_col), F.col("item_id").cast(numbers).alias("item_id")).agg(
+        F.max("share").alias("share"), F.max("cosine").alias("cosine"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    return docs.join(find_leaks(docs, benchmark, rules).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that hold a benchmark item, whatever their ids."""
+    row = unused_name(docs, "row")
+    keyed = with_row_keys(docs, row)
+    # Written first, so that Spark knows how few these are before it joins whole texts.
+    found = settled(find_leaks(keyed, benchmark, rules, row).select(row).distinct())
+    return keyed.join(found, row, "left_anti").select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,3 +135,19 @@ def settled(df: DataFrame) -> DataFrame:
     path = job_folder(df.sparkSession, "step")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a text column that names every row alike whenever it is read: its file and place there.
+
+    A table that doesn't come from files is written first.
+    """
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        source = rows.metadataColumn("_metadata")
+        return rows.withColumn(name, F.concat_ws("-", F.hex(F.xxhash64(source["file_path"])), source["row_index"]))
+
+    try:
+        return keyed(df)
+    except AnalysisException:
+        return keyed(settled(df))
