@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feewise.llm.bpe import encode_texts, word_tokenizer
 from feewise.llm.credentials import redact_credentials
 from feewise.llm.decontamination import without_leaks
-from feewise.llm.expressions import read_table, settled, unused_name
+from feewise.llm.expressions import read_table, settled, unused_name, with_row_keys
 from feewise.llm.quality import clean_lines
 from feewise.llm.simhash import near_duplicate_groups
 
@@ -27,12 +27,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of every near-duplicate group: one with the smallest id, or any if none has an id."""
     row = unused_name(docs, "row")
-    # Written before grouping, so that a row has the same number whenever it is read.
-    numbered = settled(docs.withColumn(row, F.monotonically_increasing_id()))
+    keyed = with_row_keys(docs, row)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
-    groups = near_duplicate_groups(numbered.select(place.alias("place"), "text"), id_col="place")
-    first = groups.where("place.row = component_id.row").select(F.col("place.row").alias(row))
-    return numbered.join(first, row, "left_semi").select(*docs.columns)
+    groups = near_duplicate_groups(keyed.select(place.alias("place"), "text"), id_col="place")
+    # Written first, so that Spark knows how few these are before it joins whole texts.
+    copies = settled(groups.where("place.row <> component_id.row").select(F.col("place.row").alias(row)))
+    return keyed.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
