@@ -40,11 +40,11 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("private_key", "-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("code_host", "gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", "xox[abprs]-[A-Za-z0-9-]{20,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    Rule("url_login", r"://[^\s/:@]{1,80}:[^\s/:@]{1,80}@"),
+    Rule("url_login", r"://[^\s/:@]+:[^\s/:@]+@"),
 )
 
 # A query is a disjunction of conjunctions: any one of the sets must be there in full. The

@@ -85,15 +85,17 @@ class LicenceRules:
     """Limits of the scan.
 
     variants: altered copies of each notice to train on. background: documents whose
-    lines stand for ordinary text. min_notice: share of a notice's words and word pairs
-    that a run of lines must hold. min_probability: least confidence, raised when held-out
-    ordinary lines reach it.
+    lines stand for ordinary text. lines: most of their lines to train on. min_notice: share of a
+    notice's words and word pairs that a run of lines must hold. min_probability: least confidence.
+    It is raised until at most a share of max_false of all held-out ordinary lines reach it.
     """
 
     variants: int = 40
     background: int = 300
+    lines: int = 3000
     min_notice: float = 0.7
     min_probability: float = 0.5
+    max_false: float = 0.01
 
 
 def with_pairs(words: list[str]) -> list[str]:
@@ -242,7 +244,7 @@ def train(docs: DataFrame, rules: LicenceRules = LicenceRules(), id_col: str = "
     sample = docs.where(F.col(id_col).isin(chosen)).select(text_col).limit(rules.background).collect()
     ordinary = sorted({p for r in sample for p in ordinary_lines(r[0] or "", rules.min_notice)})
     rng.shuffle(ordinary)
-    ordinary = ordinary[:10 * rules.background]
+    ordinary = ordinary[:rules.lines]
     held, ordinary = ordinary[::4], [p for i, p in enumerate(ordinary) if i % 4]
     rows = [(float(FAMILIES.index(f)), terms_of(altered(n, rng))) for f, notices in NOTICES.items() for n in notices for _ in range(rules.variants)]
     rows += [(0.0, terms_of(p)) for p in ordinary] + [(0.0, terms_of(altered(p, rng))) for p in OTHERS for _ in range(rules.variants)]
@@ -252,7 +254,8 @@ def train(docs: DataFrame, rules: LicenceRules = LicenceRules(), id_col: str = "
     weights = model.coefficientMatrix.toArray()
     fitted = LicenceModel({t: weights[:, i] for i, t in enumerate(counter.vocabulary)}, model.interceptVector.toArray(), 0.0)
     doubts = [fitted.predict(terms_of(p))[1] for p in held]
-    return LicenceModel(fitted.weights, fitted.intercepts, max([rules.min_probability, *(d for d in doubts if d < 0.9)]))
+    reached = float(np.quantile(doubts, 1 - rules.max_false)) if doubts else 0.0
+    return LicenceModel(fitted.weights, fitted.intercepts, max(rules.min_probability, reached))
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, rules: LicenceRules = LicenceRules(), id_col: str = "doc_id",
@@ -262,16 +265,17 @@ def find_licences(docs: DataFrame, model: LicenceModel, rules: LicenceRules = Li
 
     Null and empty texts have none, repeated rows are reported each, extra columns don't matter.
     """
-    id_type = dict(docs.dtypes)[id_col]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = [(doc, *notice) for doc, text in zip(rows[id_col], rows[text_col], strict=True)
+            found = [(doc, *notice) for doc, text in zip(rows["id"], rows["text"], strict=True)
                      for notice in notices_in(text or "", model, rules)]
-            yield pd.DataFrame(found, columns=[id_col, "paragraph", "family", "probability", "notice_share"])
+            yield pd.DataFrame(found, columns=["id", "paragraph", "family", "probability", "notice_share"])
 
-    return docs.select(id_col, text_col).mapInPandas(
-        scan, f"{id_col} {id_type}, paragraph int, family string, probability double, notice_share double")
+    # As text, ids keep all their digits beside null ones.
+    found = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).mapInPandas(
+        scan, "id string, paragraph int, family string, probability double, notice_share double")
+    return found.select(F.col("id").cast(dict(docs.dtypes)[id_col]).alias(id_col), "paragraph", "family", "probability", "notice_share")
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ SHOUT = r"[!?]{2,}"
 SEPARATOR = r"[|»›•·]"
 # The same word four times in a row.
 STUTTER = r"(?:^|[ \t])([^ \t]++)(?:[ \t]++\1){3}(?![^ \t])"
-# Phrases that mark page furniture; a short line made up mostly of them is boilerplate. Longer
+# Phrases that mark page furniture; a line made up mostly of them is boilerplate. Longer
 # forms of a phrase come first.
 BOILERPLATE = (
     "(?:we use|this (?:web)?site uses) cookies(?: to (?:improve|enhance) your (?:browsing )?experience)?",
@@ -27,6 +27,7 @@ BOILERPLATE = (
     "(?:please )?enable javascript", "javascript is (?:disabled|required)", "javascript",
     "all rights reserved", "terms of use", "terms of service", "privacy policy", "log in", "sign in", "sign up",
     "subscribe to(?: our)? newsletter", "subscribe to", "skip to content", "click here", "read more", "share this",
+    "home(?: ?page)?", "about us", "contact(?: us)?", "site ?map", "main menu", "faqs?", "back to top", "(?:next|previous) page",
 )
 FURNITURE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"
 
@@ -37,9 +38,8 @@ class LineRules:
 
     max_symbol_share: symbols per word in a line. max_shout_share: doubled exclamation or
     question marks per word. min_separators: bars, bullets or arrows that make a line a
-    menu, when there is one to every four words at least. boilerplate_chars:
-    longest line that boilerplate phrases condemn. max_boilerplate_share: share of such a line's
-    letters and digits that they may make up. max_lost_share: share of a document's word
+    menu, when there is one to every four words at least. max_boilerplate_share: share of a line's
+    letters and digits that boilerplate phrases may make up. max_lost_share: share of a document's word
     characters that may go with failed lines. min_words: fewest words of a document.
     max_repeat_share: share of words in repeated eight-word windows.
     """
@@ -47,7 +47,6 @@ class LineRules:
     max_symbol_share: float = 0.3
     max_shout_share: float = 0.3
     min_separators: int = 2
-    boilerplate_chars: int = 80
     max_boilerplate_share: float = 0.5
     max_lost_share: float = 0.5
     min_words: int = 20
@@ -109,7 +108,7 @@ def line_passes(line: Column, stutters: Column, rules: LineRules) -> Column:
     # Most lines hold none of these marks, so one look spares them the counting.
     marked = line.rlike(f"{SYMBOL}|{SHOUT}|{SEPARATOR}")
     low = F.lower(line)
-    furniture = (F.length(line) <= rules.boilerplate_chars) & low.rlike(FURNITURE) & (
+    furniture = low.rlike(FURNITURE) & (
         letters(F.regexp_replace(low, FURNITURE, "")) < letters(low) * (1 - rules.max_boilerplate_share))
     # A chance run of one word is no fault; runs all over the line are.
     stuttered = stutters & line.rlike(STUTTER) & (F.regexp_count(line, F.lit(STUTTER)) * 16 >= F.regexp_count(line, F.lit(WORD)))

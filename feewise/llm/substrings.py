@@ -88,7 +88,7 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """Stretches (id, twin, start, n) of strings that start earlier too, for rows (id, twin, body)."""
     id_type = dict(texts.dtypes)["id"]
-    key = f"id {id_type}, twin int"
+    key = f"id {id_type}, twin bigint"
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -132,12 +132,17 @@ def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     Texts count as UTF-8. Earlier means a smaller id, or an earlier start in the same document;
     strings are judged on the texts as given. Null texts count as empty and, like texts shorter
     than ``length``, lose nothing but what repeats within other texts. Rows equal in id and text
-    are one document and all get its result; ids shared by different texts are told apart by
-    a 16-bit hash of the text. Strings are compared by 64-bit hashes. Other columns don't matter.
+    are one document and all get its result; different texts under one id are told apart by
+    a 64-bit hash of the text. Documents without an id come last. Strings are compared by 64-bit
+    hashes. Other columns don't matter.
     """
+    id_type = dict(docs.dtypes)[id_col]
+    last = {"bigint": 2 ** 63 - 1, "int": 2 ** 31 - 1, "string": "\U0010ffff"}[id_type]
     body = F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8")
-    texts = docs.select(F.col(id_col).alias("id"), F.pmod(F.xxhash64(text_col), F.lit(65536)).cast("int").alias("twin"), body.alias("body"))
-    spans = repeated_spans(texts, length).groupBy("id", "twin").agg(
+    # As text, ids keep all their digits beside null ones.
+    texts = docs.select(
+        F.coalesce(id_col, F.lit(last)).alias("id"), F.xxhash64(text_col).alias("twin"), F.col(id_col).cast("string").alias("own"), body.alias("body"))
+    spans = repeated_spans(texts.select("id", "twin", "body"), length).groupBy("id", "twin").agg(
         F.sort_array(F.collect_set(F.struct("start", (F.col("start") + F.col("n") - 1 + length).alias("end")))).alias("spans"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,10 +158,11 @@ def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
                 edges = [0, *(e for span in merged for e in span), len(text)]
                 removed.append([{"start": a, "end": b} for a, b in merged])
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-            yield pd.DataFrame({id_col: rows["id"], "n_bytes": rows["body"].map(len), "removed": removed, "kept": kept})
+            yield pd.DataFrame({"own": rows["own"], "n_bytes": rows["body"].map(len), "removed": removed, "kept": kept})
 
-    return texts.join(spans, ["id", "twin"], "left").mapInPandas(
-        cut, f"{id_col} {dict(docs.dtypes)[id_col]}, n_bytes bigint, removed array<struct<start:int,end:int>>, kept binary")
+    out = texts.join(spans, ["id", "twin"], "left").select("own", "body", "spans").mapInPandas(
+        cut, "own string, n_bytes bigint, removed array<struct<start:int,end:int>>, kept binary")
+    return out.select(F.col("own").cast(id_type).alias(id_col), "n_bytes", "removed", "kept")
 
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
