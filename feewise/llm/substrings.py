@@ -10,7 +10,8 @@ strings mostly share their sample and travel as one stretch, about one for every
 
 - A sample that occurs once can't lie in a repeated string; most text ends here.
 - Stretches with equal content repeat as a whole, so all but the first go.
-- Where stretches around a sample differ, their strings are compared one by one.
+- Where stretches around a sample differ, a string can still be common if the bytes on one side of the
+  sample are. Only the strings of such stretches are compared one by one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feewise.llm.expressions import read_table, settled
@@ -68,10 +69,11 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(after[:size], before[width - 1:width - 1 + size])
 
 
-def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number of strings, sample hash and content hash of every stretch of a text.
+def stretches(text: bytes, length: int) -> tuple[np.ndarray, ...]:
+    """Start, number of strings, sample hash, content hash and hashes of both sides of every stretch of a text.
 
-    A stretch is a run of neighbouring ``length``-byte strings with the same sample.
+    A stretch is a run of neighbouring ``length``-byte strings with the same sample. The sides are
+    the bytes next to the sample, half as many on each side as a string has besides it.
     """
     hashes = StringHashes(text)
     at = np.arange(len(text) - SAMPLE + 1)
@@ -82,7 +84,12 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     count = np.diff(starts, append=len(places))
     sample = places[starts].astype(np.int64)
     content = hashes.of(starts, starts + count - 1 + length) + (sample - starts).astype(np.uint64) * np.uint64(BASE)
-    return starts, count, samples[sample].view(np.int64), content.view(np.int64)
+    side = (length - SAMPLE) // 2
+    left = np.where(sample >= side, hashes.of(np.maximum(sample - side, 0), sample), content)
+    end = sample + SAMPLE + side
+    right = np.where(end <= len(text), hashes.of(sample + SAMPLE, np.minimum(end, len(text))), content)
+    sides = [(h >> np.uint64(32)).astype(np.uint32).view(np.int32) for h in (left, right)]
+    return starts, count, samples[sample].view(np.int64), content.view(np.int64), *sides
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
@@ -93,10 +100,10 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = [stretches(body, length) for body in rows["body"]]
-            columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.empty(0, np.int64)] * 4
+            columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.empty(0, np.int64)] * 6
             many = [len(f[0]) for f in found]
             yield pd.DataFrame({"id": np.repeat(rows["id"].to_numpy(), many), "twin": np.repeat(rows["twin"].to_numpy(), many),
-                                **dict(zip(("start", "n", "sample", "content"), columns, strict=True))})
+                                **dict(zip(("start", "n", "sample", "content", "left", "right"), columns, strict=True))})
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -108,17 +115,21 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     long = texts.where(F.octet_length("body") >= length)
     place = F.struct("id", "twin", "start")
-    pieces = settled(long.mapInPandas(cut, f"{key}, start int, n int, sample bigint, content bigint"))
-    shared = pieces.groupBy("sample").agg(F.count("*").alias("uses")).where("uses > 1").select("sample")
-    hits = settled(pieces.join(shared, "sample"))
-    # The first stretch with each content, and whether its sample has other contents too.
-    contents = settled(hits.groupBy("sample", "content").agg(F.min(place).alias("first")))
-    several = contents.groupBy("sample").agg((F.count("*") > 1).alias("mixed"))
-    earliest = contents.join(several, "sample")
-    judged = settled(hits.join(earliest, ["sample", "content"]).select(
-        "id", "twin", "start", "n", (place == F.col("first")).alias("is_first"), "mixed").where("mixed or not is_first"))
+    pieces = long.mapInPandas(cut, f"{key}, start int, n int, sample bigint, content bigint, left int, right int")
+
+    def several(*columns: str) -> Column:
+        """Whether rows that agree in ``columns`` differ in content."""
+        alike = Window.partitionBy(*columns)
+        return F.min("content").over(alike) != F.max("content").over(alike)
+
+    # All windows start with the sample, so stretches are shuffled once. Equal strings of different stretches
+    # share the sample and one of its sides at least.
+    hits = pieces.withColumn("uses", F.count("*").over(Window.partitionBy("sample"))).where("uses > 1")
+    judged = settled(hits.select(
+        "id", "twin", "start", "n", (place == F.min(place).over(Window.partitionBy("sample", "content"))).alias("is_first"),
+        (several("sample", "left") | several("sample", "right")).alias("mixed")).where("mixed or not is_first"))
     # One by one: only strings of stretches that are the first with their content.
-    parts = judged.where("is_first").groupBy("id", "twin").agg(F.collect_list(F.struct("start", "n")).alias("parts"))
+    parts = judged.where("is_first and mixed").groupBy("id", "twin").agg(F.collect_list(F.struct("start", "n")).alias("parts"))
     single = settled(long.join(parts, ["id", "twin"]).mapInPandas(strings, f"{key}, start int, hash bigint"))
     known = single.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("uses")).where("uses > 1")
     again = single.join(known, "hash").where(place != F.col("first")).select("id", "twin", "start", F.lit(1).alias("n"))
