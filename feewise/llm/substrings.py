@@ -130,9 +130,9 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         (several("sample", "left") | several("sample", "right")).alias("mixed")).where("mixed or not is_first"))
     # One by one: only strings of stretches that are the first with their content.
     parts = judged.where("is_first and mixed").groupBy("id", "twin").agg(F.collect_list(F.struct("start", "n")).alias("parts"))
-    single = settled(long.join(parts, ["id", "twin"]).mapInPandas(strings, f"{key}, start int, hash bigint"))
-    known = single.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("uses")).where("uses > 1")
-    again = single.join(known, "hash").where(place != F.col("first")).select("id", "twin", "start", F.lit(1).alias("n"))
+    single = long.join(parts, ["id", "twin"]).mapInPandas(strings, f"{key}, start int, hash bigint")
+    again = single.withColumn("first", F.min(place).over(Window.partitionBy("hash"))).where(place != F.col("first")).select(
+        "id", "twin", "start", F.lit(1).alias("n"))
     whole = ["id", "twin", "start", "n"]
     return judged.where("not is_first").select(*whole).union(again)
 
