@@ -257,6 +257,11 @@ def _username_error() -> Column:
     ])
 
 
+def signup_errors() -> Column:
+    """The first failing check of each form field of a sign-up, as a list."""
+    return F.array_compact(F.array(_email_error(), _username_error()))
+
+
 def screen_signups(signups: DataFrame, accounts: DataFrame, tenants: DataFrame) -> DataFrame:
     """Check sign-ups against taken names and the e-mail and username rules.
 
@@ -269,7 +274,7 @@ def screen_signups(signups: DataFrame, accounts: DataFrame, tenants: DataFrame)
     s = distinct_requests(signups, ("seq",))
     s = s.withColumns({
         "lname": F.lower("username"),
-        "errors": F.array_compact(F.array(_email_error(), _username_error())),
+        "errors": signup_errors(),
     })
     existing = (
         accounts.select(F.lower("username").alias("lname"))

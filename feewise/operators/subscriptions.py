@@ -9,6 +9,7 @@ hour overdue is -1 day.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -183,14 +184,51 @@ def subscription_revenue(invoices: DataFrame) -> DataFrame:
     )
 
 
+def covered_until(institutes: DataFrame, invoices: DataFrame, as_of: datetime) -> DataFrame:
+    """``institutes`` (of :func:`with_settings`) with the end of the time they paid for, trials included.
+
+    Each successful invoice covers its plan's term from the day it was made; terms never stack.
+    NULL without any.
+    """
+    days = {plan: term[2] for plan, term in RENEWAL_TERMS.items()}
+    monthly = F.coalesce(F.lower("plan_type") == "monthly", F.lit(False))
+    ends = plus_days("created_at", F.when(monthly, days["monthly"]).otherwise(days["yearly"]))
+    paid = invoices.where((F.col("status") == "success") & (F.col("created_at") <= ts_literal(as_of))).groupBy(
+        "tenant", F.col("user").alias("db_user")).agg(F.max(ends).alias("paid_until"))
+    return institutes.join(paid, ["tenant", "db_user"], "left").withColumn(
+        "covered_until", F.greatest("paid_until", "s_trial_end_date"))
+
+
+def unpaid_access(
+    tenants: DataFrame, settings: DataFrame, invoices: DataFrame, payments: DataFrame, as_of: datetime,
+) -> DataFrame:
+    """Institutes that may use the platform beyond the time they paid for, or are locked out within it.
+
+    ``payments_since`` and ``collected_since`` tell what the institute has collected from its students
+    since that time ended.
+    """
+    now = ts_literal(as_of)
+    j = covered_until(with_settings(tenants, settings), invoices, as_of).withColumn("access", access_rule(as_of))
+    covered = F.coalesce(F.col("covered_until") >= now, F.lit(False))
+    allowed = F.col("access") == "allowed"
+    issues = j.withColumn("issue", F.when(allowed & ~covered, "unpaid_access").when(~allowed & covered, "paid_but_blocked")).where(
+        F.col("issue").isNotNull()).select("tenant", "issue", "access", "covered_until")
+    since = F.col("covered_until").isNull() | (F.col("payment_date") > F.col("covered_until"))
+    collected = payments.where(F.col("payment_date") <= now).join(issues.select("tenant", "covered_until"), "tenant").where(
+        since).groupBy("tenant").agg(F.count(F.lit(1)).alias("payments_since"), F.sum("fee_amount").alias("collected_since"))
+    return issues.join(collected, "tenant", "left").select(
+        "tenant", "issue", "access", "covered_until", F.coalesce("payments_since", F.lit(0)).cast("bigint").alias("payments_since"),
+        F.coalesce("collected_since", F.lit(0)).cast("decimal(20,2)").alias("collected_since"))
+
+
 # ---------------------------------------------------------------- changes
 
 
-def _global_ids(rows: DataFrame, existing: DataFrame, name: str = "id") -> DataFrame:
+def _global_ids(rows: DataFrame, existing: DataFrame, name: str = "id", order: Sequence[str] = ("submitted_at", "seq")) -> DataFrame:
     """Platform-wide ids after the highest existing one, by arrival time, then ``seq``."""
     top = existing.agg(F.max("id").alias("__max_id")).withColumn("__all", F.lit(0))
     ranked = position_within(
-        rows.withColumn("__all", F.lit(0)), ["__all"], [F.col("submitted_at").asc_nulls_last(), F.col("seq")], "__pos")
+        rows.withColumn("__all", F.lit(0)), ["__all"], [F.col(c).asc_nulls_last() for c in order], "__pos")
     return ranked.join(top, "__all", "left").withColumn(
         name, (F.coalesce(F.col("__max_id"), F.lit(0)) + F.col("__pos")).cast("long")
     ).drop("__max_id", "__pos", "__all")
@@ -200,6 +238,11 @@ def _tenant_ids(rows: DataFrame, existing: DataFrame, name: str = "id") -> DataF
     return next_ids(rows, existing, name)
 
 
+def opened_accounts(accepted: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The new accounts of accepted sign-ups."""
+    return _global_ids(accepted, accounts).select("id", "username", F.col("submitted_at").alias("created_at"))
+
+
 @dataclass
 class Trials:
     decisions: DataFrame
@@ -232,7 +275,7 @@ def open_trials_from(screened: DataFrame, accounts: DataFrame, tenants: DataFram
         "id", "tenant", F.col("username").alias("db_user"), F.col("submitted_at").alias("created_at"),
         F.col("trial_end").alias("updated_at"), "membership_plan", "membership_payment",
     )
-    new_accounts = _global_ids(acc, accounts).select("id", "username", F.col("submitted_at").alias("created_at"))
+    new_accounts = opened_accounts(acc, accounts)
     new_settings = acc.select(
         "tenant", F.lit(1).cast("long").alias("id"), F.col("username").alias("user"), "email",
         F.lit(None).cast("string").alias("phone"), "membership_plan", "membership_payment",
@@ -255,7 +298,7 @@ def open_trials_from(screened: DataFrame, accounts: DataFrame, tenants: DataFram
     )
 
 
-def renewal_decisions(requests: DataFrame, settings: DataFrame, terms: dict | None = None) -> DataFrame:
+def renewal_terms(requests: DataFrame, terms: dict | None = None) -> DataFrame:
     """One row per confirmed renewal payment with its plan, price, renewal date and invoice number.
 
     ``plan`` exactly 'monthly' buys the monthly term; anything else the yearly one.
@@ -266,8 +309,6 @@ def renewal_decisions(requests: DataFrame, settings: DataFrame, terms: dict | No
     y_name, y_price, y_days = terms["yearly"]
     r = cleaning.distinct_requests(requests.where(F.col("action") == "renew"), ("seq",))
     monthly = F.coalesce(F.col("plan") == "monthly", F.lit(False))
-    known = settings.select("tenant", "user", F.lit(True).alias("settings_matched")).distinct()
-    r = r.join(known, ["tenant", "user"], "left")
     return r.select(
         "seq", "submitted_at", "tenant", "user", "order_id", "payment_id",
         F.when(monthly, F.lit(m_name)).otherwise(F.lit(y_name)).alias("plan_type"),
@@ -277,10 +318,17 @@ def renewal_decisions(requests: DataFrame, settings: DataFrame, terms: dict | No
             F.lit("INV-"), F.date_format("submitted_at", "yyyyMMdd"), F.lit("-"),
             F.upper(F.substring("payment_id", 1, 6)),
         ).alias("invoice_number"),
-        F.coalesce(F.col("settings_matched"), F.lit(False)).alias("settings_matched"),
     )
 
 
+def renewal_decisions(requests: DataFrame, settings: DataFrame, terms: dict | None = None) -> DataFrame:
+    """The renewals of :func:`renewal_terms`, each with whether its account has settings."""
+    known = settings.select("tenant", "user", F.lit(True).alias("settings_matched")).distinct()
+    r = renewal_terms(requests, terms)
+    return r.join(known, ["tenant", "user"], "left").select(
+        *r.columns, F.coalesce(F.col("settings_matched"), F.lit(False)).alias("settings_matched"))
+
+
 def renewed_settings(settings: DataFrame, decisions: DataFrame) -> DataFrame:
     """Settings with the latest renewal per account applied."""
     latest = decisions.where(F.col("settings_matched")).groupBy("tenant", "user").agg(
@@ -436,6 +484,18 @@ def judge_registry_request(
     return state, (failure,)
 
 
+def registry_forms(requests: DataFrame) -> DataFrame:
+    """Distinct registry requests with the upper-cased name, the payment and the first failure of their form."""
+    actions = ("registry_add", "registry_update", "registry_delete")
+    r = cleaning.distinct_requests(requests.where(F.col("action").isin(*actions)), ("seq",))
+    gives_form = F.col("action") != "registry_delete"
+    payment = parse_decimal("membership_payment").try_cast("decimal(10,2)")
+    return r.withColumns({"name": F.upper("tenant"), "payment": payment, "failure": cleaning.first_failure([
+        (gives_form & (is_empty("tenant") | is_empty("db_user") | is_empty("membership_plan")), "missing_field"),
+        (gives_form & (payment.isNull() | (payment <= 0)), "invalid_payment"),
+    ])})
+
+
 def registry_decisions(requests: DataFrame, tenants: DataFrame) -> DataFrame:
     """Administrator add, update and delete requests, judged in ``seq`` order.
 
@@ -447,14 +507,7 @@ def registry_decisions(requests: DataFrame, tenants: DataFrame) -> DataFrame:
     Requests that can touch the same rows or names, also by way of others, form a group. Groups
     don't affect each other, so each is replayed by itself.
     """
-    actions = ("registry_add", "registry_update", "registry_delete")
-    r = cleaning.distinct_requests(requests.where(F.col("action").isin(*actions)), ("seq",))
-    gives_form = F.col("action") != "registry_delete"
-    payment = parse_decimal("membership_payment").try_cast("decimal(10,2)")
-    r = r.withColumns({"name": F.upper("tenant"), "payment": payment, "failure": cleaning.first_failure([
-        (gives_form & (is_empty("tenant") | is_empty("db_user") | is_empty("membership_plan")), "missing_field"),
-        (gives_form & (payment.isNull() | (payment <= 0)), "invalid_payment"),
-    ])})
+    r = registry_forms(requests)
     stored = tenants.select(F.col("id").alias("config_id"), F.upper("tenant").alias("name"))
     row, name = F.concat(F.lit("row:"), F.col("config_id")), F.concat(F.lit("name:"), F.col("name"))
     renames = r.where(F.col("failure").isNull() & (F.col("action") == "registry_update")).select("config_id", "name")
@@ -468,14 +521,17 @@ def registry_decisions(requests: DataFrame, tenants: DataFrame) -> DataFrame:
         "decision", cleaning.decision(F.col("reason")))
 
 
-def registry_after(tenants: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The registry after accepted changes: updates by last ``seq``, deletes final, adds appended."""
+def registry_after(tenants: DataFrame, decisions: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
+    """The registry after accepted changes: the last update by ``order`` holds, deletes are final, adds appended.
+
+    Accepted sign-ups among the decisions are appended too, with the end of their trial.
+    """
     acc = decisions.where(F.col("decision") == cleaning.ACCEPTED)
     is_update = F.col("action") == "registry_update"
-    changes = acc.where(F.col("action") != "registry_add").groupBy("config_id").agg(
+    changes = acc.where(F.col("action").isin("registry_update", "registry_delete")).groupBy("config_id").agg(
         F.max_by(
             F.when(is_update, F.struct("tenant", "db_user", "membership_plan", "payment", "submitted_at")),
-            F.when(is_update, F.col("seq")),
+            F.when(is_update, F.struct(*order)),
         ).alias("u"),
         F.max(F.col("action") == "registry_delete").alias("deleted"),
     )
@@ -489,12 +545,13 @@ def registry_after(tenants: DataFrame, decisions: DataFrame) -> DataFrame:
         "membership_payment": F.when(hit, F.col("u.payment")).otherwise(F.col("membership_payment")),
         "updated_at": F.when(hit, F.col("u.submitted_at")).otherwise(F.col("updated_at")),
     }).select(*TENANTS.names)
-    adds = acc.where(F.col("action") == "registry_add").select(
-        "seq", "submitted_at", "tenant", "db_user", F.col("submitted_at").alias("created_at"),
-        F.lit(None).cast("timestamp_ntz").alias("updated_at"), "membership_plan",
+    arrival = list(dict.fromkeys(("submitted_at", *order)))
+    adds = acc.where(F.col("action").isin("registry_add", "signup")).select(
+        *arrival, "tenant", "db_user", F.col("submitted_at").alias("created_at"),
+        F.when(F.col("action") == "signup", plus_days("submitted_at", TRIAL_DAYS)).alias("updated_at"), "membership_plan",
         F.col("payment").alias("membership_payment"),
     )
-    added = _global_ids(adds, tenants).select(*TENANTS.names)
+    added = _global_ids(adds, tenants, order=arrival).select(*TENANTS.names)
     return t.unionByName(added)
 
 

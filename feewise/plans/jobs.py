@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feewise.functions.periods import DateWindow, resolve_period
-from feewise.operators import cleaning, insights, ledger, propensity, records, replay, reports, trends
+from feewise.operators import account_replay, cleaning, insights, ledger, matching, prices, propensity, records, replay, reports, trends
 from feewise.operators import enquiries as enquiry_ops
 from feewise.operators import subscriptions as subs
 from feewise.plans import admin_panel, course_report, dashboard
 from feewise.plans.publish import publish, settled, write_table
 from feewise.session import job_folder
 from feewise.streaming import payments as stream_payments
-from feewise.sources import exports, request_logs
+from feewise.sources import exports, request_logs, screening
 from feewise.sources.schemas import SCHEMAS
 from feewise.sources.tables import read_conformed, read_table, registered_only, table_path
 
@@ -558,6 +558,23 @@ def apply_registry_changes_job(spark: SparkSession, data_dir: str, out_dir: str
     return out.select("tenant", "db_user", "membership_plan", "membership_payment")
 
 
+def replay_accounts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all sign-ups and account requests in arrival order; returns each institute's plan and renewal date."""
+    tenants, accounts, settings, requests = (_t(spark, data_dir, t) for t in ("tenants", "accounts", "settings", "account_requests"))
+    changes = account_replay.account_decisions(_t(spark, data_dir, "signups"), requests, tenants, accounts)
+    # Written in any case: registry and settings both follow from the same decisions.
+    base = out_dir or job_folder(spark, "replay_accounts")
+    d = publish(spark, base, ("account_decisions", account_replay.all_decisions(changes, requests)), lambda _: {}, partition_by=())
+    registry, current = account_replay.registry_after(tenants, d), account_replay.settings_after(settings, d)
+    if out_dir is not None:
+        invoices = _t(spark, data_dir, "invoices")
+        registry = publish(spark, out_dir, ("tenants", registry), lambda _: {
+            "accounts": account_replay.accounts_after(accounts, d), "invoices": account_replay.renewal_invoices(invoices, d)},
+            partition_by=())
+        current = publish(spark, out_dir, ("settings", current), lambda _: {}, partition_by=())
+    return account_replay.institutes_with_plan(registry, current)
+
+
 # ---------------------------------------------------------------- composite reports
 
 
@@ -669,6 +686,13 @@ def consolidate_tenant_tables_job(spark: SparkSession, data_dir: str, out_dir: s
     )
 
 
+def screen_snapshots_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows that a database would refuse; with ``out_dir`` they are set aside and the other rows written."""
+    tables = {t: _t(spark, data_dir, t) for t in screening.SCREENED_TABLES}
+    return publish(spark, out_dir, ("refused_rows", screening.refused_rows(tables)),
+                   lambda refused: screening.split_refused(tables, refused))
+
+
 def ingest_request_logs_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land every request log (distinct requests, quarantined rows) and report volumes."""
     logs = request_logs.land_logs(spark, data_dir)
@@ -759,6 +783,22 @@ def repeat_enquiries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.repeat_enquiries(_t(spark, data_dir, "enquiries"))
 
 
+def course_price_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each institute's median course fees beside those of the other institutes."""
+    return prices.course_price_comparison(_t(spark, data_dir, "students"))
+
+
+def unpaid_access_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Institutes with access they haven't paid for, or without access they have paid for."""
+    return subs.unpaid_access(*(_t(spark, data_dir, t) for t in ("tenants", "settings", "invoices", "payments")), as_of)
+
+
+def identify_unknown_students_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The students probably meant by payments, edits and deletions that name none."""
+    return matching.identify_unknown_students(
+        *(_t(spark, data_dir, t) for t in ("payment_requests", "student_requests", "students")))
+
+
 # ---------------------------------------------------------------- development over months
 
 

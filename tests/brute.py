@@ -7,6 +7,7 @@ operators, which work on whole tables at once.
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
@@ -435,3 +436,63 @@ def replay_requests(student_requests: list[dict], payment_requests: list[dict],
         reasons[log, t, seq] = why
     return [(t, s["enroll_no"], s["total_fees"], s["fees"], s["balance_fees"], ledger.get((t, k), Decimal(0)))
             for (t, k), s in held.items()], reasons
+
+
+def replay_accounts(signups: list[dict], requests: list[dict], tenants: list[dict], accounts: list[dict], settings: list[dict]) -> tuple[list, dict]:
+    """All sign-ups and account requests one after the other: institutes with their plans, and every reason."""
+    rows = {t["id"]: (t["tenant"], t["db_user"]) for t in tenants}
+    names = {a["username"].lower() for a in accounts}
+    cols = (*SETTABLE, "next_renewal_date")
+    held = {(s["tenant"], s["user"]): {c: s[c] for c in cols} for s in settings}
+    fresh = {c: None for c in cols} | {
+        "logo_path": "image/default_logo.png", "membership_plan": "Trial", "membership_payment": Decimal("0.00"), "payment_status": "inactive"}
+    events = [(r["submitted_at"], 1, r["seq"], r) for r in distinct(signups, ("seq",))]
+    events += [(r["submitted_at"], 2, r["seq"], r) for r in distinct(requests, ("seq",))]
+    reasons = {}
+    for at, log, seq, r in sorted(events, key=lambda e: e[:3]):
+        why = None
+        if log == 1:
+            name = r["username"]
+            errors = [e for e in (_email_error(r["email"]), _username_error(name)) if e]
+            if name is not None and (name.lower() in names or any(u.lower() == name.lower() for _, u in rows.values())):
+                why = "username_taken"
+            elif errors:
+                why = ",".join(errors)
+            elif any(t.lower() == "db_" + name.lower() for t, _ in rows.values()):
+                why = "institute_taken"
+            else:
+                k = ("db_" + name.lower(), name)
+                rows["signup", seq] = k
+                names.add(name.lower())
+                held[k] = fresh | {"email": r["email"], "payment_status": "active"}
+        elif r["action"] == "renew":
+            k = (r["tenant"], r["user"])
+            if k in held:
+                monthly = r["plan"] == "monthly"
+                held[k] |= {"membership_plan": "Monthly" if monthly else "Yearly", "payment_status": "active",
+                            "next_renewal_date": at + timedelta(days=30 if monthly else 365)}
+        elif r["action"] == "settings":
+            a = amount(r["membership_payment"])
+            listed = r["set_columns"] or []
+            if "membership_payment" in listed and r["membership_payment"] is not None and (a is None or a < 0):
+                why = "invalid_payment"
+            else:
+                held.setdefault((r["tenant"], r["user"]), dict(fresh)).update({c: r[c] for c in listed if c in SETTABLE})
+        else:
+            act, cid, pay = r["action"], r["config_id"], amount(r["membership_payment"])
+            me = ("add", seq) if act == "registry_add" else cid
+            if act != "registry_delete" and not all(r[f] for f in ("tenant", "db_user", "membership_plan")):
+                why = "missing_field"
+            elif act != "registry_delete" and (pay is None or pay <= 0):
+                why = "invalid_payment"
+            elif act != "registry_add" and cid not in rows:
+                why = "deleted" if cid in {t["id"] for t in tenants} else "unknown_config"
+            elif act == "registry_delete":
+                del rows[cid]
+            elif any(k != me and t.upper() == r["tenant"].upper() for k, (t, _) in rows.items()):
+                why = "name_taken"
+            else:
+                rows[me] = k = (r["tenant"], r["db_user"])
+                held.setdefault(k, dict(fresh))["membership_plan"] = r["membership_plan"]
+        reasons[log, seq] = why
+    return [(*k, *[held.get(k, {}).get(c) for c in ("membership_plan", "payment_status", "next_renewal_date")]) for k in rows.values()], reasons
