@@ -1,10 +1,10 @@
 """Search for credentials in texts by way of a trigram index.
 
 Every rule is a regular expression. From each one a Boolean trigram query is derived: the
-three-letter sequences that any match must contain. The index is partitioned like the
-documents, so each document row carries its own postings: which of the rules' trigrams it
-holds. Intersecting these answers the queries, and only the candidates are verified with
-the regular expression itself. Rules without mandatory trigrams scan every text.
+three-letter sequences that any match must contain. An inverted index lists the documents of every
+such trigram, as bitmaps over blocks of rows. Intersecting these answers the queries, and only the
+candidates are verified with the regular expression itself. Rules without mandatory trigrams scan
+every text.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feewise.llm.expressions import count_kind, let, masked, read_table, regex_spans, span_text
+from feewise.llm.expressions import (
+    count_kind, has_bit, let, masked, read_table, regex_spans, settled, span_text, unused_name, with_bitmap_places,
+)
 
 # Most alternative spellings that are followed through one pattern.
 MAX_SPELLINGS = 32
@@ -114,41 +116,47 @@ def trigram_query(pattern: str) -> Query:
     return _query(patterns.parse(pattern))
 
 
-def postings(text: Column, trigrams: list[str]) -> Column:
-    """Those of ``trigrams`` that the lower-cased text holds."""
-    return let(F.lower(text), lambda low: F.filter(F.array(*[F.lit(t) for t in trigrams]), lambda t: F.contains(low, t)))
+def trigram_index(docs: DataFrame, text_col: str, block: str, bit: str, trigrams: list[str]) -> DataFrame:
+    """Postings: for each of ``trigrams`` and each block of rows, a bitmap of the rows whose lower-cased text has it."""
+    held = let(F.lower(text_col), lambda low: F.filter(F.array(*[F.lit(t) for t in trigrams]), lambda t: F.contains(low, t)))
+    return docs.select(F.col(block).alias("block"), F.col(bit).alias("bit"), F.explode(held).alias("trigram")).groupBy(
+        "block", "trigram").agg(F.bitmap_construct_agg("bit").alias("rows"))
+
+
+def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
+    """For each block, ``found``: a bitmap for each rule of the rows that answer its query."""
+    terms = [(kind, i, len(every), t) for kind, query in queries.items() for i, every in enumerate(sorted(query, key=sorted)) for t in every]
+    needed = index.sparkSession.createDataFrame(terms, "kind string, option int, size int, trigram string")
+    full = index.join(needed, "trigram").groupBy("block", "kind", "option", "size").agg(
+        F.bitmap_and_agg("rows").alias("rows"), F.count(F.lit(1)).alias("present")).where(F.col("present") == F.col("size"))
+    either = full.groupBy("block", "kind").agg(F.bitmap_or_agg("rows").alias("rows"))
+    return either.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("kind", "rows"))).alias("found"))
 
 
 def find_credentials(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
     """``docs`` with ``spans``, every credential as (kind, start, end, value).
 
     Offsets count code points, ends are exclusive, and matches of one kind don't overlap. A
-    column named ``spans`` is replaced, as is one named ``postings``, which is dropped. Null
-    and empty texts have no spans; repeated rows are searched one by one.
+    column named ``spans`` is replaced. Null and empty texts have no spans; repeated rows are
+    searched one by one. The candidates, one bit for each rule and document, are written under the
+    session's checkpoint folder.
     """
-    text = F.col(text_col)
-    queries = {r.kind: trigram_query(r.pattern) for r in rules}
-    grams = sorted({t for q in queries.values() for s in q for t in s})
-
-    def holds(query: Query) -> Column | None:
-        if query == ANYTHING:
-            return None
-        every = [F.size(F.array_except(F.array(*[F.lit(t) for t in sorted(s)]), F.col("postings"))) == 0
-                 for s in sorted(query, key=sorted)]
-        found = every[0]
-        for one in every[1:]:
-            found = found | one
-        return found
+    queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern)) != ANYTHING}
+    block, bit, found = (unused_name(docs, n) for n in ("block", "bit", "found"))
+    placed = with_bitmap_places(docs, block, bit)
+    index = trigram_index(placed, text_col, block, bit, sorted({t for q in queries.values() for every in q for t in every}))
+    # Written first, so that Spark knows their size before it joins whole texts.
+    answers = settled(candidates(index, queries)).withColumnsRenamed({"block": block, "found": found})
 
     def spans(rule: Rule) -> Column:
-        found = regex_spans(text, rule.pattern, rule.kind, holds(queries[rule.kind]))
+        maybe = has_bit(F.col(found)[rule.kind], F.col(bit)) if rule.kind in queries else None
+        hits = regex_spans(F.col(text_col), rule.pattern, rule.kind, maybe)
         if rule.min_secret > 1:
-            found = F.filter(found, lambda s: F.length(
+            hits = F.filter(hits, lambda s: F.length(
                 F.regexp_extract(s["value"], rule.pattern, rule.secret_group)) >= rule.min_secret)
-        return found
+        return hits
 
-    indexed = docs.withColumn("postings", F.coalesce(postings(text, grams), F.array().cast("array<string>")))
-    return indexed.withColumn("spans", F.concat(*[spans(r) for r in rules])).drop("postings")
+    return placed.join(answers, block, "left").withColumn("spans", F.concat(*[spans(r) for r in rules])).drop(block, bit, found)
 
 
 def redact_credentials(docs: DataFrame, mask: str = "[SECRET]", rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -137,17 +137,34 @@ def settled(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _with_source(df: DataFrame, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """``df`` with columns made from each row's file and place there; a table not read from files is written first."""
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(columns(rows.metadataColumn("_metadata")))
+
+    try:
+        return placed(df)
+    except AnalysisException:
+        return placed(settled(df))
+
+
 def with_row_keys(df: DataFrame, name: str) -> DataFrame:
     """``df`` with a text column that names every row alike whenever it is read: its file and place there.
 
     A table that doesn't come from files is written first.
     """
+    return _with_source(df, lambda source: {name: F.concat_ws("-", F.hex(F.xxhash64(source["file_path"])), source["row_index"])})
 
-    def keyed(rows: DataFrame) -> DataFrame:
-        source = rows.metadataColumn("_metadata")
-        return rows.withColumn(name, F.concat_ws("-", F.hex(F.xxhash64(source["file_path"])), source["row_index"]))
 
-    try:
-        return keyed(df)
-    except AnalysisException:
-        return keyed(settled(df))
+def with_bitmap_places(df: DataFrame, block: str, bit: str) -> DataFrame:
+    """``df`` with each row's place in a set of bitmaps: a block of neighbouring rows of one file, and a bit there."""
+    return _with_source(df, lambda source: {
+        block: F.struct(F.xxhash64(source["file_path"]).alias("file"), F.bitmap_bucket_number(source["row_index"] + 1).alias("part")),
+        bit: F.bitmap_bit_position(source["row_index"] + 1)})
+
+
+def has_bit(bitmap: Column, bit: Column) -> Column:
+    """Whether ``bit`` is set in a bitmap made by ``bitmap_construct_agg``; false for a null bitmap."""
+    byte = F.conv(F.hex(F.substring(bitmap, (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
