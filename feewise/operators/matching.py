@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feewise.functions.text import key, strip
 from feewise.operators.cleaning import distinct_requests, student_keys
+from feewise.plans.publish import settled
 
 
 def compact(number: Column) -> Column:
@@ -14,14 +15,12 @@ def compact(number: Column) -> Column:
     return F.upper(F.regexp_replace(number, r"(?U)\s+", ""))
 
 
-def shortened(number: str) -> Column:
-    """The text itself (``at`` 0) and every text left by leaving out one character, with that character."""
-    text = F.col(number)
-    return F.transform(F.sequence(F.lit(0), F.length(text)), lambda i: F.struct(
-        i.alias("at"),
-        F.when(i > 0, F.substring(text, i, F.lit(1))).otherwise("").alias("dropped"),
-        F.when(i > 0, F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text)))).otherwise(text)
-        .alias("rest")))
+def shortened(rows: DataFrame, number: str) -> DataFrame:
+    """Every row with its number whole (``at`` 0), and once for each character left out, with the ``rest``."""
+    text, at = F.col(number), F.col("at")
+    return rows.withColumn("at", F.explode(F.sequence(F.lit(0), F.length(text)))).withColumns({
+        "dropped": F.when(at > 0, F.substring(text, at, F.lit(1))).otherwise(""),
+        "rest": F.concat(F.substring(text, F.lit(1), at - 1), F.substring(text, at + 1, F.length(text)))})
 
 
 def unknown_requests(payment_requests: DataFrame, student_requests: DataFrame, students: DataFrame) -> DataFrame:
@@ -30,7 +29,8 @@ def unknown_requests(payment_requests: DataFrame, student_requests: DataFrame, s
         "tenant", F.lit("payment").alias("log"), "seq", "enroll_no", key("enroll_no").alias("key"))
     changes = distinct_requests(student_requests.where(F.col("action").isin("amend", "delete"))).select(
         "tenant", F.lit("student").alias("log"), "seq", "enroll_no", key(strip("enroll_no")).alias("key"))
-    return payments.union(changes).join(student_keys(students), ["tenant", "key"], "left_anti").select(
+    # Both sides are shuffled: the keys of all students fit into no broadcast once there are many.
+    return payments.union(changes).join(student_keys(students).hint("merge"), ["tenant", "key"], "left_anti").select(
         "tenant", "log", "seq", compact(F.col("enroll_no")).alias("number"))
 
 
@@ -41,17 +41,20 @@ def identify_unknown_students(payment_requests: DataFrame, student_requests: Dat
     slip apart become equal when at most one character is left out of each, so an equality join
     finds every such pair, and the places of those characters tell whether it is one slip. White
     space and case don't count. Requests without a number get no suggestion.
+
+    The shortened numbers take many times the space that Spark expects of the students table, so
+    that join never broadcasts them.
     """
-    unknown = unknown_requests(payment_requests, student_requests, students)
+    unknown = settled(unknown_requests(payment_requests, student_requests, students), "unknown-requests")
     typed = unknown.where(F.col("number") != "").select("tenant", "number").distinct()
-    typed = typed.select("tenant", "number", F.inline(shortened("number")))
+    typed = shortened(typed, "number")
     held = students.select("tenant", "id", "enroll_no", compact(F.col("enroll_no")).alias("held_number"))
-    held = held.select("tenant", "id", "enroll_no", F.inline(shortened("held_number"))).withColumnsRenamed(
+    held = shortened(held, "held_number").drop("held_number").withColumnsRenamed(
         {"at": "held_at", "dropped": "held_dropped"})
     at, held_at = F.col("at"), F.col("held_at")
     swapped = (F.abs(at - held_at) == 1) & (F.col("dropped") == F.col("held_dropped"))
     one_slip = (F.least(at, held_at) == 0) | (at == held_at) | swapped
-    pairs = typed.join(held, ["tenant", "rest"]).where(one_slip).groupBy("tenant", "number", "id", "enroll_no").agg(
+    pairs = typed.join(held.hint("merge"), ["tenant", "rest"]).where(one_slip).groupBy("tenant", "number", "id", "enroll_no").agg(
         F.min(F.when(F.greatest(at, held_at) == 0, 0).otherwise(1)).alias("changes"))
     levels = pairs.groupBy("tenant", "number", "changes").agg(
         F.count(F.lit(1)).alias("candidates"), F.max("enroll_no").alias("enroll_no"))

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
+from pyspark.sql import functions as F
+
+from feewise.operators.matching import identify_unknown_students
 from feewise.plans import jobs
 
 
@@ -23,3 +28,12 @@ def test_cohort_window_is_pushed_and_columns_pruned(spark, sf001):
     assert scans, plan
     assert "GreaterThanOrEqual(date_of_join" in scans[0]
     assert "mobile_number1" not in scans[0] and "address1" not in scans[0]
+
+
+def test_shortened_numbers_are_never_broadcast(spark):
+    # Small tables, which Spark would broadcast if it were free to choose.
+    students = spark.range(50).select(
+        F.concat(F.lit("t"), F.col("id") % 2).alias("tenant"), "id", F.concat(F.lit("E"), F.col("id").cast("string")).alias("enroll_no"))
+    payments = students.select("tenant", F.col("id").alias("seq"), F.concat("enroll_no", F.lit("X")).alias("enroll_no"))
+    out = identify_unknown_students(payments, payments.withColumn("action", F.lit("amend")), students)
+    assert re.search(r"SortMergeJoin(\([^)]*\))? \[tenant#\d+, rest#\d+\]", _plan(out))
