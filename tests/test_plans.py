@@ -37,3 +37,9 @@ def test_shortened_numbers_are_never_broadcast(spark):
     payments = students.select("tenant", F.col("id").alias("seq"), F.concat("enroll_no", F.lit("X")).alias("enroll_no"))
     out = identify_unknown_students(payments, payments.withColumn("action", F.lit("amend")), students)
     assert re.search(r"SortMergeJoin(\([^)]*\))? \[tenant#\d+, rest#\d+\]", _plan(out))
+
+
+def test_dashboard_never_aggregates_by_student_and_course(spark, sf001):
+    keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", _plan(jobs.dashboard_by_period_job(spark, sf001)))
+    assert any("course#" in k for k in keys)
+    assert not [k for k in keys if "course#" in k and "key#" in k]
