@@ -45,8 +45,8 @@ COURSE_REPORT_HEADERS = {
 }
 
 
-# Most files that one institute's export is split into.
-FILES_PER_TENANT = 8
+# About as many rows go into a file; an institute with fewer gets a single file.
+ROWS_PER_FILE = 100_000
 
 
 def write_csv(df: DataFrame, path: str, headers: dict[str, str], one_file_per_tenant: bool = False,
@@ -57,9 +57,15 @@ def write_csv(df: DataFrame, path: str, headers: dict[str, str], one_file_per_te
     folder's contents as a whole, institutes that are no longer exported included.
     """
     out = df.select("tenant", *[F.col(c).cast("string").alias(h) for c, h in headers.items()])
-    # A few files per institute however many tasks there are; large institutes are split.
-    split = [] if one_file_per_tenant else [F.pmod(F.xxhash64(*[F.col(f"`{h}`") for h in headers.values()]), F.lit(FILES_PER_TENANT))]
-    out = out.repartition("tenant", *split)
+    split = []
+    if not one_file_per_tenant:
+        # Only large institutes are split, so this table stays short.
+        large = df.groupBy("tenant").agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_FILE).alias("__files")).where("__files > 1")
+        out = out.join(F.broadcast(large), "tenant", "left")
+        split = [F.pmod(F.xxhash64(*[F.col(f"`{h}`") for h in headers.values()]), F.coalesce("__files", F.lit(1)))]
+    # Creating files takes longer than filling them. With a fixed number Spark doesn't merge small partitions into few tasks.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = out.repartition(tasks, "tenant", *split).drop("__files")
     out.write.mode("overwrite" if replace else "errorifexists").option(
         "partitionOverwriteMode", "static").options(**CSV_OPTIONS).partitionBy("tenant").csv(path)
 

@@ -45,6 +45,18 @@ def test_csv_export_reads_back_unchanged(spark, scratch_dir):
         exports.export_students(students, path, course="python")
 
 
+def test_only_large_institutes_are_split_into_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(exports, "ROWS_PER_FILE", 30)
+    # Made-up names.
+    rows = [_student(tenant=t, id=i, enroll_no=f"E{i}", name=f"N{i}") for t, n in (("small", 30), ("large", 100)) for i in range(n)]
+    path = os.path.join(scratch_dir, "students_csv")
+    exports.export_students(spark.createDataFrame(rows, STUDENTS), path)
+    files = {t: [f for f in os.listdir(os.path.join(path, f"tenant={t}")) if f.endswith(".csv")] for t in ("small", "large")}
+    assert len(files["small"]) == 1 and 1 < len(files["large"]) <= 4
+    back = exports.read_export(spark, path, exports.STUDENT_HEADERS).groupBy("tenant").count().collect()
+    assert {r.tenant: r["count"] for r in back} == {"small": 30, "large": 100}
+
+
 def test_course_report_export_has_one_file_per_tenant_and_plain_money(spark, sf001, scratch_dir):
     path = os.path.join(scratch_dir, "course_report")
     rows = jobs.export_course_report_job(spark, sf001, out_dir=path)
