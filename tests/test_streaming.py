@@ -10,6 +10,10 @@ import datetime as dt
 import os
 import time
 from decimal import Decimal
+from types import SimpleNamespace
+
+from pyspark.sql import Row
+from pyspark.sql import types as T
 
 from feewise.operators import ledger
 from feewise.sources.schemas import PAYMENT_REQUESTS, STUDENTS
@@ -81,3 +85,38 @@ def test_a_late_request_can_turn_an_acceptance_round(spark, scratch_dir):
     out = sp.run_backfill(spark, _students(spark), paths)
     assert {r.seq: r.decision for r in out.collect()} == {1: "accepted", 2: "rejected"}
     assert [r.bill_number for r in sp.current_ledger(spark, paths).collect()] == ["B1"]
+
+
+class _Kept:
+    """State of one slice, held in memory."""
+
+    def __init__(self):
+        self.value, self.rows = None, []
+
+    def getValueState(self, name, schema):
+        return self
+
+    def getListState(self, name, schema):
+        return SimpleNamespace(get=lambda: iter(self.rows), appendList=self.rows.extend)
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_students_of_one_slice_are_posted_apart():
+    fields = T.StructType([T.StructField(c, T.StringType()) for c in sp.JUDGED])
+    postings = sp.StudentPostings(fields)
+    postings.init(_Kept())
+
+    def post(*requests):
+        rows = [Row(*fields.names)("t1", student, seq, 0, 100, cents, True) for student, seq, cents in requests]
+        return [(r.key, r.seq, r.accepted, r.paid_cents) for r in postings.handleInputRows((0,), iter(rows), None)]
+
+    assert post(("E1", 3, 60), ("E2", 2, 90), ("E1", 5, 30)) == [("E1", 3, True, 60), ("E1", 5, True, 90), ("E2", 2, True, 90)]
+    # A late request of E1 changes nothing for E2, whose next one goes on from what is paid.
+    assert post(("E2", 4, 10), ("E1", 1, 50)) == [
+        ("E2", 4, True, 100), ("E1", 1, True, 50), ("E1", 3, False, 50), ("E1", 5, True, 80)]
+    assert post(("E2", 4, 10), ("E1", 6, 20)) == [("E1", 6, True, 100)]
