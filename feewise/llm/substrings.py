@@ -28,6 +28,7 @@ from feewise.llm.expressions import read_table, settled
 SAMPLE = 40  # bytes of a cover sample
 BASE = 0x9E3779B97F4A7C15  # any odd number
 LOW = np.uint64(0xFFFFFFFF)
+ROWS_AT_ONCE = 2000  # texts whose stretches a task holds together
 
 
 class StringHashes:
@@ -92,18 +93,50 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     return starts, count, samples[sample].view(np.int64), content.view(np.int64), *sides
 
 
+def later_copies(content: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which stretches have the content of one at a smaller place."""
+    order = np.lexsort((place, content))
+    content, place = content[order], place[order]
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = content[1:] != content[:-1]
+    later = np.empty(len(order), bool)
+    later[order] = place > place[is_new][np.cumsum(is_new) - 1]
+    return later
+
+
+def batch_stretches(rows: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Stretches of a batch of texts (id, twin, body), found copies of one in the same batch having a negative ``n``.
+
+    Such copies are settled: neighbours become one stretch, and each gets a sample of its own, so that
+    one passage in very many texts doesn't gather in one place.
+    """
+    found = [stretches(body, length) for body in rows["body"]]
+    text = np.repeat(np.arange(len(rows)), [len(f[0]) for f in found])
+    start, n, sample, content, left, right = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.empty(0, np.int64)] * 6
+    rank = rows.groupby(["id", "twin"]).ngroup().to_numpy(np.int64)
+    later = later_copies(content, (rank[text] << 32) + start)
+    heads = np.ones(len(text), bool)
+    heads[1:] = ~(later[1:] & later[:-1] & (text[1:] == text[:-1]))
+    heads = np.flatnonzero(heads)
+    n = np.add.reduceat(n, heads) if len(heads) else n
+    text, start, sample, content, left, right, later = (c[heads] for c in (text, start, sample, content, left, right, later))
+    own = pd.util.hash_pandas_object(rows[["id", "twin"]], index=False).to_numpy(np.uint64)[text] + start.astype(np.uint64) * np.uint64(BASE)
+    return pd.DataFrame({"id": rows["id"].to_numpy()[text], "twin": rows["twin"].to_numpy()[text], "start": start, "n": np.where(later, -n, n),
+                         "sample": np.where(later, own.view(np.int64), sample), "content": content, "left": left, "right": right})
+
+
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """Stretches (id, twin, start, n) of strings that start earlier too, for rows (id, twin, body)."""
+    """Stretches (id, twin, start, n) of strings that start earlier too, for rows with id, twin and body.
+
+    Joined with other rows by id and twin, ``texts`` is shuffled once for both joins.
+    """
     id_type = dict(texts.dtypes)["id"]
     key = f"id {id_type}, twin bigint"
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = [stretches(body, length) for body in rows["body"]]
-            columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.empty(0, np.int64)] * 6
-            many = [len(f[0]) for f in found]
-            yield pd.DataFrame({"id": np.repeat(rows["id"].to_numpy(), many), "twin": np.repeat(rows["twin"].to_numpy(), many),
-                                **dict(zip(("start", "n", "sample", "content", "left", "right"), columns, strict=True))})
+            for at in range(0, len(rows), ROWS_AT_ONCE):
+                yield batch_stretches(rows.iloc[at:at + ROWS_AT_ONCE], length)
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -113,7 +146,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             yield pd.DataFrame({"id": np.repeat(rows["id"].to_numpy(), many), "twin": np.repeat(rows["twin"].to_numpy(), many),
                                 "start": np.concatenate([*places, []]).astype(np.int64), "hash": np.concatenate([*hashes, np.empty(0, np.int64)])})
 
-    long = texts.where(F.octet_length("body") >= length)
+    long = texts.where(F.octet_length("body") >= length).select("id", "twin", "body")
     place = F.struct("id", "twin", "start")
     pieces = long.mapInPandas(cut, f"{key}, start int, n int, sample bigint, content bigint, left int, right int")
 
@@ -124,13 +157,15 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     # All windows start with the sample, so stretches are shuffled once. Equal strings of different stretches
     # share the sample and one of its sides at least.
-    hits = pieces.withColumn("uses", F.count("*").over(Window.partitionBy("sample"))).where("uses > 1")
+    hits = pieces.withColumn("uses", F.count("*").over(Window.partitionBy("sample"))).where("uses > 1 or n < 0")
     judged = settled(hits.select(
-        "id", "twin", "start", "n", (place == F.min(place).over(Window.partitionBy("sample", "content"))).alias("is_first"),
+        "id", "twin", "start", F.abs("n").alias("n"),
+        ((F.col("n") > 0) & (place == F.min(place).over(Window.partitionBy("sample", "content")))).alias("is_first"),
         (several("sample", "left") | several("sample", "right")).alias("mixed")).where("mixed or not is_first"))
     # One by one: only strings of stretches that are the first with their content.
     parts = judged.where("is_first and mixed").groupBy("id", "twin").agg(F.collect_list(F.struct("start", "n")).alias("parts"))
-    single = long.join(parts, ["id", "twin"]).mapInPandas(strings, f"{key}, start int, hash bigint")
+    # All columns of the texts stay, as in the caller's join, or they would be shuffled a second time.
+    single = texts.join(parts, ["id", "twin"]).mapInPandas(strings, f"{key}, start int, hash bigint")
     again = single.withColumn("first", F.min(place).over(Window.partitionBy("hash"))).where(place != F.col("first")).select(
         "id", "twin", "start", F.lit(1).alias("n"))
     whole = ["id", "twin", "start", "n"]
@@ -153,7 +188,7 @@ def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
     # As text, ids keep all their digits beside null ones.
     texts = docs.select(
         F.coalesce(id_col, F.lit(last)).alias("id"), F.xxhash64(text_col).alias("twin"), F.col(id_col).cast("string").alias("own"), body.alias("body"))
-    spans = repeated_spans(texts.select("id", "twin", "body"), length).groupBy("id", "twin").agg(
+    spans = repeated_spans(texts, length).groupBy("id", "twin").agg(
         F.sort_array(F.collect_set(F.struct("start", (F.col("start") + F.col("n") - 1 + length).alias("end")))).alias("spans"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
