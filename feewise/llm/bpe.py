@@ -5,6 +5,7 @@ vocabulary entry. Two neighbouring bytes that stand side by side in no entry can
 never end up in one token: a word may be cut there, its fragments encoded on their own and
 the results put in a row. White space occurs in no entry, so texts fall apart into short
 pieces first; pieces and words repeat, and each is encoded once while it is remembered.
+Texts of common letters and signs only are taken apart into words at once.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models
+from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from feewise.llm.expressions import read_table
 
@@ -28,6 +29,13 @@ REMEMBERED = 200_000
 # Python splits texts at these control characters too; tokenizers don't.
 NOT_SPACE = "\x1c\x1d\x1e\x1f"
 PIECE = re.compile(rf"(?:\S|[{NOT_SPACE}])+")
+# Letters beyond ASCII that normalising leaves alone but for their case.
+LETTERS = "À-ÖØ-öø-įı-ňŊ-ž"
+# Text of such letters, ASCII and signs that are neither letters nor digits.
+PLAIN = re.compile(rf"[\t\n\r\x20-\x7E{LETTERS}¡-©«-±´¶-¸»¿×÷\u2010-\u2027]*")
+# The characters that stand for the bytes of a word in the vocabulary; a space stays, as no word holds one.
+SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTES = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in SHOWN) if b != 32}
 # Rows that a task hands back at once, so that results of a large batch don't pile up.
 ROWS_BACK = 500
 
@@ -61,38 +69,54 @@ class FragmentEncoder:
         self.last = Tokenizer(self.tokenizer.model)
         # Fragments inside a word don't carry the suffix.
         self.inner = Tokenizer(models.BPE(vocab=model["vocab"], merges=merges))
-        # How the tokenizer splits texts into words, for texts in printable ASCII.
+        # How the tokenizer splits texts into words, and the same for plain texts.
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.ascii_word = re.compile(split.replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9"))
+        self.split = pre_tokenizers.Split(Regex(split), "removed", invert=True)
+        self.plain_word = re.compile(split.replace(r"\p{L}", f"A-Za-z{LETTERS}").replace(r"\p{N}", "0-9"))
         self.special = [t["content"] for t in spec["added_tokens"]]
-        self.inside = set()
-        for entry in model["vocab"]:
-            entry = entry.removesuffix(self.suffix)
-            self.inside.update(zip(entry, islice(entry, 1, None), strict=False))
+        entries = [entry.removesuffix(self.suffix) for entry in model["vocab"]]
+        # Whether two characters may stand side by side in a token; those in no entry share the last place.
+        self.other = 1 + max(map(ord, chain(" ", *entries)))
+        self.inside = np.zeros((self.other + 1, self.other + 1), bool)
+        for entry in entries:
+            codes = [*map(ord, entry)]
+            self.inside[codes[:-1], codes[1:]] = True
+        # A space only parts words that are looked at together.
+        self.inside[ord(" ")] = self.inside[:, ord(" ")] = True
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
+    def places(self, text: str) -> np.ndarray:
+        """Where no token can span the characters before and after."""
+        codes = np.minimum(np.frombuffer(text.encode("utf-32-le"), "<u4"), self.other)
+        return np.flatnonzero(~self.inside[codes[:-1], codes[1:]]) + 1
+
     def cut(self, word: str) -> list[str]:
         """``word`` (one character for each byte) cut wherever no token can span."""
-        pairs = list(zip(word, islice(word, 1, None), strict=False))
-        if self.inside.issuperset(pairs):
-            return [word]
-        cuts = [0, *(k for k, pair in enumerate(pairs, 1) if pair not in self.inside), len(word)]
+        cuts = [0, *self.places(word).tolist(), len(word)]
         return [word[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
     def learn_words(self, words: Iterable[str]) -> None:
         """Encode words fragment by fragment, the fragments of all new words together."""
-        new = [w for w in set(words) if w not in self.words]
-        if new:
-            cut = [self.cut(w) for w in new]
-            last = encode_each(self.last, [fragments[-1] for fragments in cut])
-            inner = iter(encode_each(self.inner, [f for fragments in cut for f in fragments[:-1]]))
-            for word, fragments, end in zip(new, cut, last, strict=True):
-                self.words[word] = b"".join([*islice(inner, len(fragments) - 1), end]) if len(fragments) > 1 else end
+        new = [*set(words).difference(self.words)]
+        if not new:
+            return
+        together = " ".join(new).encode().decode("latin-1").translate(BYTES)
+        spelled = together.split(" ")
+        starts = np.cumsum([0, *(len(w) + 1 for w in spelled)])
+        cut = {k: self.cut(spelled[k]) for k in np.unique(np.searchsorted(starts, self.places(together), "right") - 1).tolist()}
+        for k, fragments in cut.items():
+            spelled[k] = fragments[-1]
+        last = encode_each(self.last, spelled)
+        if cut:
+            inner = iter(encode_each(self.inner, [f for fragments in cut.values() for f in fragments[:-1]]))
+            for k, fragments in cut.items():
+                last[k] = b"".join([*islice(inner, len(fragments) - 1), last[k]])
+        self.words.update(zip(new, last, strict=True))
 
     def words_of(self, pieces: list[str]) -> list[list[str]]:
         """The words that the tokenizer's own steps make of each piece."""
-        normal, split = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        normal, split = self.tokenizer.normalizer.normalize_str, self.split.pre_tokenize_str
         text = normal(" ".join(pieces))
         ends = list(accumulate(len(p) + 1 for p in text.split(" ")))
         if len(ends) != len(pieces):
@@ -113,8 +137,8 @@ class FragmentEncoder:
         plain = [p for p in pieces if not any(s in p for s in special)] if special else pieces
         for piece in set(pieces) - set(plain):
             self.pieces[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        # Printable ASCII stays as it is but for its case; other pieces go through the tokenizer's own steps.
-        words = {p: self.ascii_word.findall(p.lower()) for p in plain if p.isascii() and p.isprintable()}
+        # Pieces that aren't plain go through the tokenizer's own steps.
+        words = {p: self.plain_word.findall(p.lower()) for p in plain if PLAIN.fullmatch(p)}
         rest = [p for p in plain if p not in words]
         words.update(zip(rest, self.words_of(rest), strict=True))
         self.learn_words(chain.from_iterable(words.values()))
@@ -123,10 +147,14 @@ class FragmentEncoder:
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian unsigned 32-bit integers."""
-        pieces = PIECE.findall(text) if any(c in text for c in NOT_SPACE) else text.split()
         if len(self.pieces) + len(self.words) >= REMEMBERED:
             self.pieces.clear()
             self.words.clear()
+        if PLAIN.fullmatch(text) and not any(s in text for s in self.special):
+            words = self.plain_word.findall(text.lower())
+            self.learn_words(words)
+            return b"".join(map(self.words.__getitem__, words))
+        pieces = PIECE.findall(text) if any(c in text for c in NOT_SPACE) else text.split()
         new = [p for p in set(pieces) if p not in self.pieces]
         if new:
             self.learn(new)
